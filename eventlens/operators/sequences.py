@@ -26,9 +26,9 @@ def previous_event(df: DataFrame, key: str, ts: str, amount: str, tie: str,
     framed = split.assign(df)
     out = lag_split(framed, split, [ts, tie], [amount, ts], prefix="_p_")
     diff_sec = whole_seconds(ts) - whole_seconds(F.col("_p_" + ts))
-    return (out.withColumnRenamed("_p_" + amount, "prev_amount")
+    return (out.withColumn("_diff_sec", diff_sec)
+               .withColumnRenamed("_p_" + amount, "prev_amount")
                .withColumnRenamed("_p_" + ts, "prev_ts")
-               .withColumn("_diff_sec", diff_sec)
                .withColumn("time_diff_min",
                            F.round(F.col("_diff_sec").cast("decimal(20,0)") / 60, 2)
                             .cast("double"))
