@@ -173,6 +173,28 @@ def cumsum_split(df: DataFrame, split: HotSplit, order: list[str], value: Column
                .drop("_offset"))
 
 
+def prior_max_split(df: DataFrame, split: HotSplit, order: list[str], value: Column,
+                    name: str) -> DataFrame:
+    """Greatest ``value`` over the key's earlier rows in ``order`` (NULL on the
+    first row), on a sliced frame. Earlier slices of a hot key contribute
+    their maxima through a small joined table."""
+    w = split.window(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = df.withColumn(name, F.max(value).over(w))
+    if not split.has_hot:
+        return out
+    highs = (df.filter(split.is_hot())
+               .groupBy(split.key, PART)
+               .agg(F.max(value).alias("_hi")))
+    wb = (Window.partitionBy(split.key).orderBy(PART)
+          .rowsBetween(Window.unboundedPreceding, -1))
+    before = (highs.select(F.col(split.key).alias("_bkey"), F.col(PART).alias("_bslice"),
+                           F.max("_hi").over(wb).alias("_before"))
+                   .filter(F.col("_before").isNotNull()))
+    out = _boundary_join(out, split, before)
+    return (out.withColumn(name, F.greatest(F.col(name), F.col("_before")))
+               .drop("_before"))
+
+
 def key_shares(df: DataFrame, key: str) -> DataFrame:
     """Exact rows per non-NULL key value and its share of all rows.
 

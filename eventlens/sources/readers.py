@@ -16,6 +16,13 @@ def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def feed_glob(data_dir: str, name: str) -> str:
+    """Glob naming exactly ``<data_dir>/<name>.parquet``, whether a file or a
+    folder of part files: a streaming file source takes a folder or a glob,
+    never a bare file."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_parquet(spark: SparkSession, path: str,
                  schema: T.StructType | None = None) -> DataFrame:
     """Parquet scan, optionally with a declared schema."""
@@ -42,7 +49,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = (spark.read.option("header", True)
               .option("multiLine", True)
               .option("escape", '"')
-              .option("nullValue", None)
               .option("emptyValue", "")
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
               .option("mode", "FAILFAST"))
@@ -61,7 +67,8 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     corrupt-record rows, so the caller states which layout the files have.
     ``FAILFAST`` makes a malformed record an error instead of a silent NULL row.
     """
-    reader = spark.read.option("multiLine", multiline).option("mode", "FAILFAST")
+    reader = (spark.read.option("multiLine", multiline).option("mode", "FAILFAST")
+              .option("recursiveFileLookup", True))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

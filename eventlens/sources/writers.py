@@ -9,11 +9,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.sources.readers import read_csv, read_json
-
 
 def write_table(df: DataFrame, path: str, keys: list[str] | None = None,
                 partition_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
@@ -74,8 +72,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite")
        .option("header", True)
        .option("escape", '"')
-       .option("quoteAll", False)
-       .option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .csv(path))
 
@@ -103,11 +101,3 @@ def write_json_arrays(df: DataFrame, path: str, max_rows_per_file: int = 1_000_0
     return n
 
 
-def read_back_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return read_csv(spark, path, schema=schema)
-
-
-def read_back_json(spark: SparkSession, path: str, schema, multiline: bool) -> DataFrame:
-    return (spark.read.option("multiLine", multiline).option("mode", "FAILFAST")
-            .option("recursiveFileLookup", True).schema(schema).json(path)
-            if multiline else read_json(spark, path, schema=schema))
