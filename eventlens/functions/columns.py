@@ -27,8 +27,13 @@ def iso_date(c: str | Column) -> Column:
 
 
 def utc_day(ts: str | Column) -> Column:
-    """Calendar day of a timestamp in the session zone (UTC for these jobs)."""
-    return F.to_date(_col(ts))
+    """UTC calendar day of a timestamp, whatever the session time zone.
+
+    Computed from epoch microseconds (days since 1970-01-01), so it does not
+    depend on ``spark.sql.session.timeZone``.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000))
+                                 .cast("int"))
 
 
 def month_start(d: str | Column) -> Column:

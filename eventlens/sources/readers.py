@@ -12,6 +12,12 @@ from pyspark.sql import types as T
 from eventlens.sources.schemas import FEEDS
 
 
+# With the default null token ("") a quoted empty string would also read as
+# NULL. A control character never written by the CSV writer takes its place,
+# so an unquoted empty field is NULL and a quoted "" stays an empty string.
+NULL_TOKEN = "\u0001"
+
+
 def feed_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -50,6 +56,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
               .option("multiLine", True)
               .option("escape", '"')
               .option("emptyValue", "")
+              .option("nullValue", NULL_TOKEN)
               .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
               .option("mode", "FAILFAST"))
     if schema is not None:

@@ -42,8 +42,14 @@ CREDIT_KINDS = ["ADD", "CASHBACK"]
 DEBIT_KINDS = ["SPEND"]
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "timestamp": T.TimestampType(),
+          "boolean": T.BooleanType(), "date": T.DateType()}
+
+
 def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """A nullable schema from ``"name type, ..."`` (built without a session)."""
+    fields = [f.split() for f in ddl.split(",")]
+    return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in fields])
 
 
 # --------------------------------------------------------------- the runner
