@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from eventlens.operators.skew import key_shares
 
 
-def approx_distinct(col: str | Column, rel_sd: float = 0.004) -> Column:
+def approx_distinct(col: str | Column, rel_sd: float = 0.008) -> Column:
     """HyperLogLog++ distinct count; ``rel_sd`` is the relative standard error.
 
-    The default 0.4% keeps the estimate within 2% of the exact count on
-    about 99999 of 100000 groups (5 standard errors) and within 5% always in
-    practice; repeated rows and hot values do not change the sketch.
+    The default 0.8% (2^15 registers) puts 2% at 2.5 standard errors (about
+    99% of groups) and 5% at over 6; repeated rows and hot values do not
+    change the sketch. Small groups are counted almost exactly.
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.approx_count_distinct(c, rsd=rel_sd)

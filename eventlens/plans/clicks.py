@@ -65,7 +65,7 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_distinct_users(spark: SparkSession, data_dir: str,
-                                rel_sd: float = 0.004) -> DataFrame:
+                                rel_sd: float = 0.008) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC day (raw rows: repeats
     do not change a sketch, so no de-duplication shuffle is needed)."""
     raw = feeds.feed(spark, data_dir, "clickstream")

@@ -61,16 +61,17 @@ class BatchOutput:
 
 
 class SeenKeys:
-    """Record ids already taken in, stored as ``<root>/batch=<id>/_day=<day>``.
+    """Record ids already taken in, stored as ``<root>/batch=<id>/_month=<m>``.
 
     A re-delivery carries its record's event time, so it is looked up only in
-    the day partitions of the incoming batch (partition pruning), not in the
-    whole history.
+    the event-month partitions of the incoming batch (partition pruning), not
+    in the whole history. Months rather than days keep a batch that spans a
+    long stretch of event time from writing one folder per day.
     """
 
     SCHEMA = T.StructType([T.StructField("_id", T.LongType(), True),
                            T.StructField("batch", T.LongType(), True),
-                           T.StructField("_day", T.DateType(), True)])
+                           T.StructField("_month", T.DateType(), True)])
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -79,14 +80,15 @@ class SeenKeys:
         """Rows of ``batch`` (one per key) whose key no earlier batch took in;
         records them as taken by this batch."""
         new = batch
+        month = F.trunc(F.col(day), "month")
         if exists(self.spark, self.root):
-            days = [r[0] for r in batch.select(day).distinct().collect()]  # calendar days
+            months = [r[0] for r in batch.select(month).distinct().collect()]  # event months
             seen = (self.spark.read.schema(self.SCHEMA).parquet(self.root)
-                    .filter((F.col("batch") < batch_id) & F.col("_day").isin(days))
+                    .filter((F.col("batch") < batch_id) & F.col("_month").isin(months))
                     .select(F.col("_id").alias(key)))
             new = batch.join(seen, key, "left_anti")
-        (new.select(F.col(key).alias("_id"), F.col(day).alias("_day"))
-            .hint("rebalance", "_day")
-            .write.mode("overwrite").partitionBy("_day")
+        (new.select(F.col(key).alias("_id"), month.alias("_month"))
+            .hint("rebalance", "_month")
+            .write.mode("overwrite").partitionBy("_month")
             .parquet(f"{self.root}/batch={batch_id}"))
         return new
