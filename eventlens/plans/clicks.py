@@ -22,7 +22,7 @@ SPEND_GRACE_MIN = 30
 
 def sessionized(spark: SparkSession, data_dir: str, gap_min: float = GAP_MIN) -> DataFrame:
     c = feeds.clicks(spark, data_dir)
-    split = feeds.split_for(c, "user_id", "click_time")
+    split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
     return sessionize(c, "user_id", "click_time", "click_id", gap_min, split)
 
 
@@ -37,7 +37,7 @@ def click_sessions_capped(spark: SparkSession, data_dir: str, gap_min: float = G
                           cap_min: float = CAP_MIN) -> DataFrame:
     """Every click with its session, sessions also ending ``cap_min`` after they began."""
     c = feeds.clicks(spark, data_dir)
-    split = feeds.split_for(c, "user_id", "click_time")
+    split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
     return sessionize_capped(c, "user_id", "click_time", "click_id", gap_min, cap_min,
                              split).select("click_id", "user_id", "click_time", "session_start",
                                            "session_index", "session_id")

@@ -84,9 +84,14 @@ def match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed(spark, data_dir, "match_results").repartition("game_id").distinct()
 
 
-def split_for(df: DataFrame, key: str, ts: str) -> HotSplit:
-    """Hot-key slicing plan for an ordered per-key window over ``df``."""
-    return plan_split(df.select(key, ts), key, ts)
+def split_for(spark: SparkSession, data_dir: str, table: str, key: str, ts: str) -> HotSplit:
+    """Hot-key slicing plan for an ordered per-key window over a feed.
+
+    Planned on the raw feed's two columns: repeated rows barely move a key's
+    share, and the slicing only has to be roughly even, while the exact
+    answer never depends on it. The row count comes from Parquet metadata.
+    """
+    return plan_split(feed(spark, data_dir, table).select(key, ts), key, ts)
 
 
 @contextmanager

@@ -103,7 +103,7 @@ def txn_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with predecessor amount/time and ``fraud_flag``."""
     t = feeds.wallet_txns(spark, data_dir)
-    split = feeds.split_for(t, "user_id", "txn_ts")
+    split = feeds.split_for(spark, data_dir, "wallet_txns", "user_id", "txn_ts")
     return rapid_spend_flag(t, "user_id", "txn_ts", "amount", "txn_id",
                             within_min=RAPID_WITHIN_MIN, above=RAPID_ABOVE, split=split)
 
@@ -152,7 +152,7 @@ def signed_amount() -> Column:
 def wallet_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its signed effect and the user's balance after it."""
     t = txns(spark, data_dir).withColumn("signed_amount", signed_amount())
-    split = feeds.split_for(t, "user_id", "txn_ts")
+    split = feeds.split_for(spark, data_dir, "wallet_txns", "user_id", "txn_ts")
     framed = split.assign(t)
     out = cumsum_split(framed, split, ["txn_ts", "txn_id"], F.col("signed_amount"), "balance")
     return out.select("txn_id", "user_id", "txn_ts", "signed_amount", "balance")
