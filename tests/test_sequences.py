@@ -94,17 +94,20 @@ def test_capped_sessions_match_python_rule(spark, seed):
     df = _clicks(spark, pairs)
     want = _python_sessions(pairs, 1800, 7200)
     for split in _splits(df):
-        out = sessionize_capped(df, "k", "ts", "id", 30, 120, split).collect()
-        got = {r["id"]: (int(r["session_start"].timestamp() - T0.timestamp()), r["session_index"])
-               for r in out}
-        assert got == want
+        for max_fold in (100_000, 5):  # fold every run / pointer doubling for long runs
+            out = sessionize_capped(df, "k", "ts", "id", 30, 120, split, max_fold).collect()
+            got = {r["id"]: (int(r["session_start"].timestamp() - T0.timestamp()),
+                             r["session_index"]) for r in out}
+            assert got == want
 
 
 def test_capped_sessions_every_thirty_minutes(spark):
     df = _clicks(spark, [("u", m * 60) for m in range(0, 301, 30)])
-    starts = sorted({int((r["session_start"] - T0).total_seconds() // 60)
-                     for r in sessionize_capped(df, "k", "ts", "id").collect()})
-    assert starts == [0, 150, 300]
+    for max_fold in (100_000, 2):
+        starts = sorted({int((r["session_start"] - T0).total_seconds() // 60)
+                         for r in sessionize_capped(df, "k", "ts", "id",
+                                                    max_fold=max_fold).collect()})
+        assert starts == [0, 150, 300]
     df25 = _clicks(spark, [("u", m * 60) for m in range(0, 376, 25)])
     starts25 = sorted({int((r["session_start"] - T0).total_seconds() // 60)
                        for r in sessionize_capped(df25, "k", "ts", "id").collect()})
