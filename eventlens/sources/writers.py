@@ -18,10 +18,13 @@ def write_table(df: DataFrame, path: str, keys: list[str] | None = None,
     """Parquet table, clustered by ``keys`` so each key's rows sit together.
 
     ``rebalance`` on the keys lets adaptive execution size the output files
-    (splitting skewed keys) instead of one file per shuffle partition.
+    (splitting skewed keys) instead of one file per shuffle partition; with
+    ``partition_by`` the rows are range-clustered on the partition columns.
     """
     out = df
-    if keys:
+    if partition_by:
+        out = clustered_for_write(out, partition_by)
+    elif keys:
         out = out.hint("rebalance", *keys)
     w = out.write.mode(mode)
     if partition_by:
@@ -30,15 +33,30 @@ def write_table(df: DataFrame, path: str, keys: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def clustered_for_write(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows range-partitioned on ``by`` plus a hash of the whole row.
+
+    Each task receives a contiguous slice of partition values, so a value is
+    written by one task or, when it is large, split over several by the row
+    hash (ranges come from a sample, so tasks are balanced). The task count
+    follows the session's shuffle partitions, never fewer than the cores.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.sparkContext.defaultParallelism)
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    return df.repartitionByRange(n, *[F.col(c) for c in by], row_hash)
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str],
                       max_rows_per_file: int = 500_000, fmt: str = "parquet") -> DataFrame:
     """Folder with one sub-folder per value of ``by`` and bounded files.
 
-    Rows are rebalanced on the partition columns first so each sub-folder is
-    written by few tasks; ``maxRecordsPerFile`` caps every file. Dynamic
-    partition overwrite replaces only the sub-folders present in ``df``.
+    Rows are clustered on the partition columns first (``clustered_for_write``)
+    so each sub-folder gets few files; ``maxRecordsPerFile`` caps every file.
+    Dynamic partition overwrite replaces only the sub-folders present in ``df``.
     """
-    (df.hint("rebalance", *by)
+    (clustered_for_write(df, by)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", int(max_rows_per_file))
