@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "billing_active_runs": billing.billing_active_runs,
     "billing_gap_report": billing.billing_gap_report,
     "meter_monthly_consumption": billing.meter_monthly_consumption,
+    "meter_reread_audit": billing.meter_reread_audit,
     # stores
     "city_sales_totals": stores.city_sales_totals,
     "store_average_receipt": stores.store_average_receipt,
@@ -131,6 +132,7 @@ REFERENCE_SQL: dict[str, str] = {
     "billing_active_runs": billing.BILLING_ACTIVE_RUNS_SQL,
     "billing_gap_report": billing.BILLING_GAP_REPORT_SQL,
     "meter_monthly_consumption": billing.METER_MONTHLY_CONSUMPTION_SQL,
+    "meter_reread_audit": billing.METER_REREAD_AUDIT_SQL,
     "city_sales_totals": stores.CITY_SALES_TOTALS_SQL,
     "store_average_receipt": stores.STORE_AVERAGE_RECEIPT_SQL,
     "store_average_daily_sales": stores.STORE_AVERAGE_DAILY_SALES_SQL,

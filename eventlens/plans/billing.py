@@ -74,6 +74,28 @@ def meter_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
                           "units_kwh", "bill_amount")
 
 
+def meter_reread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days an account was billed more than once, for auditing meter re-reads.
+
+    One row per account and valid day with two or more bills: how many, the
+    bill kept by the monthly consumption report (greatest ``bill_id``), the
+    lowest and highest units and amount among them, and whether the readings
+    differ (NULL readings are left out of the comparison).
+    """
+    bills = billed_days(spark, data_dir)
+    zero = F.lit(False)
+    return (bills.groupBy("account_no", "bill_day")
+                 .agg(F.count(F.lit(1)).alias("bills"),
+                      F.max("bill_id").alias("kept_bill_id"),
+                      F.min("units_kwh").alias("units_min"), F.max("units_kwh").alias("units_max"),
+                      F.min("bill_amount").alias("amount_min"),
+                      F.max("bill_amount").alias("amount_max"))
+                 .filter(F.col("bills") > 1)
+                 .withColumn("readings_differ",
+                             F.coalesce(F.col("units_max") > F.col("units_min"), zero)
+                             | F.coalesce(F.col("amount_max") > F.col("amount_min"), zero)))
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 _VALID_BILLS = """
@@ -123,3 +145,12 @@ SELECT m.account_no, m.month, CAST(m.billed_days AS BIGINT) AS billed_days,
        CAST(coalesce(miss.n, 0) AS BIGINT) AS missing_days, m.units_kwh, m.bill_amount
 FROM m LEFT JOIN miss ON m.account_no = miss.account_no AND m.month = miss.month
 """
+
+METER_REREAD_AUDIT_SQL = f"""
+SELECT account_no, d AS bill_day, CAST(COUNT(*) AS BIGINT) AS bills, MAX(bill_id) AS kept_bill_id,
+       MIN(units_kwh) AS units_min, MAX(units_kwh) AS units_max,
+       MIN(bill_amount) AS amount_min, MAX(bill_amount) AS amount_max,
+       coalesce(MAX(units_kwh) > MIN(units_kwh), false)
+         OR coalesce(MAX(bill_amount) > MIN(bill_amount), false) AS readings_differ
+FROM ({_VALID_BILLS}) WHERE d IS NOT NULL GROUP BY account_no, d HAVING COUNT(*) > 1
+"""
