@@ -50,8 +50,9 @@ def scd2_history(changes: DataFrame, key: str, ts: str, seq: str, op: str,
     ``valid_from``, ``valid_to`` (next version's start or the closing delete;
     NULL while open) and ``is_current``.
 
-    The open-version values are carried with ``last(..., ignorenulls)`` over
-    the rows that open versions, within one per-key window sorted by time.
+    An upsert equal to the row before it (an upsert, so the open version
+    holds its values) changes nothing; the rows that open or close versions
+    are then paired with ``lead`` in the same per-key order.
     """
     w = Window.partitionBy(key).orderBy(ts, seq)
     kind = norm_upper(op)
@@ -61,18 +62,12 @@ def scd2_history(changes: DataFrame, key: str, ts: str, seq: str, op: str,
     for c in tracked:
         eq = F.col(c).eqNullSafe(F.lag(c).over(w))
         same = eq if same is None else (same & eq)
-    # An upsert repeats the open version only if the previous row is an upsert
-    # with the same values and no delete came in between. Upserts that follow
-    # an upsert with equal values form a run whose first row opened a version.
     opens = ((F.col("_op") == upsert)
              & (prev_op.isNull() | (prev_op != upsert) | ~same))
     marked = rows.withColumn("_opens", opens)
-    # Each version ends at the next event that opens a version or deletes.
-    boundary = (F.col("_opens") | (F.col("_op") == delete))
-    events = marked.filter(boundary | (F.col("_op") == upsert))
-    ev = events.filter(F.col("_opens") | (F.col("_op") == delete))
-    w2 = Window.partitionBy(key).orderBy(ts, seq)
-    nxt = F.lead(ts).over(w2)
+    # Each version ends at the next row that opens a version or deletes.
+    ev = marked.filter(F.col("_opens") | (F.col("_op") == delete))
+    nxt = F.lead(ts).over(Window.partitionBy(key).orderBy(ts, seq))
     return (ev.withColumn("valid_to", nxt)
               .filter(F.col("_opens"))
               .select(key, *tracked, F.col(ts).alias("valid_from"), "valid_to",
