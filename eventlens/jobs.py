@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "billing_gap_report": billing.billing_gap_report,
     "meter_monthly_consumption": billing.meter_monthly_consumption,
     "meter_reread_audit": billing.meter_reread_audit,
+    "sql_billing_gap_report": billing.sql_billing_gap_report,
     # stores
     "city_sales_totals": stores.city_sales_totals,
     "store_average_receipt": stores.store_average_receipt,
@@ -58,12 +59,14 @@ JOBS: dict[str, Job] = {
     "top_store_per_city": stores.top_store_per_city,
     "store_sales_rollup": stores.store_sales_rollup,
     "receipt_shop_enrich": stores.receipt_shop_enrich,
+    "sql_top_store_per_city": stores.sql_top_store_per_city,
     # vitals
     "patient_vitals_summary": vitals.patient_vitals_summary,
     "peak_pulse_with_date": vitals.peak_pulse_with_date,
     "patient_missing_days": vitals.patient_missing_days,
     "ward_daily_fever": vitals.ward_daily_fever,
     "vitals_validated_load": vitals.vitals_validated_load,
+    "sql_patient_vitals_summary": vitals.sql_patient_vitals_summary,
     # ledger
     "account_running_balance": ledger.account_running_balance,
     "sql_account_running_balance": ledger.sql_account_running_balance,
@@ -75,6 +78,7 @@ JOBS: dict[str, Job] = {
     "league_table": matches.league_table,
     # wallet
     "wallet_user_summary": wallet.wallet_user_summary,
+    "sql_wallet_user_summary": wallet.sql_wallet_user_summary,
     "transaction_gap_report": wallet.transaction_gap_report,
     "user_active_streaks": wallet.user_active_streaks,
     "user_reactivations": wallet.user_reactivations,
@@ -99,6 +103,7 @@ JOBS: dict[str, Job] = {
     "session_spend_conversion": clicks.session_spend_conversion,
     # profiles
     "latest_profile": profiles.latest_profile,
+    "sql_latest_profile": profiles.sql_latest_profile,
     "profile_cdc_merge": profiles.profile_cdc_merge,
     "profile_scd2_history": profiles.profile_scd2_history,
     # landing
@@ -133,6 +138,11 @@ REFERENCE_SQL: dict[str, str] = {
     "billing_gap_report": billing.BILLING_GAP_REPORT_SQL,
     "meter_monthly_consumption": billing.METER_MONTHLY_CONSUMPTION_SQL,
     "meter_reread_audit": billing.METER_REREAD_AUDIT_SQL,
+    "sql_billing_gap_report": billing.BILLING_GAP_REPORT_SQL,
+    "sql_top_store_per_city": stores.TOP_STORE_PER_CITY_SQL,
+    "sql_patient_vitals_summary": vitals.PATIENT_VITALS_SUMMARY_SQL,
+    "sql_wallet_user_summary": wallet.WALLET_USER_SUMMARY_SQL,
+    "sql_latest_profile": profiles.LATEST_PROFILE_SQL,
     "city_sales_totals": stores.CITY_SALES_TOTALS_SQL,
     "store_average_receipt": stores.STORE_AVERAGE_RECEIPT_SQL,
     "store_average_daily_sales": stores.STORE_AVERAGE_DAILY_SALES_SQL,

@@ -121,6 +121,19 @@ def profile_scd2_history(spark: SparkSession, data_dir: str,
     return write_table(hist, f"{base}/history", keys=["customer_id"])
 
 
+LATEST_PROFILE_SPARK_SQL = """
+SELECT r.* FROM (
+  SELECT max_by(struct(*), struct(last_updated_ts, change_seq)) AS r
+  FROM profile_changes GROUP BY customer_id)
+"""
+
+
+def sql_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest whole profile record per customer as one SQL statement."""
+    feeds.feed(spark, data_dir, "profile_changes").createOrReplaceTempView("profile_changes")
+    return spark.sql(LATEST_PROFILE_SPARK_SQL)
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 LATEST_PROFILE_SQL = """

@@ -105,6 +105,27 @@ def receipt_shop_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
         "shop_name", "shop_city", "store_format")
 
 
+TOP_STORE_SPARK_SQL = """
+WITH t AS (SELECT store_id, SUM(sale_amount) AS total_sales
+           FROM (SELECT DISTINCT * FROM store_receipts) GROUP BY store_id)
+SELECT city, b.store_id, b.store_name, b.total_sales
+FROM (SELECT /*+ BROADCAST(s) */ s.city,
+             max_by(struct(t.store_id, s.store_name, t.total_sales),
+                    struct(t.total_sales, -t.store_id)) AS b
+      FROM t JOIN shops s ON t.store_id = s.store_id
+      WHERE t.total_sales IS NOT NULL
+      GROUP BY s.city)
+"""
+
+
+def sql_top_store_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top store per city as one SQL statement (the store master is a
+    fixed, small table, hinted for broadcast)."""
+    feeds.feed(spark, data_dir, "store_receipts").createOrReplaceTempView("store_receipts")
+    shops(spark, data_dir).createOrReplaceTempView("shops")
+    return spark.sql(TOP_STORE_SPARK_SQL)
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 _RECEIPTS = "(SELECT DISTINCT ON (receipt_id) * FROM store_receipts)"

@@ -108,6 +108,35 @@ def vitals_validated_load(spark: SparkSession, data_dir: str,
     return write_table(clean, f"{base}/clean", keys=["patient_id"])
 
 
+PATIENT_VITALS_SPARK_SQL = """
+WITH r AS (
+  SELECT * FROM (
+    SELECT *, CASE WHEN trim(reading_date) RLIKE :date_pattern
+                   THEN try_to_date(trim(reading_date), 'yyyy-MM-dd') END AS d
+    FROM (SELECT DISTINCT * FROM vital_readings))
+  WHERE d IS NOT NULL)
+SELECT patient_id, MIN(d) AS first_reading_date, MAX(d) AS latest_reading_date,
+       count_if(temperature > :fever) AS spike_count,
+       try_divide(CAST(datediff(MAX(d), MIN(d)) AS DOUBLE), CAST(COUNT(*) - 1 AS DOUBLE))
+         AS avg_days_gap,
+       MAX(pulse) AS max_pulse,
+       CASE WHEN max_by(temperature, struct(d, reading_id)) > :fever THEN 'High Risk'
+            WHEN max_by(oxygen, struct(d, reading_id)) < :low_oxygen THEN 'Medium Risk'
+            ELSE 'Normal' END AS risk_level
+FROM r GROUP BY patient_id
+"""
+
+
+def sql_patient_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient summary as one SQL statement with named thresholds."""
+    from eventlens.functions.columns import ISO_DATE_PATTERN
+
+    feeds.feed(spark, data_dir, "vital_readings").createOrReplaceTempView("vital_readings")
+    return spark.sql(PATIENT_VITALS_SPARK_SQL,
+                     args={"date_pattern": ISO_DATE_PATTERN, "fever": FEVER_F,
+                           "low_oxygen": LOW_OXYGEN})
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 _READINGS = """(SELECT *, CASE WHEN regexp_full_match(trim(reading_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}')

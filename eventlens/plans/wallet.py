@@ -274,6 +274,35 @@ def txn_bucketed_table(spark: SparkSession, data_dir: str, buckets: int = 64,
                           ["user_id", "txn_ts"])
 
 
+WALLET_USER_SUMMARY_SPARK_SQL = """
+WITH t AS (
+  SELECT min_by(struct(user_id, txn_ts, amount, txn_type), ingest_ts) AS r
+  FROM wallet_txns GROUP BY txn_id),
+k AS (
+  SELECT r.user_id AS user_id, r.amount AS amount, upper(trim(r.txn_type)) AS kind,
+         date_from_unix_date(CAST(floor(unix_micros(r.txn_ts) / 86400000000) AS INT)) AS day
+  FROM t)
+SELECT user_id,
+       coalesce(SUM(CASE WHEN array_contains(:credit_kinds, kind) THEN amount END), 0L)
+         AS total_credit,
+       coalesce(SUM(CASE WHEN array_contains(:debit_kinds, kind) THEN amount END), 0L)
+         AS total_debit,
+       MIN(day) AS first_txn_date, MAX(day) AS last_txn_date,
+       try_divide(CAST(datediff(MAX(day), MIN(day)) AS DOUBLE), CAST(COUNT(*) - 1 AS DOUBLE))
+         AS avg_days_gap
+FROM k GROUP BY user_id
+"""
+
+
+def sql_wallet_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wallet user summary as one SQL statement; the credit and debit
+    kinds are named array parameters."""
+    feeds.feed(spark, data_dir, "wallet_txns").createOrReplaceTempView("wallet_txns")
+    kinds = {"credit_kinds": F.array(*[F.lit(k) for k in CREDIT_KINDS]),
+             "debit_kinds": F.array(*[F.lit(k) for k in DEBIT_KINDS])}
+    return spark.sql(WALLET_USER_SUMMARY_SPARK_SQL, args=kinds)
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 _FIRST = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts) AS rn_
