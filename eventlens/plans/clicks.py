@@ -88,7 +88,7 @@ def session_spend_conversion(spark: SparkSession, data_dir: str, gap_min: float
     windows = (sessions.withColumn("_win_end", win_end)
                        .withColumn("_day", F.explode(F.sequence(utc_day("session_start"),
                                                                 utc_day("_win_end")))))
-    spends = (feeds.wallet_txns(spark, data_dir)
+    spends = (feeds.wallet_txns(spark, data_dir, ["user_id", "txn_ts", "amount", "txn_type"])
               .filter((norm_upper("txn_type") == "SPEND") & F.col("amount").isNotNull()
                       & F.col("user_id").isNotNull())
               .select(F.col("user_id").alias("_uid"), "txn_ts", "amount",

@@ -27,8 +27,16 @@ def feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_feed(spark, data_dir, name)
 
 
-def first_delivery(txns: DataFrame, key: str = "txn_id", ingest: str = "ingest_ts") -> DataFrame:
-    """One row per ``key``: the copy that landed first (a partial aggregate)."""
+def first_delivery(txns: DataFrame, key: str = "txn_id", ingest: str = "ingest_ts",
+                   columns: list[str] | None = None) -> DataFrame:
+    """One row per ``key``: the copy that landed first (a partial aggregate).
+
+    ``columns`` limits the carried columns. Catalyst cannot prune fields
+    inside the aggregate's struct, so a job that needs few columns says so
+    here and the scan reads only those.
+    """
+    if columns is not None:
+        txns = txns.select(*dict.fromkeys([key, ingest, *columns]))
     cols = txns.columns
     others = [c for c in cols if c != key]
     return (txns.groupBy(key)
@@ -41,9 +49,11 @@ def unique_by(df: DataFrame, key: str) -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def wallet_txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wallet transactions, one row per ``txn_id`` (first delivery)."""
-    return first_delivery(feed(spark, data_dir, "wallet_txns"))
+def wallet_txns(spark: SparkSession, data_dir: str,
+                columns: list[str] | None = None) -> DataFrame:
+    """Wallet transactions, one row per ``txn_id`` (first delivery), with
+    ``txn_id``, ``ingest_ts`` and ``columns`` (all columns when None)."""
+    return first_delivery(feed(spark, data_dir, "wallet_txns"), columns=columns)
 
 
 def with_kind(txns: DataFrame) -> DataFrame:

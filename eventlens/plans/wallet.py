@@ -37,9 +37,13 @@ RAPID_WITHIN_MIN = 2
 RAPID_ABOVE = 1_000_000  # minor units
 
 
-def txns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per transaction with ``kind`` and ``txn_day``."""
-    return feeds.with_kind(feeds.wallet_txns(spark, data_dir))
+BASIC = ["user_id", "txn_ts", "amount", "txn_type"]
+
+
+def txns(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction with ``kind`` and ``txn_day``; carries the
+    user, time, amount and type unless ``columns`` says otherwise."""
+    return feeds.with_kind(feeds.wallet_txns(spark, data_dir, columns or BASIC))
 
 
 def txn_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def user_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: transactions, those landing over an hour late, worst lateness."""
-    t = feeds.wallet_txns(spark, data_dir)
+    t = feeds.wallet_txns(spark, data_dir, ["txn_ts"])
     late_sec = F.floor((F.unix_micros("ingest_ts") - F.unix_micros("txn_ts")) / 1_000_000)
     return (t.withColumn("_late", late_sec.cast("long"))
              .groupBy(utc_day("txn_ts").alias("txn_day"))
@@ -102,7 +106,7 @@ def txn_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_txns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with predecessor amount/time and ``fraud_flag``."""
-    t = feeds.wallet_txns(spark, data_dir)
+    t = feeds.wallet_txns(spark, data_dir, ["user_id", "txn_ts", "amount", "disputed"])
     split = feeds.split_for(spark, data_dir, "wallet_txns", "user_id", "txn_ts")
     return rapid_spend_flag(t, "user_id", "txn_ts", "amount", "txn_id",
                             within_min=RAPID_WITHIN_MIN, above=RAPID_ABOVE, split=split)

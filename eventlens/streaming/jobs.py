@@ -114,9 +114,12 @@ def feed_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def _new_txns(seen: SeenKeys, batch: DataFrame, batch_id: int) -> DataFrame:
-    """One row per transaction not taken in before (first delivery)."""
-    first = first_delivery(batch).withColumn("_day", utc_day("txn_ts"))
+def _new_txns(seen: SeenKeys, batch: DataFrame, batch_id: int,
+              columns: list[str] | None = None) -> DataFrame:
+    """One row per transaction not taken in before (first delivery), carrying
+    ``columns`` (all when None)."""
+    cols = None if columns is None else ["txn_ts", *columns]
+    first = first_delivery(batch, columns=cols).withColumn("_day", utc_day("txn_ts"))
     return seen.first_seen(first, "txn_id", "_day", batch_id).drop("_day")
 
 
@@ -135,7 +138,8 @@ class WalletTotals(BatchJob):
         self.totals = VersionedTable(spark, f"{self.root}/totals", TOTALS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = _new_txns(self.seen, batch, batch_id).withColumn("kind", norm_upper("txn_type"))
+        new = (_new_txns(self.seen, batch, batch_id, ["user_id", "amount", "txn_type"])
+               .withColumn("kind", norm_upper("txn_type")))
         delta = new.groupBy("user_id").agg(
             F.count(F.lit(1)).alias("txn_count"),
             conditional_sum("kind", "amount", CREDIT_KINDS).alias("total_credit"),
@@ -387,7 +391,7 @@ class HourlyKinds(BatchJob):
         self.hours = BatchOutput(spark, f"{self.root}/hours", HOURLY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = _new_txns(self.seen, batch, batch_id)
+        new = _new_txns(self.seen, batch, batch_id, ["amount", "txn_type"])
         late = (F.unix_micros("ingest_ts") - F.unix_micros("txn_ts")
                 > int(self.late_after.total_seconds() * 1_000_000))
         delta = (new.filter(~late)

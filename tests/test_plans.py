@@ -61,3 +61,12 @@ def test_hot_key_window_is_partitioned_by_slice(spark, odd_dir):
     text = plan(wallet.wallet_running_balance(spark, odd_dir))
     assert re.search(r"hashpartitioning\(user_id#\d+, _slice#\d+", text)
     assert "BroadcastHashJoin" in text
+
+
+def test_first_delivery_reads_only_needed_columns(spark, sample_dir):
+    for df in [wallet.wallet_user_summary(spark, sample_dir),
+               wallet.txn_arrival_lateness(spark, sample_dir),
+               clicks.session_spend_conversion(spark, sample_dir)]:
+        for schema in re.findall(r"ReadSchema: (struct<[^>]*>)", plan(df)):
+            if "txn_id" in schema:
+                assert "note" not in schema and "channel" not in schema
