@@ -31,7 +31,8 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standings per league and team from games with exactly two valid rows.
 
     Each counted game is reduced to its two (team, goals, league) structs in
-    one aggregate; the standings are a second aggregate over two rows per game.
+    one aggregate, turned into one row per side with ``explode``; the
+    standings are a second aggregate over those rows.
     """
     rows = (feeds.match_rows(spark, data_dir)
             .select("game_id", "league", norm_upper("team_name").alias("team"), "goals_scored"))
@@ -44,13 +45,13 @@ def league_table(spark: SparkSession, data_dir: str) -> DataFrame:
                  .filter((F.col("_rows") == 2) & (F.col("_teams") == 2) & (F.col("_goals") == 2)
                          & (F.col("a.team") != F.col("b.team"))))
 
-    def view(me: str, other: str) -> DataFrame:
-        gf, ga = F.col(f"{me}.goals_scored"), F.col(f"{other}.goals_scored")
-        return games.select(F.col(f"{me}.league").alias("league"),
-                            F.col(f"{me}.team").alias("team"),
-                            gf.alias("gf"), ga.alias("ga"))
+    def view(me: str, other: str):
+        return F.struct(F.col(f"{me}.league").alias("league"), F.col(f"{me}.team").alias("team"),
+                        F.col(f"{me}.goals_scored").alias("gf"),
+                        F.col(f"{other}.goals_scored").alias("ga"))
 
-    per_team = view("a", "b").unionByName(view("b", "a"))
+    per_team = (games.select(F.explode(F.array(view("a", "b"), view("b", "a"))).alias("v"))
+                     .select("v.*"))
     won, drawn, lost = (F.col("gf") > F.col("ga"), F.col("gf") == F.col("ga"),
                         F.col("gf") < F.col("ga"))
     return (per_team.groupBy("league", "team")

@@ -97,7 +97,7 @@ def profile_cdc_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     The log is merged in ``batches`` slices of change_seq (as a scheduled job
     would meet it), each merge resuming from the previous committed state.
     """
-    base = job_dir(spark, "profile_cdc_merge", out_dir)
+    base = job_dir(spark, "profile_cdc_merge", out_dir, persistent=True)
     changes = feeds.feed(spark, data_dir, "profile_changes")
     bounds = changes.agg(F.min("change_seq"), F.max("change_seq")).first()
     result = None

@@ -161,7 +161,7 @@ def wallet_user_totals_stream(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user wallet totals kept current from the transaction feed as a stream."""
-    root = job_dir(spark, "wallet_user_totals_stream", out_dir)
+    root = job_dir(spark, "wallet_user_totals_stream", out_dir, persistent=True)
     job = WalletTotals(spark, root)
     stream = feed_stream(spark, feed_glob(data_dir, "wallet_txns"), WALLET_TXNS,
                          max_files_per_trigger)
@@ -242,7 +242,7 @@ class RapidSpendAlerts(BatchJob):
 def rapid_spend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Rapid high-value spend alerts raised as wallet transactions stream in."""
-    root = job_dir(spark, "rapid_spend_stream", out_dir)
+    root = job_dir(spark, "rapid_spend_stream", out_dir, persistent=True)
     job = RapidSpendAlerts(spark, root)
     stream = feed_stream(spark, feed_glob(data_dir, "wallet_txns"), WALLET_TXNS,
                          max_files_per_trigger)
@@ -331,7 +331,7 @@ def merge_spans(spans: DataFrame, gap: dt.timedelta) -> DataFrame:
 def click_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """User sessions closed and emitted as the clickstream streams in."""
-    root = job_dir(spark, "click_sessions_stream", out_dir)
+    root = job_dir(spark, "click_sessions_stream", out_dir, persistent=True)
     job = ClickSessions(spark, root)
     stream = feed_stream(spark, feed_glob(data_dir, "clickstream"), CLICKSTREAM,
                          max_files_per_trigger)
@@ -364,7 +364,7 @@ class ProfileCdc(BatchJob):
 def profile_cdc_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The profile change feed, read as a stream, merged into a customer table."""
-    root = job_dir(spark, "profile_cdc_stream", out_dir)
+    root = job_dir(spark, "profile_cdc_stream", out_dir, persistent=True)
     job = ProfileCdc(spark, root)
     stream = feed_stream(spark, feed_glob(data_dir, "profile_changes"), PROFILE_CHANGES,
                          max_files_per_trigger)
@@ -429,7 +429,7 @@ class HourlyKinds(BatchJob):
 def txn_type_hourly_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly counts and amounts per kind from the wallet feed as a stream."""
-    root = job_dir(spark, "txn_type_hourly_stream", out_dir)
+    root = job_dir(spark, "txn_type_hourly_stream", out_dir, persistent=True)
     job = HourlyKinds(spark, root)
     stream = feed_stream(spark, feed_glob(data_dir, "wallet_txns"), WALLET_TXNS,
                          max_files_per_trigger)
