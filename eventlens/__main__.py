@@ -34,7 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"eventlens-{args.job}", args.master)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)  # refuses to replace an existing folder
     else:
         result.show(args.show, truncate=False)
     return 0
