@@ -130,12 +130,17 @@ TOTALS = _schema("user_id string, txn_count bigint, total_credit bigint, "
 
 
 class WalletTotals(BatchJob):
-    """Per-user count, credits, debits and last transaction time."""
+    """Per-user count, credits, debits and last transaction time.
+
+    Each batch appends one row per user it touched (that batch's totals) to
+    a log keyed by batch id, so a batch costs what it touched, not the whole
+    table; the totals table is the per-user sum of the log.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.seen = SeenKeys(spark, f"{self.root}/seen")
-        self.totals = VersionedTable(spark, f"{self.root}/totals", TOTALS)
+        self.deltas = BatchOutput(spark, f"{self.root}/deltas", TOTALS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = (_new_txns(self.seen, batch, batch_id, ["user_id", "amount", "txn_type"])
@@ -145,16 +150,14 @@ class WalletTotals(BatchJob):
             conditional_sum("kind", "amount", CREDIT_KINDS).alias("total_credit"),
             conditional_sum("kind", "amount", DEBIT_KINDS).alias("total_debit"),
             F.max("txn_ts").alias("last_txn_ts"))
-        merged = (self.totals.latest(below=batch_id).unionByName(delta)
-                  .groupBy("user_id")
-                  .agg(F.sum("txn_count").alias("txn_count"),
-                       F.sum("total_credit").alias("total_credit"),
-                       F.sum("total_debit").alias("total_debit"),
-                       F.max("last_txn_ts").alias("last_txn_ts")))
-        self.totals.write(merged, batch_id, keys=["user_id"])
+        self.deltas.write(delta, batch_id)
 
     def result(self) -> DataFrame:
-        return self.totals.latest()
+        return (self.deltas.read().groupBy("user_id")
+                .agg(F.sum("txn_count").alias("txn_count"),
+                     F.sum("total_credit").alias("total_credit"),
+                     F.sum("total_debit").alias("total_debit"),
+                     F.max("last_txn_ts").alias("last_txn_ts")))
 
 
 def wallet_user_totals_stream(spark: SparkSession, data_dir: str,
@@ -345,20 +348,32 @@ MERGE_STATE = _schema("customer_id string, full_name string, city string, email
 
 
 class ProfileCdc(BatchJob):
-    """Each batch of changes merged into the customer state; deletes are kept
-    as tombstones so an older upsert arriving later cannot revive a customer."""
+    """Changes merged into the customer table batch by batch.
+
+    Each batch appends, per customer it touched, its change with the greatest
+    change_seq (deletes kept as tombstones) to a log keyed by batch id; the
+    table is the greatest change_seq per customer over the log, shown when it
+    is an upsert. An older upsert arriving later therefore cannot revive a
+    deleted customer, and a batch costs what it touched.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.state = VersionedTable(spark, f"{self.root}/state", MERGE_STATE)
+        self.log = BatchOutput(spark, f"{self.root}/changes", MERGE_STATE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self.state.latest(below=batch_id)
-        self.state.write(merge_state(prev.select(*STATE_COLUMNS), batch), batch_id,
-                         keys=["customer_id"])
+        self.log.write(merge_state(None, batch), batch_id)
 
     def result(self) -> DataFrame:
-        return visible(self.state.latest())
+        return visible(merge_state_log(self.log.read()))
+
+
+def merge_state_log(log: DataFrame) -> DataFrame:
+    """The merge state from a log of per-batch states (greatest change_seq)."""
+    return (log.groupBy("customer_id")
+               .agg(F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), F.col("change_seq"))
+                    .alias("_r"))
+               .select(*[F.col("_r")[c].alias(c) for c in STATE_COLUMNS]))
 
 
 def profile_cdc_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
