@@ -97,6 +97,7 @@ JOBS: dict[str, Job] = {
     # clickstream
     "click_sessions": clicks.click_sessions,
     "click_sessions_capped": clicks.click_sessions_capped,
+    "capped_session_summary": clicks.capped_session_summary,
     "session_summary": clicks.session_summary,
     "daily_active_users": clicks.daily_active_users,
     "approx_daily_distinct_users": clicks.approx_daily_distinct_users,
@@ -178,6 +179,7 @@ REFERENCE_SQL: dict[str, str] = {
     "txn_bucketed_table": wallet.TXN_BUCKETED_TABLE_SQL,
     "click_sessions": clicks.CLICK_SESSIONS_SQL,
     "click_sessions_capped": clicks.CLICK_SESSIONS_CAPPED_SQL,
+    "capped_session_summary": clicks.CAPPED_SESSION_SUMMARY_SQL,
     "session_summary": clicks.SESSION_SUMMARY_SQL,
     "daily_active_users": clicks.DAILY_ACTIVE_USERS_SQL,
     "session_spend_conversion": clicks.SESSION_SPEND_CONVERSION_SQL,

@@ -56,6 +56,25 @@ def session_summary(spark: SparkSession, data_dir: str, gap_min: float = GAP_MIN
                                  / 1_000_000).cast("long")))
 
 
+def capped_session_summary(spark: SparkSession, data_dir: str, gap_min: float = GAP_MIN,
+                           cap_min: float = CAP_MIN) -> DataFrame:
+    """One row per capped session: start, end, clicks, distinct pages, duration.
+
+    Capped sessions last at most ``cap_min`` minutes, so each group is small.
+    """
+    c = feeds.clicks(spark, data_dir)
+    split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
+    s = sessionize_capped(c, "user_id", "click_time", "click_id", gap_min, cap_min, split)
+    return (s.groupBy("user_id", "session_id")
+             .agg(F.min("click_time").alias("session_start"),
+                  F.max("click_time").alias("session_end"),
+                  F.count(F.lit(1)).alias("click_count"),
+                  F.countDistinct("page_url").alias("distinct_pages"))
+             .withColumn("duration_sec",
+                         F.floor((F.unix_micros("session_end") - F.unix_micros("session_start"))
+                                 / 1_000_000).cast("long")))
+
+
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users and clicks per UTC day."""
     c = feeds.clicks(spark, data_dir)
@@ -179,3 +198,14 @@ SELECT c.click_id, c.user_id, c.click_time,
        n.idx AS session_index, c.user_id || '--S' || CAST(n.idx AS VARCHAR) AS session_id
 FROM c JOIN n ON c.user_id = n.user_id AND c.t = n.t
 """
+
+CAPPED_SESSION_SUMMARY_SQL = f"""
+SELECT s.user_id, s.session_id, MIN(s.click_time) AS session_start,
+       MAX(s.click_time) AS session_end, CAST(COUNT(*) AS BIGINT) AS click_count,
+       CAST(COUNT(DISTINCT c.page_url) AS BIGINT) AS distinct_pages,
+       CAST((epoch_us(MAX(s.click_time)) - epoch_us(MIN(s.click_time))) // 1000000 AS BIGINT)
+         AS duration_sec
+FROM ({CLICK_SESSIONS_CAPPED_SQL}) s
+JOIN (SELECT DISTINCT ON (click_id) click_id, page_url FROM clickstream) c USING (click_id)
+GROUP BY s.user_id, s.session_id
+"""
