@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import whole_seconds
 from eventlens.operators.skew import PART, HotSplit, cumsum_split, lag_split, plan_split
+from eventlens.session import checkpoint_root
 
 
 def previous_event(df: DataFrame, key: str, ts: str, amount: str, tie: str,
@@ -130,6 +131,7 @@ def _doubling_starts(nodes: DataFrame, key: str, cap_sec: int, gap_sec: int) ->
     then collected from the top level down, each level adding the jumps of
     the starts found so far. ``log2`` of the longest chain levels suffice.
     """
+    checkpoint_root(nodes.sparkSession)
     spans = nodes.groupBy(key, "_run").agg((F.max("_t") - F.min("_t")).alias("_span"))
     longest = spans.agg(F.max("_span")).first()[0] or 0
     levels = max(1, math.ceil(math.log2(longest / cap_sec + 2)))
@@ -199,7 +201,11 @@ def sessionize_capped(df: DataFrame, key: str, ts: str, tie: str, gap_min: float
     ``<key>--S<index>``.
     """
     split = split or plan_split(df, key, ts)
-    gap = sessionize(df, key, ts, tie, gap_min, split)
+    # Checkpointed: the run sizes, the folds and the final numbering all read
+    # the gap sessions, which are computed once and written to the shared
+    # checkpoint folder (this also cuts the lineage).
+    checkpoint_root(df.sparkSession)
+    gap = sessionize(df, key, ts, tie, gap_min, split).checkpoint()
     cap_sec = int(round(cap_min * 60))
     starts = (capped_starts(gap, key, int(round(gap_min * 60)), cap_sec, max_fold)
               .select(F.col(key).alias("_skey"), F.col("_t").alias("_start_sec")))
