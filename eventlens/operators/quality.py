@@ -70,9 +70,19 @@ def first_failed_check(checks: list[tuple[str, Column]]) -> Column:
     return out if out is not None else F.lit(None).cast("string")
 
 
+def tag_failures(df: DataFrame, checks: list[tuple[str, Column]],
+                 reason: str = "failed_check") -> DataFrame:
+    """Rows with ``reason``: the name of their first failed check, or NULL."""
+    return df.withColumn(reason, first_failed_check(checks))
+
+
+def split_tagged(tagged: DataFrame, reason: str = "failed_check") -> tuple[DataFrame, DataFrame]:
+    """(valid rows, quarantined rows) of a frame from ``tag_failures``."""
+    return (tagged.filter(F.col(reason).isNull()).drop(reason),
+            tagged.filter(F.col(reason).isNotNull()))
+
+
 def split_valid(df: DataFrame, checks: list[tuple[str, Column]],
                 reason: str = "failed_check") -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows with the name of their first failed check)."""
-    tagged = df.withColumn(reason, first_failed_check(checks))
-    return (tagged.filter(F.col(reason).isNull()).drop(reason),
-            tagged.filter(F.col(reason).isNotNull()))
+    return split_tagged(tag_failures(df, checks, reason), reason)

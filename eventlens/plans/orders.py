@@ -18,7 +18,8 @@ from eventlens.operators.quality import (
     apply_rules,
     handle_nulls,
     quality_report,
-    split_valid,
+    split_tagged,
+    tag_failures,
 )
 from eventlens.operators.status import days_since, recency_status
 from eventlens.operators.udf import apply_udf
@@ -108,14 +109,16 @@ def orders_validated_load(spark: SparkSession, data_dir: str,
     """
     base = job_dir(spark, "orders_validated_load", out_dir)
     raw = feeds.unique_by(feeds.feed(spark, data_dir, "customer_orders"), "order_id")
-    valid, bad = split_valid(raw, order_checks(), "failed_check")
-    write_table(bad, f"{base}/quarantine")
-    clean = valid.select("order_id", "customer_id", iso_date("order_date").alias("order_date"),
-                         "amount", norm_upper("status").alias("status"), "priority",
-                         "loaded_at")
-    written = write_table(clean.withColumn("order_month", month_start("order_date")),
-                          f"{base}/clean", keys=["order_month"], partition_by=["order_month"])
-    return written.drop("order_month")
+    with feeds.cached(tag_failures(raw, order_checks(), "failed_check")) as tagged:
+        valid, bad = split_tagged(tagged, "failed_check")
+        write_table(bad, f"{base}/quarantine")
+        clean = valid.select("order_id", "customer_id",
+                             iso_date("order_date").alias("order_date"), "amount",
+                             norm_upper("status").alias("status"), "priority", "loaded_at")
+        written = write_table(clean.withColumn("order_month", month_start("order_date")),
+                              f"{base}/clean", keys=["order_month"],
+                              partition_by=["order_month"])
+        return written.drop("order_month")
 
 
 def order_quality_rules() -> dict[str, Column]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import avg_gap_days, iso_date
 from eventlens.operators.cadence import missing_dates
-from eventlens.operators.quality import split_valid
+from eventlens.operators.quality import split_tagged, tag_failures
 from eventlens.operators.status import risk_level, threshold_count
 from eventlens.plans import feeds
 from eventlens.plans.output import job_dir
@@ -101,11 +101,13 @@ def vitals_validated_load(spark: SparkSession, data_dir: str,
     with the first failed check."""
     base = job_dir(spark, "vitals_validated_load", out_dir)
     raw = feeds.unique_by(feeds.feed(spark, data_dir, "vital_readings"), "reading_id")
-    valid, bad = split_valid(raw, vital_checks(), "failed_check")
-    write_table(bad, f"{base}/quarantine")
-    clean = valid.select("reading_id", "patient_id", iso_date("reading_date").alias("reading_date"),
-                         "temperature", "pulse", "bp", "oxygen", "ward")
-    return write_table(clean, f"{base}/clean", keys=["patient_id"])
+    with feeds.cached(tag_failures(raw, vital_checks(), "failed_check")) as tagged:
+        valid, bad = split_tagged(tagged, "failed_check")
+        write_table(bad, f"{base}/quarantine")
+        clean = valid.select("reading_id", "patient_id",
+                             iso_date("reading_date").alias("reading_date"),
+                             "temperature", "pulse", "bp", "oxygen", "ward")
+        return write_table(clean, f"{base}/clean", keys=["patient_id"])
 
 
 PATIENT_VITALS_SPARK_SQL = """

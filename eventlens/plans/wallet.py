@@ -22,7 +22,7 @@ from eventlens.operators.cadence import (
 )
 from eventlens.operators.joins import BROADCAST_ROW_LIMIT, salted_join, salts_for
 from eventlens.operators.ledger import conditional_sum
-from eventlens.operators.quality import split_valid
+from eventlens.operators.quality import split_tagged, tag_failures
 from eventlens.operators.sequences import rapid_spend_flag
 from eventlens.operators.sketches import approx_quantiles, heavy_hitters
 from eventlens.operators.skew import cumsum_split
@@ -178,12 +178,13 @@ def wallet_txns_validated_load(spark: SparkSession, data_dir: str,
     invalid ones quarantined with the first failed check."""
     base = job_dir(spark, "wallet_txns_validated_load", out_dir)
     t = feeds.wallet_txns(spark, data_dir)
-    valid, bad = split_valid(t, txn_checks(), "failed_check")
-    write_table(bad, f"{base}/quarantine")
-    clean = valid.select("txn_id", "user_id", "txn_ts", utc_day("txn_ts").alias("txn_date"),
-                         "amount", norm_upper("txn_type").alias("txn_type"), "channel", "note",
-                         "ingest_ts", "disputed")
-    return write_partitioned(clean, f"{base}/clean", ["txn_date"]).select(*clean.columns)
+    with feeds.cached(tag_failures(t, txn_checks(), "failed_check")) as tagged:
+        valid, bad = split_tagged(tagged, "failed_check")
+        write_table(bad, f"{base}/quarantine")
+        clean = valid.select("txn_id", "user_id", "txn_ts", utc_day("txn_ts").alias("txn_date"),
+                             "amount", norm_upper("txn_type").alias("txn_type"), "channel",
+                             "note", "ingest_ts", "disputed")
+        return write_partitioned(clean, f"{base}/clean", ["txn_date"]).select(*clean.columns)
 
 
 def txn_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
