@@ -76,3 +76,15 @@ def test_rerun_of_a_batch_changes_nothing(spark, odd_dir, scratch):
     got = rows(job.result())
     assert len(got) == len({r[0] for r in got})
     assert multiset(got) == multiset(duckdb_rows(odd_dir, REFERENCE_SQL["rapid_spend_stream"]))
+
+
+def test_too_late_rows_go_to_side_table(spark, odd_dir, scratch):
+    job = RapidSpendAlerts(spark, f"{scratch}/job")
+    stream = feed_stream(spark, feed_glob(odd_dir, "wallet_txns"), WALLET_TXNS)
+    run_stream(stream, job, f"{scratch}/job/checkpoint")
+    got = sorted(r[0] for r in job.too_late.read().select("txn_id").collect())
+    want = sorted(r[0] for r in duckdb_rows(odd_dir, """
+        SELECT txn_id FROM (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY ingest_ts) AS rn
+                            FROM wallet_txns)
+        WHERE rn = 1 AND epoch_us(ingest_ts) - epoch_us(txn_ts) > 86400000000"""))
+    assert got == want and len(got) > 0
