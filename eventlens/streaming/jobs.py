@@ -36,7 +36,13 @@ from eventlens.plans.output import job_dir
 from eventlens.plans.profiles import STATE_COLUMNS, merge_state, visible
 from eventlens.sources.readers import feed_glob
 from eventlens.sources.schemas import CLICKSTREAM, PROFILE_CHANGES, WALLET_TXNS
-from eventlens.streaming.state import FINAL_BATCH, BatchOutput, SeenKeys, VersionedTable
+from eventlens.streaming.state import (
+    FINAL_BATCH,
+    BatchOutput,
+    DeltaLog,
+    SeenKeys,
+    VersionedTable,
+)
 
 CREDIT_KINDS = ["ADD", "CASHBACK"]
 DEBIT_KINDS = ["SPEND"]
@@ -129,18 +135,27 @@ TOTALS = _schema("user_id string, txn_count bigint, total_credit bigint, "
                  "total_debit bigint, last_txn_ts timestamp")
 
 
+def fold_totals(rows: DataFrame) -> DataFrame:
+    """Per-user totals from rows of partial totals."""
+    return (rows.groupBy("user_id")
+                .agg(F.sum("txn_count").alias("txn_count"),
+                     F.sum("total_credit").alias("total_credit"),
+                     F.sum("total_debit").alias("total_debit"),
+                     F.max("last_txn_ts").alias("last_txn_ts")))
+
+
 class WalletTotals(BatchJob):
     """Per-user count, credits, debits and last transaction time.
 
-    Each batch appends one row per user it touched (that batch's totals) to
-    a log keyed by batch id, so a batch costs what it touched, not the whole
+    Each batch appends one row per user it touched (that batch's totals) to a
+    compacted delta log, so a batch costs what it touched, not the whole
     table; the totals table is the per-user sum of the log.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 50):
         super().__init__(spark, root)
         self.seen = SeenKeys(spark, f"{self.root}/seen")
-        self.deltas = BatchOutput(spark, f"{self.root}/deltas", TOTALS)
+        self.totals = DeltaLog(spark, f"{self.root}/totals", TOTALS, fold_totals, compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = (_new_txns(self.seen, batch, batch_id, ["user_id", "amount", "txn_type"])
@@ -150,14 +165,10 @@ class WalletTotals(BatchJob):
             conditional_sum("kind", "amount", CREDIT_KINDS).alias("total_credit"),
             conditional_sum("kind", "amount", DEBIT_KINDS).alias("total_debit"),
             F.max("txn_ts").alias("last_txn_ts"))
-        self.deltas.write(delta, batch_id)
+        self.totals.append(delta, batch_id)
 
     def result(self) -> DataFrame:
-        return (self.deltas.read().groupBy("user_id")
-                .agg(F.sum("txn_count").alias("txn_count"),
-                     F.sum("total_credit").alias("total_credit"),
-                     F.sum("total_debit").alias("total_debit"),
-                     F.max("last_txn_ts").alias("last_txn_ts")))
+        return self.totals.current()
 
 
 def wallet_user_totals_stream(spark: SparkSession, data_dir: str,
@@ -351,25 +362,26 @@ class ProfileCdc(BatchJob):
     """Changes merged into the customer table batch by batch.
 
     Each batch appends, per customer it touched, its change with the greatest
-    change_seq (deletes kept as tombstones) to a log keyed by batch id; the
+    change_seq (deletes kept as tombstones) to a compacted delta log; the
     table is the greatest change_seq per customer over the log, shown when it
     is an upsert. An older upsert arriving later therefore cannot revive a
     deleted customer, and a batch costs what it touched.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 50):
         super().__init__(spark, root)
-        self.log = BatchOutput(spark, f"{self.root}/changes", MERGE_STATE)
+        self.state = DeltaLog(spark, f"{self.root}/state", MERGE_STATE, merge_state_log,
+                              compact_every)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.write(merge_state(None, batch), batch_id)
+        self.state.append(merge_state(None, batch), batch_id)
 
     def result(self) -> DataFrame:
-        return visible(merge_state_log(self.log.read()))
+        return visible(self.state.current())
 
 
 def merge_state_log(log: DataFrame) -> DataFrame:
-    """The merge state from a log of per-batch states (greatest change_seq)."""
+    """The merge state from rows of partial states (greatest change_seq)."""
     return (log.groupBy("customer_id")
                .agg(F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS]), F.col("change_seq"))
                     .alias("_r"))

@@ -92,3 +92,44 @@ class SeenKeys:
             .write.mode("overwrite").partitionBy("_month")
             .parquet(f"{self.root}/batch={batch_id}"))
         return new
+
+
+class DeltaLog:
+    """Per-batch deltas with periodic compaction into a base snapshot.
+
+    Each batch writes only the keys it touched (``<root>/deltas/batch=<id>``).
+    Every ``compact_every`` batches the latest base and the deltas since are
+    folded into a new base (``<root>/base/v=<id>``); reads take the newest
+    base plus the deltas after it, so a read never grows with the whole
+    history. ``fold`` merges a frame of base and delta rows into one row per
+    key.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, fold,
+                 compact_every: int = 50):
+        self.spark, self.root, self.fold = spark, root.rstrip("/"), fold
+        self.compact_every = compact_every
+        self.deltas = BatchOutput(spark, f"{self.root}/deltas", schema)
+        self.base = VersionedTable(spark, f"{self.root}/base", schema)
+
+    def _base_version(self, below: int | None) -> int:
+        versions = [v for v in committed_versions(self.spark, f"{self.root}/base")
+                    if below is None or v < below]
+        return versions[-1] if versions else -1
+
+    def current(self, below: int | None = None) -> DataFrame:
+        """The merged table from batches before ``below`` (all when None)."""
+        start = self._base_version(below)
+        base = self.base.latest(below=start + 1)
+        batches = [b for b in committed_versions(self.spark, self.deltas.root, "batch=")
+                   if b > start and (below is None or b < below)]
+        if not batches:
+            return self.fold(base)
+        delta = self.spark.read.schema(self.deltas.schema).parquet(
+            *[f"{self.deltas.root}/batch={b}" for b in batches])
+        return self.fold(base.unionByName(delta))
+
+    def append(self, delta: DataFrame, batch_id: int) -> None:
+        self.deltas.write(delta, batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.base.write(self.current(below=batch_id + 1), batch_id)

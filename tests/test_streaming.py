@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from eventlens.jobs import REFERENCE_SQL
+from eventlens.sources.fs import committed_versions
 from eventlens.sources.schemas import CLICKSTREAM, PROFILE_CHANGES, WALLET_TXNS
 from eventlens.streaming.jobs import (
     ClickSessions,
@@ -56,14 +57,18 @@ def test_stream_resumes_and_matches_batch(spark, odd_dir, scratch, name):
                    descending=(name == "profile_cdc_stream"))
     _publish(chunks[:2], 1_700_000_000)
     root, ckpt = f"{scratch}/job", f"{scratch}/job/checkpoint"
-    first = job_cls(spark, root)
+    extra = {"compact_every": 2} if job_cls in (WalletTotals, ProfileCdc) else {}
+    first = job_cls(spark, root, **extra)
     run_stream(feed_stream(spark, feed_glob(landing, feed), schema, 1), first, ckpt, finish=False)
     _publish(chunks[2:], 1_700_000_100)
-    resumed = job_cls(spark, root)  # a new process picking up the same checkpoint
+    resumed = job_cls(spark, root, **extra)  # a new process picking up the same checkpoint
     out = run_stream(feed_stream(spark, feed_glob(landing, feed), schema, 1), resumed, ckpt)
     got = multiset(rows(out))
     assert got == multiset(duckdb_rows(odd_dir, REFERENCE_SQL[name]))
     assert len(os.listdir(f"{ckpt}/commits")) >= 5
+    if extra:  # the delta log was folded into a base snapshot along the way
+        log = "totals" if job_cls is WalletTotals else "state"
+        assert committed_versions(spark, f"{root}/{log}/base")
 
 
 def test_rerun_of_a_batch_changes_nothing(spark, odd_dir, scratch):
