@@ -189,6 +189,13 @@ ALERTS = _schema("txn_id bigint, user_id string, txn_ts timestamp, amount bigint
                  "prev_amount bigint, prev_ts timestamp")
 
 
+def latest_per_user(rows: DataFrame) -> DataFrame:
+    """Each user's latest transaction in (txn_ts, txn_id) order."""
+    return (rows.groupBy("user_id")
+                .agg(F.max_by(F.struct(*TXN_STATE.names), F.struct("txn_ts", "txn_id")).alias("_r"))
+                .select("_r.*"))
+
+
 class RapidSpendAlerts(BatchJob):
     """Alerts when a transaction follows the user's previous one within
     ``within_sec`` whole seconds and both amounts exceed ``above``.
@@ -205,7 +212,7 @@ class RapidSpendAlerts(BatchJob):
         self.within_sec, self.above, self.late_after = within_sec, above, late_after
         self.seen = SeenKeys(spark, f"{self.root}/seen")
         self.pending = VersionedTable(spark, f"{self.root}/pending", TXN_STATE)
-        self.last_final = VersionedTable(spark, f"{self.root}/last_final", TXN_STATE)
+        self.last_final = DeltaLog(spark, f"{self.root}/last_final", TXN_STATE, latest_per_user)
         self.alerts = BatchOutput(spark, f"{self.root}/alerts", ALERTS)
         self.too_late = BatchOutput(spark, f"{self.root}/too_late", WALLET_TXNS)
 
@@ -226,7 +233,7 @@ class RapidSpendAlerts(BatchJob):
     def _settle(self, pending: DataFrame, horizon: dt.datetime | None, batch_id: int) -> None:
         """Emit alerts of pending rows before ``horizon`` (all when None)."""
         ready = pending if horizon is None else pending.filter(F.col("txn_ts") < F.lit(horizon))
-        carry = self.last_final.latest(below=batch_id).withColumn("_known", F.lit(True))
+        carry = self.last_final.current(below=batch_id).withColumn("_known", F.lit(True))
         rows = ready.withColumn("_known", F.lit(False)).unionByName(carry)
         split = plan_split(rows.select("user_id", "txn_ts"), "user_id", "txn_ts")
         seq = lag_split(split.assign(rows), split, ["txn_ts", "txn_id"], ["amount", "txn_ts"],
@@ -237,11 +244,7 @@ class RapidSpendAlerts(BatchJob):
         self.alerts.write(seq.filter(hit).select(
             "txn_id", "user_id", "txn_ts", "amount", "prev_amount",
             F.col("prev_txn_ts").alias("prev_ts")), batch_id)
-        last = (rows.groupBy("user_id")
-                    .agg(F.max_by(F.struct(*TXN_STATE.names), F.struct("txn_ts", "txn_id"))
-                         .alias("_r"))
-                    .select("_r.*"))
-        self.last_final.write(last, batch_id, keys=["user_id"])
+        self.last_final.append(latest_per_user(ready.select(*TXN_STATE.names)), batch_id)
         left = (pending.limit(0) if horizon is None
                 else pending.filter(F.col("txn_ts") >= F.lit(horizon)))
         self.pending.write(left, batch_id, keys=["user_id"])
