@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "peak_pulse_with_date": vitals.peak_pulse_with_date,
     "patient_missing_days": vitals.patient_missing_days,
     "ward_daily_fever": vitals.ward_daily_fever,
+    "ward_fever_streaks": vitals.ward_fever_streaks,
     "vitals_validated_load": vitals.vitals_validated_load,
     "sql_patient_vitals_summary": vitals.sql_patient_vitals_summary,
     # ledger
@@ -154,6 +155,7 @@ REFERENCE_SQL: dict[str, str] = {
     "peak_pulse_with_date": vitals.PEAK_PULSE_WITH_DATE_SQL,
     "patient_missing_days": vitals.PATIENT_MISSING_DAYS_SQL,
     "ward_daily_fever": vitals.WARD_DAILY_FEVER_SQL,
+    "ward_fever_streaks": vitals.WARD_FEVER_STREAKS_SQL,
     "vitals_validated_load": vitals.VITALS_VALIDATED_LOAD_SQL,
     "account_running_balance": ledger.ACCOUNT_RUNNING_BALANCE_SQL,
     "sql_account_running_balance": ledger.ACCOUNT_RUNNING_BALANCE_SQL,

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions import avg_gap_days, iso_date
-from eventlens.operators.cadence import missing_dates
+from eventlens.operators.cadence import date_islands, missing_dates
 from eventlens.operators.quality import split_tagged, tag_failures
 from eventlens.operators.status import risk_level, threshold_count
 from eventlens.plans import feeds
@@ -87,6 +87,19 @@ def ward_daily_fever(spark: SparkSession, data_dir: str) -> DataFrame:
                    F.countDistinct(fever).alias("fever_patients")))
 
 
+def ward_fever_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward, each run of consecutive days with at least one fever patient.
+
+    Fever days are reduced to distinct (ward, day) pairs first, so a ward's
+    window sees at most one row per day.
+    """
+    fever_days = (valid_readings(spark, data_dir)
+                  .filter(F.col("temperature") > F.lit(FEVER_F))
+                  .select("ward", "reading_day"))
+    return date_islands(fever_days, "ward", "reading_day", "streak_from", "streak_to",
+                        "streak_days")
+
+
 def vital_checks() -> list[tuple[str, Column]]:
     checks = [("reading_date_valid", iso_date("reading_date").isNotNull())]
     for measure, (lo, hi) in VITAL_RANGES.items():
@@ -194,3 +207,11 @@ WHERE d IS NOT NULL
   AND (bp IS NULL OR bp BETWEEN 50 AND 260)
   AND (oxygen IS NULL OR oxygen BETWEEN 50 AND 100)
 """
+
+WARD_FEVER_STREAKS_SQL = f"""
+WITH d AS (SELECT DISTINCT ward, d FROM {_READINGS} WHERE d IS NOT NULL AND temperature > 100.4),
+g AS (SELECT ward, d, d - CAST(row_number() OVER (PARTITION BY ward ORDER BY d) AS INTEGER) AS grp
+      FROM d)
+SELECT ward, MIN(d) AS streak_from, MAX(d) AS streak_to, CAST(COUNT(*) AS BIGINT) AS streak_days
+FROM g GROUP BY ward, grp
+"""
