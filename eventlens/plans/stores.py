@@ -171,6 +171,7 @@ SELECT CASE grouping(city, store_id, month) WHEN 0 THEN 'store' WHEN 2 THEN 'cit
        city, store_id, month, CAST(SUM(sale_amount) AS BIGINT) AS total_sales,
        CAST(COUNT(*) AS BIGINT) AS receipts
 FROM r GROUP BY GROUPING SETS ((city, store_id, month), (city, month), (month), ())
+HAVING COUNT(*) > 0
 """
 
 RECEIPT_SHOP_ENRICH_SQL = """
