@@ -295,10 +295,11 @@ class ClickSessions(BatchJob):
         new = self.seen.first_seen(clicks, "click_id", "_day", batch_id)
         too_late = (F.unix_micros("received_ts") - F.unix_micros("click_time")
                     > int(self.drop_after.total_seconds() * 1_000_000))
-        kept = new.filter(~too_late)
+        kept = new.filter(~too_late).persist(StorageLevel.MEMORY_AND_DISK)
         arrived = self.advance_clock(batch, "received_ts", batch_id)
         horizon = arrived - self.drop_after if arrived else None
         self._settle(self.open.latest(below=batch_id), kept, horizon, batch_id)
+        kept.unpersist()
 
     def _settle(self, open_: DataFrame, clicks: DataFrame | None, horizon, batch_id: int) -> None:
         spans = open_.select("user_id", F.col("session_start").alias("s"),
