@@ -15,8 +15,9 @@ the last committed batch. Event-time completeness follows from the feeds'
 arrival order: rows arrive in ingest (received) order, so once the stream
 has reached arrival time ``A``, no on-time row with event time before
 ``A - allowed lateness`` can still come. Windows and sessions older than that
-horizon are final and are emitted exactly once; ``finish`` flushes the rest
-when the input is complete.
+horizon are final and are emitted exactly once. What is still open at the end of
+a run is added to the returned result, as if the input ended there, but never
+stored: the next run goes on with it.
 """
 
 from __future__ import annotations
@@ -37,7 +38,6 @@ from eventlens.plans.profiles import STATE_COLUMNS, merge_state, visible
 from eventlens.sources.readers import feed_glob
 from eventlens.sources.schemas import CLICKSTREAM, PROFILE_CHANGES, WALLET_TXNS
 from eventlens.streaming.state import (
-    FINAL_BATCH,
     BatchOutput,
     DeltaLog,
     SeenKeys,
@@ -61,7 +61,7 @@ def _schema(ddl: str) -> T.StructType:
 # --------------------------------------------------------------- the runner
 
 class BatchJob:
-    """A ``foreachBatch`` handler with end-of-input flush and a final table."""
+    """A ``foreachBatch`` handler and the table it keeps."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -78,12 +78,14 @@ class BatchJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
-    def finish(self) -> None:
-        """The input is complete: emit whatever is still open."""
-
     def result(self) -> DataFrame:
+        """What is final so far."""
         raise NotImplementedError
 
+    def open_rows(self) -> DataFrame | None:
+        """What would follow if the input ended now; None if nothing waits."""
+        return None
+
     def advance_clock(self, batch: DataFrame, arrival: str, batch_id: int) -> dt.datetime | None:
         """Greatest arrival time seen up to and including this batch."""
         prev = self.clock.latest(below=batch_id)
@@ -95,20 +97,19 @@ class BatchJob:
 
 def run_stream(stream: DataFrame, job: BatchJob, checkpoint: str,
                finish: bool = True) -> DataFrame:
-    """Run ``job`` over everything available in ``stream``, then flush.
+    """Run ``job`` over everything available in ``stream``.
 
     Uses an ``availableNow`` trigger: all data present at start is processed
     in micro-batches and the query stops; the checkpoint lets the next run
-    continue from there. ``finish=True`` declares the input complete.
+    continue from there. With ``finish`` the result also has the rows still open.
     """
     query = (stream.writeStream.foreachBatch(job)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    if finish:
-        job.finish()
-    return job.result()
+    still_open = job.open_rows() if finish else None
+    return job.result() if still_open is None else job.result().unionByName(still_open)
 
 
 def feed_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -230,27 +231,32 @@ class RapidSpendAlerts(BatchJob):
         self._settle(pending, horizon, batch_id)
         new.unpersist()
 
-    def _settle(self, pending: DataFrame, horizon: dt.datetime | None, batch_id: int) -> None:
-        """Emit alerts of pending rows before ``horizon`` (all when None)."""
-        ready = pending if horizon is None else pending.filter(F.col("txn_ts") < F.lit(horizon))
-        carry = self.last_final.current(below=batch_id).withColumn("_known", F.lit(True))
-        rows = ready.withColumn("_known", F.lit(False)).unionByName(carry)
+    def _alerts(self, ready: DataFrame, carry: DataFrame) -> DataFrame:
+        """Alerts of ``ready`` rows, whose predecessors are among them or in ``carry``."""
+        rows = ready.withColumn("_known", F.lit(False)).unionByName(
+            carry.withColumn("_known", F.lit(True)))
         split = plan_split(rows.select("user_id", "txn_ts"), "user_id", "txn_ts")
         seq = lag_split(split.assign(rows), split, ["txn_ts", "txn_id"], ["amount", "txn_ts"],
                         prefix="prev_").drop("_slice")
         gap = F.unix_seconds("txn_ts") - F.unix_seconds("prev_txn_ts")
         hit = ((gap <= self.within_sec) & (F.col("amount") > self.above)
                & (F.col("prev_amount") > self.above) & ~F.col("_known"))
-        self.alerts.write(seq.filter(hit).select(
-            "txn_id", "user_id", "txn_ts", "amount", "prev_amount",
-            F.col("prev_txn_ts").alias("prev_ts")), batch_id)
+        return seq.filter(hit).select("txn_id", "user_id", "txn_ts", "amount", "prev_amount",
+                                      F.col("prev_txn_ts").alias("prev_ts"))
+
+    def _settle(self, pending: DataFrame, horizon: dt.datetime | None, batch_id: int) -> None:
+        """Emit the alerts of pending rows before ``horizon`` (none when None)."""
+        past = F.lit(False) if horizon is None else F.col("txn_ts") < F.lit(horizon)
+        ready = pending.filter(past)
+        users = ready.select(F.col("user_id").alias("_u")).distinct()
+        carry = self.last_final.current(below=batch_id).join(
+            users, F.col("user_id").eqNullSafe(F.col("_u")), "left_semi")
+        self.alerts.write(self._alerts(ready, carry), batch_id)
         self.last_final.append(latest_per_user(ready.select(*TXN_STATE.names)), batch_id)
-        left = (pending.limit(0) if horizon is None
-                else pending.filter(F.col("txn_ts") >= F.lit(horizon)))
-        self.pending.write(left, batch_id, keys=["user_id"])
+        self.pending.write(pending.filter(~past), batch_id, keys=["user_id"])
 
-    def finish(self) -> None:
-        self._settle(self.pending.latest(), None, FINAL_BATCH)
+    def open_rows(self) -> DataFrame:
+        return self._alerts(self.pending.latest(), self.last_final.current())
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -290,7 +296,8 @@ class ClickSessions(BatchJob):
         self.sessions = BatchOutput(spark, f"{self.root}/sessions", SESSIONS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = (batch.dropDuplicates(["click_id"])
+        clicks = (batch.select("click_id", "user_id", "click_time", "received_ts")
+                       .dropDuplicates(["click_id"])
                        .withColumn("_day", utc_day("click_time")))
         new = self.seen.first_seen(clicks, "click_id", "_day", batch_id)
         too_late = (F.unix_micros("received_ts") - F.unix_micros("click_time")
@@ -301,27 +308,22 @@ class ClickSessions(BatchJob):
         self._settle(self.open.latest(below=batch_id), kept, horizon, batch_id)
         kept.unpersist()
 
-    def _settle(self, open_: DataFrame, clicks: DataFrame | None, horizon, batch_id: int) -> None:
+    def _settle(self, open_: DataFrame, clicks: DataFrame, horizon, batch_id: int) -> None:
         spans = open_.select("user_id", F.col("session_start").alias("s"),
                              F.col("session_end").alias("e"), F.col("click_count").alias("n"),
                              F.lit(-1).cast("long").alias("tie"))
-        if clicks is not None:
-            spans = spans.unionByName(clicks.select(
-                "user_id", F.col("click_time").alias("s"), F.col("click_time").alias("e"),
-                F.lit(1).cast("long").alias("n"), F.col("click_id").alias("tie")))
+        spans = spans.unionByName(clicks.select(
+            "user_id", F.col("click_time").alias("s"), F.col("click_time").alias("e"),
+            F.lit(1).cast("long").alias("n"), F.col("click_id").alias("tie")))
         merged = merge_spans(spans, self.gap).persist(StorageLevel.MEMORY_AND_DISK)
-        if horizon is None:
-            closed, still_open = merged, merged.limit(0)
-        else:
-            cut = F.lit(horizon - self.gap)
-            closed = merged.filter(F.col("session_end") < cut)
-            still_open = merged.filter(F.col("session_end") >= cut)
-        self.sessions.write(closed, batch_id)
-        self.open.write(still_open, batch_id, keys=["user_id"])
+        past = (F.lit(False) if horizon is None
+                else F.col("session_end") < F.lit(horizon - self.gap))
+        self.sessions.write(merged.filter(past), batch_id)
+        self.open.write(merged.filter(~past), batch_id, keys=["user_id"])
         merged.unpersist()
 
-    def finish(self) -> None:
-        self._settle(self.open.latest(), None, None, FINAL_BATCH)
+    def open_rows(self) -> DataFrame:
+        return self.open.latest()
 
     def result(self) -> DataFrame:
         return self.sessions.read()
@@ -442,16 +444,18 @@ class HourlyKinds(BatchJob):
     def _settle(self, merged: DataFrame, horizon, batch_id: int) -> None:
         merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
         end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-        done = merged if horizon is None else merged.filter(end <= F.lit(horizon))
-        self.hours.write(done.select("window_start", "kind", "txns",
-                                     F.when(F.col("amounts") > 0, F.col("amount_sum"))
-                                     .alias("total_amount")), batch_id)
-        left = merged.limit(0) if horizon is None else merged.filter(end > F.lit(horizon))
-        self.open.write(left, batch_id)
+        past = F.lit(False) if horizon is None else end <= F.lit(horizon)
+        self.hours.write(self._totals(merged.filter(past)), batch_id)
+        self.open.write(merged.filter(~past), batch_id)
         merged.unpersist()
 
-    def finish(self) -> None:
-        self._settle(self.open.latest(), None, FINAL_BATCH)
+    @staticmethod
+    def _totals(hours: DataFrame) -> DataFrame:
+        return hours.select("window_start", "kind", "txns",
+                            F.when(F.col("amounts") > 0, F.col("amount_sum")).alias("total_amount"))
+
+    def open_rows(self) -> DataFrame:
+        return self._totals(self.open.latest())
 
     def result(self) -> DataFrame:
         return self.hours.read()

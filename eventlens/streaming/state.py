@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from eventlens.sources.fs import committed_versions, exists
 
-FINAL_BATCH = 1 << 40  # folder number of the end-of-input flush
-
-
 class VersionedTable:
     """A table rewritten once per batch as ``<root>/v=<batch_id>``."""
 

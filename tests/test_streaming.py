@@ -19,8 +19,11 @@ from eventlens.streaming.jobs import (
     ProfileCdc,
     RapidSpendAlerts,
     WalletTotals,
+    click_sessions_stream,
     feed_stream,
+    rapid_spend_stream,
     run_stream,
+    txn_type_hourly_stream,
 )
 from eventlens.sources.readers import feed_glob
 from tests.helpers import duckdb_rows, multiset, rows
@@ -77,8 +80,7 @@ def test_rerun_of_a_batch_changes_nothing(spark, odd_dir, scratch):
     batch = spark.read.schema(WALLET_TXNS).parquet(f"{odd_dir}/wallet_txns.parquet")
     job(batch, 0)
     job(batch, 0)
-    job.finish()
-    got = rows(job.result())
+    got = rows(job.result().unionByName(job.open_rows()))
     assert len(got) == len({r[0] for r in got})
     assert multiset(got) == multiset(duckdb_rows(odd_dir, REFERENCE_SQL["rapid_spend_stream"]))
 
@@ -93,3 +95,21 @@ def test_too_late_rows_go_to_side_table(spark, odd_dir, scratch):
                             FROM wallet_txns)
         WHERE rn = 1 AND epoch_us(ingest_ts) - epoch_us(txn_ts) > 86400000000"""))
     assert got == want and len(got) > 0
+
+
+PUBLIC = {"rapid_spend_stream": rapid_spend_stream, "click_sessions_stream": click_sessions_stream,
+          "txn_type_hourly_stream": txn_type_hourly_stream}
+
+
+@pytest.mark.parametrize("name", sorted(PUBLIC))
+def test_public_job_resumes_where_input_ended(spark, odd_dir, scratch, name):
+    """The input ends amid sessions and hours, goes on, and then stays the same."""
+    feed, order, _, _ = CASES[name]
+    landing = f"{scratch}/landing"
+    chunks = _land(f"{odd_dir}/{feed}.parquet", f"{landing}/{feed}.parquet", order, 2)
+    want = multiset(duckdb_rows(odd_dir, REFERENCE_SQL[name]))
+    _publish(chunks[:1], 1_700_000_000)
+    PUBLIC[name](spark, landing, f"{scratch}/job").count()
+    _publish(chunks[1:], 1_700_000_100)
+    for _ in range(2):
+        assert multiset(rows(PUBLIC[name](spark, landing, f"{scratch}/job"))) == want
