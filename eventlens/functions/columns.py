@@ -1,7 +1,7 @@
 """Column expressions for dates, money and labels.
 
 Feeds carry dates as text. A date text is accepted only when, after trimming
-spaces, it is a real calendar day written ``yyyy-MM-dd``; everything else
+white space, it is a real calendar day written ``yyyy-MM-dd``; everything else
 (other layouts, en dashes, empty text, 2024-02-30, NULL) becomes NULL. The
 pattern is checked before parsing so the result never depends on how lenient
 the date parser is, and ``try_to_date`` keeps bad days from raising under
@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,7 +23,7 @@ def _col(c: str | Column) -> Column:
 
 def iso_date(c: str | Column) -> Column:
     """Strictly parsed ``yyyy-MM-dd`` text as a DATE, NULL when invalid."""
-    t = F.trim(_col(c))
+    t = F.btrim(_col(c), F.lit(WHITE_SPACE))
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 

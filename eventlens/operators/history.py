@@ -21,22 +21,19 @@ def last_change(changes: DataFrame, keys: list[str], seq: str) -> DataFrame:
                    .select(*[F.col("_r")[c].alias(c) for c in cols]))
 
 
-def apply_cdc(changes: DataFrame, keys: list[str], seq: str, op: str,
-              columns: list[str], upsert: str = "UPSERT",
-              target: DataFrame | None = None) -> DataFrame:
-    """Apply upserts and deletes to ``target`` (empty when None).
+def apply_cdc(state: DataFrame | None, changes: DataFrame, keys: list[str], seq: str, op: str,
+              columns: list[str], delete: str = "DELETE") -> DataFrame:
+    """Fold changes into ``state`` (empty when None): per key, the change with
+    the greatest ``seq``, with ``deleted`` set where that is a delete.
 
-    ``target`` rows carry ``keys``, ``columns`` and ``seq``. Per key, the row
-    with the greatest ``seq`` across target and changes wins; when that is a
-    delete the key is absent. Changes at or below a key's applied ``seq`` do
-    nothing, so applying the same changes twice leaves the result unchanged.
+    Deletes stay in the state, so an older upsert arriving later cannot revive
+    a key. Applying the same changes twice leaves the state unchanged.
     """
-    cand = changes.select(*keys, *columns, seq, norm_upper(op).alias("_op"))
-    if target is not None:
-        cand = cand.unionByName(
-            target.select(*keys, *columns, seq, F.lit(upsert).alias("_op")))
-    latest = last_change(cand, keys, seq)
-    return latest.filter(F.col("_op") == upsert).select(*keys, *columns, seq)
+    kept = [*keys, *columns, seq, "deleted"]
+    rows = changes.withColumn("deleted", norm_upper(op) == delete).select(*kept)
+    if state is not None:
+        rows = state.select(*kept).unionByName(rows)
+    return last_change(rows, keys, seq).select(*kept)
 
 
 def scd2_history(changes: DataFrame, key: str, ts: str, seq: str, op: str,

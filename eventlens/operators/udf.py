@@ -1,9 +1,10 @@
 """Caller-supplied Python rules applied to Arrow batches.
 
-``apply_udf`` wraps an ordinary per-row Python function as a pandas UDF: rows
+``apply_udf`` wraps an ordinary per-row Python function as an Arrow UDF: rows
 travel to Python in Arrow batches and the function is mapped over each batch,
-so the per-row cost is a Python call, not a serialisation round trip. Use it
-only for rules that built-in functions cannot express.
+so the per-row cost is a Python call, not a serialisation round trip. Values
+keep their types whether or not a batch has NULLs. Use it only for rules that
+built-in functions cannot express.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 
 def apply_udf(fn: Callable[..., object], cols: list[str | Column],
@@ -28,11 +30,12 @@ def apply_udf(fn: Callable[..., object], cols: list[str | Column],
 
     _ship_by_value(fn)
 
-    @F.pandas_udf(return_type)
-    def batch(*series: pd.Series) -> pd.Series:
-        frame = pd.concat([s.astype(object).where(s.notna(), None) for s in series], axis=1)
-        return pd.Series([fn(*row) for row in frame.itertuples(index=False, name=None)],
-                         dtype=object)
+    kind = to_arrow_type(T._parse_datatype_string(return_type)
+                         if isinstance(return_type, str) else return_type)
+
+    @F.arrow_udf(return_type)
+    def batch(*values: pa.Array) -> pa.Array:
+        return pa.array(map(fn, *(v.to_pylist() for v in values)), kind)
 
     return batch(*[F.col(c) if isinstance(c, str) else c for c in cols])
 

@@ -99,8 +99,8 @@ def meter_reread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 BILLING_GAP_SPARK_SQL = """
 WITH b AS (
   SELECT DISTINCT account_no,
-         CASE WHEN trim(billing_date) RLIKE :date_pattern
-              THEN try_to_date(trim(billing_date), 'yyyy-MM-dd') END AS d
+         CASE WHEN btrim(billing_date, :white_space) RLIKE :date_pattern
+              THEN try_to_date(btrim(billing_date, :white_space), 'yyyy-MM-dd') END AS d
   FROM meter_bills),
 l AS (SELECT account_no, d, lag(d) OVER (PARTITION BY account_no ORDER BY d) AS p
       FROM b WHERE d IS NOT NULL)
@@ -111,10 +111,10 @@ FROM l WHERE datediff(d, p) > 1
 
 def sql_billing_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing gap report as one SQL statement with a named date pattern."""
-    from eventlens.functions.columns import ISO_DATE_PATTERN
+    from eventlens.functions.columns import ISO_DATE_PATTERN, WHITE_SPACE
 
     feeds.feed(spark, data_dir, "meter_bills").createOrReplaceTempView("meter_bills")
-    return spark.sql(BILLING_GAP_SPARK_SQL, args={"date_pattern": ISO_DATE_PATTERN})
+    return spark.sql(BILLING_GAP_SPARK_SQL, args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE})
 
 
 # Reference results in DuckDB SQL over the raw tables, used by the tests.

@@ -72,8 +72,8 @@ SELECT account_id, transaction_date, daily_balance,
 FROM (
   SELECT account_id, d AS transaction_date, coalesce(SUM(amount), 0L) AS daily_balance
   FROM (SELECT account_id, amount,
-               CASE WHEN trim(transaction_date) RLIKE :date_pattern
-                    THEN try_to_date(trim(transaction_date), 'yyyy-MM-dd') END AS d
+               CASE WHEN btrim(transaction_date, :white_space) RLIKE :date_pattern
+                    THEN try_to_date(btrim(transaction_date, :white_space), 'yyyy-MM-dd') END AS d
         FROM ledger_entries)
   WHERE d IS NOT NULL
   GROUP BY account_id, d
@@ -83,10 +83,10 @@ FROM (
 
 def sql_account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily account balance report as one SQL statement."""
-    from eventlens.functions.columns import ISO_DATE_PATTERN
+    from eventlens.functions.columns import ISO_DATE_PATTERN, WHITE_SPACE
 
     feeds.feed(spark, data_dir, "ledger_entries").createOrReplaceTempView("ledger_entries")
-    return spark.sql(ACCOUNT_BALANCE_SPARK_SQL, args={"date_pattern": ISO_DATE_PATTERN})
+    return spark.sql(ACCOUNT_BALANCE_SPARK_SQL, args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE})
 
 
 # Reference results in DuckDB SQL over the raw tables, used by the tests.

@@ -237,8 +237,8 @@ SELECT customer_id,
                   CAST(COUNT(*) - 1 AS DOUBLE))     AS avg_days_gap
 FROM (
   SELECT customer_id, amount,
-         CASE WHEN trim(order_date) RLIKE :date_pattern
-              THEN try_to_date(trim(order_date), :date_format) END AS d
+         CASE WHEN btrim(order_date, :white_space) RLIKE :date_pattern
+              THEN try_to_date(btrim(order_date, :white_space), :date_format) END AS d
   FROM (SELECT DISTINCT * FROM customer_orders)
 )
 WHERE d IS NOT NULL
@@ -248,11 +248,11 @@ GROUP BY customer_id
 
 def sql_customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer order summary as one SQL statement with named parameters."""
-    from eventlens.functions.columns import ISO_DATE_PATTERN
+    from eventlens.functions.columns import ISO_DATE_PATTERN, WHITE_SPACE
 
     feeds.feed(spark, data_dir, "customer_orders").createOrReplaceTempView("customer_orders")
     return spark.sql(ORDER_SUMMARY_SPARK_SQL,
-                     args={"date_pattern": ISO_DATE_PATTERN, "date_format": "yyyy-MM-dd"})
+                     args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE, "date_format": "yyyy-MM-dd"})
 
 
 # Reference results in DuckDB SQL over the raw tables, used by the tests.

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions import norm_upper
-from eventlens.operators.history import last_change, scd2_history
+from eventlens.operators.history import apply_cdc, scd2_history
 from eventlens.operators.ranking import latest_record
 from eventlens.plans import feeds
 from eventlens.plans.output import job_dir
 from eventlens.sources import write_table
+from eventlens.sources.fs import committed_versions
 
 PROFILE_COLUMNS = ["full_name", "city", "email", "last_updated_ts"]
 TRACKED = ["full_name", "city", "email"]
@@ -38,10 +38,7 @@ def merge_state(state: DataFrame | None, changes: DataFrame) -> DataFrame:
     """Fold changes into the merge state: one row per customer holding the
     change with the greatest change_seq, deletes kept as tombstones so an
     older upsert arriving later cannot revive the customer."""
-    incoming = changes.select("customer_id", *PROFILE_COLUMNS, "change_seq",
-                              (norm_upper("op") == "DELETE").alias("deleted"))
-    rows = incoming if state is None else state.select(*STATE_COLUMNS).unionByName(incoming)
-    return last_change(rows, ["customer_id"], "change_seq").select(*STATE_COLUMNS)
+    return apply_cdc(state, changes, ["customer_id"], "change_seq", "op", PROFILE_COLUMNS)
 
 
 def visible(state: DataFrame) -> DataFrame:
@@ -51,23 +48,6 @@ def visible(state: DataFrame) -> DataFrame:
                          "change_seq"))
 
 
-def _committed_versions(spark: SparkSession, target: str) -> list[int]:
-    """Finished state versions under ``target`` (folders with a commit marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{target}/state")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def merge_into_target(spark: SparkSession, changes: DataFrame, target: str) -> DataFrame:
     """Merge a batch of changes into the persistent target and return the table.
 
@@ -77,7 +57,7 @@ def merge_into_target(spark: SparkSession, changes: DataFrame, target: str) -> D
     highest change_seq already applied are skipped, so merging the same
     changes again leaves the table unchanged.
     """
-    versions = _committed_versions(spark, target)
+    versions = committed_versions(spark, f"{target}/state")
     state = None
     if versions:
         state = spark.read.parquet(f"{target}/state/v={versions[-1]}")

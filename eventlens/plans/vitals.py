@@ -126,8 +126,8 @@ def vitals_validated_load(spark: SparkSession, data_dir: str,
 PATIENT_VITALS_SPARK_SQL = """
 WITH r AS (
   SELECT * FROM (
-    SELECT *, CASE WHEN trim(reading_date) RLIKE :date_pattern
-                   THEN try_to_date(trim(reading_date), 'yyyy-MM-dd') END AS d
+    SELECT *, CASE WHEN btrim(reading_date, :white_space) RLIKE :date_pattern
+                   THEN try_to_date(btrim(reading_date, :white_space), 'yyyy-MM-dd') END AS d
     FROM (SELECT DISTINCT * FROM vital_readings))
   WHERE d IS NOT NULL)
 SELECT patient_id, MIN(d) AS first_reading_date, MAX(d) AS latest_reading_date,
@@ -144,11 +144,11 @@ FROM r GROUP BY patient_id
 
 def sql_patient_vitals_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient summary as one SQL statement with named thresholds."""
-    from eventlens.functions.columns import ISO_DATE_PATTERN
+    from eventlens.functions.columns import ISO_DATE_PATTERN, WHITE_SPACE
 
     feeds.feed(spark, data_dir, "vital_readings").createOrReplaceTempView("vital_readings")
     return spark.sql(PATIENT_VITALS_SPARK_SQL,
-                     args={"date_pattern": ISO_DATE_PATTERN, "fever": FEVER_F,
+                     args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE, "fever": FEVER_F,
                            "low_oxygen": LOW_OXYGEN})
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eventlens.functions import avg_gap_days, iso_date, round_half_away, utc_day
+from eventlens.operators.udf import apply_udf
 
 
 def test_iso_date_accepts_only_real_padded_days(spark):
@@ -42,3 +43,15 @@ def test_average_gap_counts_same_day_rows(spark):
     assert got == 1.5
     one = df.limit(1).agg(avg_gap_days(F.min("d"), F.max("d"), F.count("d"))).first()[0]
     assert one is None
+
+
+def test_dates_may_stand_between_white_space(spark):
+    padded = spark.createDataFrame([("\t2024-02-29\n",), (" 2024-02-28\r",), ("2024-02 -28",)], "t string")
+    assert [str(r[0]) for r in padded.select(iso_date("t")).collect()] == ["2024-02-29", "2024-02-28", "None"]
+
+
+def test_rules_get_exact_values_beside_nulls(spark):
+    big = 9007199254740993  # not a double
+    df = spark.createDataFrame([(big, "a"), (None, None)], "n bigint, t string").coalesce(1)
+    seen = df.select(apply_udf(lambda n, t: f"{type(n).__name__} {n} {t}", ["n", "t"], "string")).collect()
+    assert [r[0] for r in seen] == [f"int {big} a", "NoneType None None"]

@@ -51,9 +51,10 @@ def test_cdc_last_change_wins_and_is_idempotent(spark):
             ("gone", "g", None, None, T0, 5, "DELETE")]
     ch = _changes(spark, rows)
     cols = ["full_name", "city", "email", "last_updated_ts"]
-    once = apply_cdc(ch, ["customer_id"], "change_seq", "op", cols)
-    assert [(r["customer_id"], r["full_name"]) for r in once.collect()] == [("k", "c")]
-    twice = apply_cdc(ch, ["customer_id"], "change_seq", "op", cols, target=once)
+    once = apply_cdc(None, ch, ["customer_id"], "change_seq", "op", cols)
+    assert sorted((r["customer_id"], r["full_name"], r["deleted"]) for r in once.collect()) == [
+        ("gone", "g", True), ("k", "c", False)]
+    twice = apply_cdc(once, ch, ["customer_id"], "change_seq", "op", cols)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
 
 
