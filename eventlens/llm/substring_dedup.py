@@ -164,11 +164,11 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
     asked = spans.where(F.col("kind") == EXTEND).groupBy(F.col("row").alias("asked_row")).agg(
         F.collect_list(F.struct("start", "windows")).alias("asked"))
-    texts = docs.select(F.col(text).alias("text"), *[c.alias(k) for k, c in ids.items()]).join(
-        asked, F.col("row") == F.col("asked_row"))
-    windows = expand_texts(texts, {"doc": F.col("doc"), "row": F.col("row"),
-                                   "starts": F.col("asked.start"), "sizes": F.col("asked.windows")},
-                           F.col("text"), schema, extend_windows)
+    # Joined as they are, documents are shuffled once for this and for the removal.
+    texts = docs.join(asked, F.col(row) == F.col("asked_row"))
+    windows = expand_texts(texts, {**ids, "starts": F.col("asked.start"),
+                                   "sizes": F.col("asked.windows")},
+                           F.col(text), schema, extend_windows)
     later = windows.withColumn("first", F.min(_place(SEED)).over(Window.partitionBy("key", "content")))
     return spans.where(F.col("kind") == REPEAT).select("row", "start", "windows").union(
         later.where((F.col("kind") == REPEAT) | (_place(SEED) > F.col("first"))).select(
