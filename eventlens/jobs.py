@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "city_order_totals": orders.city_order_totals,
     "daily_order_incremental_load": incremental.daily_order_incremental_load,
     "late_order_summary_refresh": incremental.late_order_summary_refresh,
+    "sql_customer_activity_status": orders.sql_customer_activity_status,
     # billing
     "billing_date_spine": billing.billing_date_spine,
     "billing_active_runs": billing.billing_active_runs,
@@ -60,6 +61,7 @@ JOBS: dict[str, Job] = {
     "store_sales_rollup": stores.store_sales_rollup,
     "receipt_shop_enrich": stores.receipt_shop_enrich,
     "sql_top_store_per_city": stores.sql_top_store_per_city,
+    "store_refund_rate": stores.store_refund_rate,
     # vitals
     "patient_vitals_summary": vitals.patient_vitals_summary,
     "peak_pulse_with_date": vitals.peak_pulse_with_date,
@@ -72,6 +74,7 @@ JOBS: dict[str, Job] = {
     "account_running_balance": ledger.account_running_balance,
     "sql_account_running_balance": ledger.sql_account_running_balance,
     "monthly_account_statement": ledger.monthly_account_statement,
+    "account_overdraft_days": ledger.account_overdraft_days,
     # matches
     "match_outcomes": matches.match_outcomes,
     "sql_match_outcomes": matches.sql_match_outcomes,
@@ -95,6 +98,7 @@ JOBS: dict[str, Job] = {
     "txn_amount_quantiles": wallet.txn_amount_quantiles,
     "txn_partitioned_write": wallet.txn_partitioned_write,
     "txn_bucketed_table": wallet.txn_bucketed_table,
+    "sql_transaction_gap_report": wallet.sql_transaction_gap_report,
     # clickstream
     "click_sessions": clicks.click_sessions,
     "click_sessions_capped": clicks.click_sessions_capped,
@@ -196,4 +200,8 @@ REFERENCE_SQL: dict[str, str] = {
     "click_sessions_stream": streams.CLICK_SESSIONS_STREAM_SQL,
     "profile_cdc_stream": streams.PROFILE_CDC_STREAM_SQL,
     "txn_type_hourly_stream": streams.TXN_TYPE_HOURLY_STREAM_SQL,
+    "sql_customer_activity_status": orders.CUSTOMER_ACTIVITY_STATUS_SQL,
+    "store_refund_rate": stores.STORE_REFUND_RATE_SQL,
+    "account_overdraft_days": ledger.ACCOUNT_OVERDRAFT_DAYS_SQL,
+    "sql_transaction_gap_report": wallet.TRANSACTION_GAP_REPORT_SQL,
 }

@@ -30,23 +30,27 @@ def find_duplicates(df: DataFrame, keys: list[str], count_name: str = "row_count
               .filter(F.col(count_name) > 1))
 
 
-def quality_report(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+def quality_report(df: DataFrame, rules: Mapping[str, Column],
+                   unique: tuple[str, str] | None = None) -> DataFrame:
     """One row per rule: ``rule``, ``rows_checked``, ``rows_failed``.
 
-    All rules are evaluated in one aggregate pass, then unpivoted.
+    ``unique`` is a further rule's name and its column: it fails every row whose
+    value there is NULL or also stands in another row. All rules are counted in
+    one pass, which groups by that column first and then sums the groups, so no
+    row is joined to its count.
     """
-    aggs = [F.count(F.lit(1)).alias("rows_checked")]
-    names = list(rules)
-    for i, name in enumerate(names):
-        aggs.append(F.count_if(~passes(rules[name])).alias(f"_r{i}"))
-    wide = df.agg(*aggs)
-    return (wide.unpivot(["rows_checked"], [f"_r{i}" for i in range(len(names))],
-                         "_rule", "rows_failed")
-                .select(F.element_at(F.create_map(*[x for i, n in enumerate(names)
-                                                    for x in (F.lit(f"_r{i}"), F.lit(n))]),
-                                     F.col("_rule")).alias("rule"),
-                        F.col("rows_checked").cast("long"),
-                        F.col("rows_failed").cast("long")))
+    rows = F.count(F.lit(1)).alias("rows_checked")
+    failed = {name: F.count_if(~passes(pred)).alias(name) for name, pred in rules.items()}
+    wide = df.agg(rows, *failed.values())
+    if unique:
+        name, column = unique
+        repeated = F.when((F.col("rows_checked") > 1) | F.col(column).isNull(), F.col("rows_checked"))
+        sums = {c: F.col(c) for c in ("rows_checked", *failed)} | {name: repeated}
+        wide = df.groupBy(column).agg(rows, *failed.values()).agg(
+            *[F.coalesce(F.sum(value), F.lit(0)).alias(c) for c, value in sums.items()])
+        failed[name] = repeated
+    return (wide.unpivot(["rows_checked"], list(failed), "rule", "rows_failed")
+                .select("rule", F.col("rows_checked").cast("long"), F.col("rows_failed").cast("long")))
 
 
 def apply_rules(rules: list[tuple[Column, str]], default: str) -> Column:

@@ -62,6 +62,27 @@ def monthly_account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
                            .alias("closing_balance")))
 
 
+def account_overdraft_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, each run of days with a balance below zero.
+
+    A balance holds until the day before the next entry. The entries since the
+    last balance of zero or more make one run.
+    """
+    days = Window.partitionBy("account_id").orderBy("transaction_date")
+    held = F.date_sub(F.lead("transaction_date").over(days), 1)
+    below = F.col("running_balance") < 0
+    balances = daily_balances(spark, data_dir).select(
+        "account_id", "transaction_date", "running_balance",
+        F.coalesce(held, F.col("transaction_date")).alias("held_to"),
+        F.count_if(~below).over(days).alias("run"))
+    runs = balances.filter(below).groupBy("account_id", "run").agg(
+        F.min("transaction_date").alias("overdrawn_from"), F.max("held_to").alias("overdrawn_to"),
+        F.min("running_balance").alias("lowest_balance"))
+    length = F.datediff("overdrawn_to", "overdrawn_from") + 1
+    return runs.select("account_id", "overdrawn_from", "overdrawn_to",
+                       length.cast("long").alias("overdrawn_days"), "lowest_balance")
+
+
 ACCOUNT_BALANCE_SPARK_SQL = """
 SELECT account_id, transaction_date, daily_balance,
        CASE WHEN daily_balance > 0 THEN 'CREDIT' WHEN daily_balance < 0 THEN 'DEBIT'
@@ -118,3 +139,15 @@ SELECT account_id, month,
          AS closing_balance
 FROM m
 """
+
+ACCOUNT_OVERDRAFT_DAYS_SQL = f"""
+WITH n AS (SELECT account_id, d, coalesce(SUM(amount), 0) AS net FROM {_ENTRIES}
+           WHERE d IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, SUM(net) OVER w AS bal, lead(d) OVER w AS next
+      FROM n WINDOW w AS (PARTITION BY account_id ORDER BY d)),
+r AS (SELECT *, COUNT(*) FILTER (WHERE bal >= 0) OVER (PARTITION BY account_id ORDER BY d) AS run FROM b)
+SELECT account_id, MIN(d) AS overdrawn_from, MAX(coalesce(next - 1, d)) AS overdrawn_to,
+       CAST(MAX(coalesce(next - 1, d)) - MIN(d) + 1 AS BIGINT) AS overdrawn_days,
+       CAST(MIN(bal) AS BIGINT) AS lowest_balance
+FROM r WHERE bal < 0 GROUP BY account_id, run
+"""

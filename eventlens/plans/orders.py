@@ -128,7 +128,6 @@ def order_quality_rules() -> dict[str, Column]:
         "order_date_valid": day.isNotNull(),
         "amount_non_negative": F.col("amount").isNotNull() & (F.col("amount") >= 0),
         "status_known": norm_upper("status").isin(ORDER_STATUSES),
-        "order_id_unique": F.col("_id_rows") == 1,
         "loaded_after_order": day.isNotNull() & (day <= utc_day("loaded_at")),
     }
 
@@ -141,9 +140,7 @@ def order_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     base = job_dir(spark, "order_quality_report", out_dir)
     raw = feeds.feed(spark, data_dir, "customer_orders")
-    per_id = raw.groupBy("order_id").agg(F.count(F.lit(1)).alias("_id_rows"))
-    rows = raw.join(per_id, "order_id", "left")
-    report = quality_report(rows, order_quality_rules())
+    report = quality_report(raw, order_quality_rules(), ("order_id_unique", "order_id"))
     stamp = run_date or dt.date.today()
     written = write_table(report.withColumn("run_date", F.lit(stamp)), f"{base}/quality",
                           partition_by=["run_date"])
@@ -219,15 +216,42 @@ def city_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = feeds.orders(spark, data_dir).select("order_id", "customer_id", "amount")
     prof = current_profiles(spark, data_dir).select(
         "customer_id", norm_upper("city").alias("city"))
-    joined = orders.join(prof, "customer_id", "left")
-    return (joined.groupBy("city")
-                  .agg(F.count(F.lit(1)).alias("order_count"),
-                       F.countDistinct("customer_id").alias("customer_count"),
+    # One row for each customer joins, however many orders a reseller places.
+    totals = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"),
+                                               F.sum("amount").alias("amount"))
+    return (totals.join(prof, "customer_id", "left").groupBy("city")
+                  .agg(F.sum("orders").alias("order_count"),
+                       F.count("customer_id").alias("customer_count"),
                        F.sum("amount").alias("total_amount")))
 
 
 # ---------------------------------------------------------------------- SQL
 
+ACTIVITY_STATUS_SPARK_SQL = """
+WITH v AS (
+  SELECT customer_id, CASE WHEN btrim(order_date, :white_space) RLIKE :date_pattern
+                           THEN try_to_date(btrim(order_date, :white_space), 'yyyy-MM-dd') END AS d
+  FROM customer_orders),
+l AS (SELECT customer_id, max(d) AS latest_activity_date FROM v WHERE d IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, latest_activity_date,
+       CASE WHEN datediff(CAST(:as_of AS DATE), latest_activity_date) <= :active_days THEN 'Active'
+            WHEN datediff(CAST(:as_of AS DATE), latest_activity_date) <= :dormant_days THEN 'Dormant'
+            ELSE 'Inactive' END AS status
+FROM l
+"""
+
+
+def sql_customer_activity_status(spark: SparkSession, data_dir: str,
+                                 as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The activity status as one SQL statement with its day and limits as parameters."""
+    from eventlens.functions.columns import ISO_DATE_PATTERN, WHITE_SPACE
+
+    feeds.feed(spark, data_dir, "customer_orders").createOrReplaceTempView("customer_orders")
+    return spark.sql(ACTIVITY_STATUS_SPARK_SQL, args={
+        "date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE, "as_of": str(as_of),
+        "active_days": 30, "dormant_days": 60})
+
+
 ORDER_SUMMARY_SPARK_SQL = """
 SELECT customer_id,
        SUM(amount)                                  AS total_spent,

@@ -95,6 +95,20 @@ def store_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.col("receipts").cast("long").alias("receipts"))
 
 
+def store_refund_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month, how many receipts are refunds and what they add up to."""
+    rec = (feeds.receipts(spark, data_dir)
+           .withColumn("month", month_start(iso_date("sale_date")))
+           .filter(F.col("month").isNotNull() & F.col("sale_amount").isNotNull()))
+    refund = F.col("sale_amount") < 0
+    refunded = F.sum(F.when(refund, F.col("sale_amount")))
+    return (rec.groupBy("store_id", "month")
+               .agg(F.count(F.lit(1)).alias("receipts"), F.count_if(refund).alias("refunds"),
+                    F.coalesce(refunded, F.lit(0)).cast("long").alias("refund_total"))
+               .select("store_id", "month", "receipts", "refunds",
+                       (F.col("refunds") / F.col("receipts")).alias("refund_rate"), "refund_total"))
+
+
 def receipt_shop_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt row with the store master's name, city and format."""
     rec = feeds.feed(spark, data_dir, "store_receipts")
@@ -109,7 +123,7 @@ TOP_STORE_SPARK_SQL = """
 WITH t AS (SELECT store_id, SUM(sale_amount) AS total_sales
            FROM (SELECT DISTINCT * FROM store_receipts) GROUP BY store_id)
 SELECT city, b.store_id, b.store_name, b.total_sales
-FROM (SELECT /*+ BROADCAST(s) */ s.city,
+FROM (SELECT s.city,
              max_by(struct(t.store_id, s.store_name, t.total_sales),
                     struct(t.total_sales, -t.store_id)) AS b
       FROM t JOIN shops s ON t.store_id = s.store_id
@@ -119,8 +133,7 @@ FROM (SELECT /*+ BROADCAST(s) */ s.city,
 
 
 def sql_top_store_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top store per city as one SQL statement (the store master is a
-    fixed, small table, hinted for broadcast)."""
+    """The top store per city as one SQL statement."""
     feeds.feed(spark, data_dir, "store_receipts").createOrReplaceTempView("store_receipts")
     shops(spark, data_dir).createOrReplaceTempView("shops")
     return spark.sql(TOP_STORE_SPARK_SQL)
@@ -179,3 +192,12 @@ SELECT r.receipt_id, r.store_id, r.store_name, r.city, r.sale_date, r.sale_amoun
        s.store_name AS shop_name, s.city AS shop_city, s.store_format
 FROM store_receipts r LEFT JOIN shops s USING (store_id)
 """
+
+STORE_REFUND_RATE_SQL = f"""
+SELECT store_id, CAST(date_trunc('month', d) AS DATE) AS month, COUNT(*) AS receipts,
+       COUNT(*) FILTER (WHERE sale_amount < 0) AS refunds,
+       COUNT(*) FILTER (WHERE sale_amount < 0) / COUNT(*) AS refund_rate,
+       CAST(coalesce(SUM(sale_amount) FILTER (WHERE sale_amount < 0), 0) AS BIGINT) AS refund_total
+FROM (SELECT *, {_VALID_DAY} AS d FROM {_RECEIPTS}) WHERE d IS NOT NULL AND sale_amount IS NOT NULL
+GROUP BY 1, 2
+"""

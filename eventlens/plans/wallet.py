@@ -184,7 +184,9 @@ def wallet_txns_validated_load(spark: SparkSession, data_dir: str,
         clean = valid.select("txn_id", "user_id", "txn_ts", utc_day("txn_ts").alias("txn_date"),
                              "amount", norm_upper("txn_type").alias("txn_type"), "channel",
                              "note", "ingest_ts", "disputed")
-        return write_partitioned(clean, f"{base}/clean", ["txn_date"]).select(*clean.columns)
+        return write_partitioned(clean, f"{base}/clean", ["txn_date"],
+                                 rows=feeds.feed(spark, data_dir, "wallet_txns").count()
+                                 ).select(*clean.columns)
 
 
 def txn_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +268,8 @@ def txn_partitioned_write(spark: SparkSession, data_dir: str, max_rows_per_file:
     base = job_dir(spark, "txn_partitioned_write", out_dir)
     raw = feeds.feed(spark, data_dir, "wallet_txns")
     dated = raw.withColumn("txn_date", utc_day("txn_ts"))
-    return write_partitioned(dated, f"{base}/by_day", ["txn_date"], max_rows_per_file)
+    return write_partitioned(dated, f"{base}/by_day", ["txn_date"], max_rows_per_file,
+                             rows=raw.count())
 
 
 def txn_bucketed_table(spark: SparkSession, data_dir: str, buckets: int = 64,
@@ -279,6 +282,23 @@ def txn_bucketed_table(spark: SparkSession, data_dir: str, buckets: int = 64,
                           ["user_id", "txn_ts"])
 
 
+TRANSACTION_GAP_SPARK_SQL = """
+WITH d AS (SELECT DISTINCT user_id,
+             date_from_unix_date(CAST(floor(unix_micros(txn_ts) / 86400000000) AS INT)) AS d
+           FROM wallet_txns WHERE txn_ts IS NOT NULL),
+l AS (SELECT user_id, d, lag(d) OVER (PARTITION BY user_id ORDER BY d) AS p FROM d)
+SELECT user_id, date_add(p, 1) AS missing_from, date_sub(d, 1) AS missing_to
+FROM l WHERE datediff(d, p) > 1
+"""
+
+
+def sql_transaction_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction gap report as one SQL statement: the window runs over
+    one row for each user and day, so a busy user is no larger than the calendar."""
+    feeds.feed(spark, data_dir, "wallet_txns").createOrReplaceTempView("wallet_txns")
+    return spark.sql(TRANSACTION_GAP_SPARK_SQL)
+
+
 WALLET_USER_SUMMARY_SPARK_SQL = """
 WITH t AS (
   SELECT min_by(struct(user_id, txn_ts, amount, txn_type), ingest_ts) AS r

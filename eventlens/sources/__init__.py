@@ -5,7 +5,7 @@ from eventlens.sources.schemas import FEEDS
 from eventlens.sources.writers import (
     write_bucketed,
     write_csv,
-    write_json_arrays,
+    write_json_array,
     write_json_lines,
     write_partitioned,
     write_table,
@@ -19,7 +19,7 @@ __all__ = [
     "read_parquet",
     "write_bucketed",
     "write_csv",
-    "write_json_arrays",
+    "write_json_array",
     "write_json_lines",
     "write_partitioned",
     "write_table",

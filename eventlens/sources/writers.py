@@ -33,30 +33,39 @@ def write_table(df: DataFrame, path: str, keys: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def clustered_for_write(df: DataFrame, by: list[str]) -> DataFrame:
+ROWS_PER_TASK = 2_000_000
+
+
+def write_tasks(df: DataFrame, rows: int | None) -> int:
+    """Tasks for a write of about ``rows`` rows, at least the session's own number."""
+    conf = df.sparkSession.conf
+    return max(int(conf.get("spark.sql.shuffle.partitions")),
+               df.sparkSession.sparkContext.defaultParallelism,
+               math.ceil((rows or 0) / ROWS_PER_TASK))
+
+
+def clustered_for_write(df: DataFrame, by: list[str], rows: int | None = None) -> DataFrame:
     """Rows range-partitioned on ``by`` plus a hash of the whole row.
 
     Each task receives a contiguous slice of partition values, so a value is
     written by one task or, when it is large, split over several by the row
-    hash (ranges come from a sample, so tasks are balanced). The task count
-    follows the session's shuffle partitions, never fewer than the cores.
+    hash (ranges come from a sample, so tasks are balanced). ``rows``, where
+    known, is the size that the number of tasks follows.
     """
-    spark = df.sparkSession
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism)
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    return df.repartitionByRange(n, *[F.col(c) for c in by], row_hash)
+    return df.repartitionByRange(write_tasks(df, rows), *[F.col(c) for c in by], row_hash)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str],
-                      max_rows_per_file: int = 500_000, fmt: str = "parquet") -> DataFrame:
+                      max_rows_per_file: int = 500_000, fmt: str = "parquet",
+                      rows: int | None = None) -> DataFrame:
     """Folder with one sub-folder per value of ``by`` and bounded files.
 
     Rows are clustered on the partition columns first (``clustered_for_write``)
     so each sub-folder gets few files; ``maxRecordsPerFile`` caps every file.
     Dynamic partition overwrite replaces only the sub-folders present in ``df``.
     """
-    (clustered_for_write(df, by)
+    (clustered_for_write(df, by, rows)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("maxRecordsPerFile", int(max_rows_per_file))
@@ -70,13 +79,20 @@ def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], bucket
                    sort_by: list[str] | None = None) -> DataFrame:
     """Table clustered into ``buckets`` by ``keys``, sorted within each bucket.
 
+    Rows are dealt to tasks by bucket first, and a bucket to several tasks only
+    where it is large, so the number of files follows the table's size and not
+    how its input was split.
+
     Saved at an explicit path, so it is an external table that outlives the
     session; later joins and windows on ``keys`` reuse the bucketing without
     a shuffle.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    (df.write.mode("overwrite")
+    parts = math.ceil(df.count() / (buckets * ROWS_PER_TASK))
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))  # as the writer assigns it
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(parts or 1))
+    (df.repartition(buckets * (parts or 1), bucket, part).write.mode("overwrite")
        .bucketBy(buckets, *keys)
        .sortBy(*(sort_by or keys))
        .option("path", path)
@@ -101,21 +117,18 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def write_json_arrays(df: DataFrame, path: str, max_rows_per_file: int = 1_000_000) -> int:
-    """Files that each hold one top-level JSON array of objects.
+def write_json_array(df: DataFrame, path: str) -> None:
+    """One file holding a single JSON array, a row on each line.
 
-    Rows are dealt into ``ceil(rows / max_rows_per_file)`` groups by a hash of
-    the whole row; each group becomes one array written to its own folder, so
-    no array is larger than the cap (one file when the table is small).
-    Returns the number of files.
+    A JSON array has one writer, but its rows stream through it: the task sorts
+    the brackets around them, spilling to disk, and never holds the table.
     """
-    n = max(1, math.ceil(df.count() / max_rows_per_file))
-    cols = [F.col(c) for c in df.columns]
-    grouped = (df.withColumn("_file", F.pmod(F.xxhash64(*cols), F.lit(n)))
-                 .groupBy("_file")
-                 .agg(F.to_json(F.collect_list(F.struct(*cols))).alias("value")))
-    (grouped.repartition(n, "_file").write.mode("overwrite")
-            .partitionBy("_file").text(path))
-    return n
-
-
+    def bracket(order: int, text: str) -> DataFrame:
+        return df.sparkSession.range(1).select(F.lit(order).alias("place"), F.lit(text).alias("value"))
+
+    rows = df.select(F.lit(1).alias("place"), F.to_json(F.struct(*df.columns)).alias("value"))
+    lines = bracket(0, "[").union(rows).union(bracket(2, "]")).repartition(1).sortWithinPartitions("place")
+    # The line number comes first: it only counts the rows that it is asked for.
+    later = (F.monotonically_increasing_id() > 1) & (F.col("place") == 1)
+    lines.select(F.when(later, F.concat(F.lit(","), "value")).otherwise(F.col("value"))).write.mode(
+        "overwrite").text(path)

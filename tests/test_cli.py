@@ -9,6 +9,7 @@ import pytest
 
 from eventlens.__main__ import main
 from eventlens.jobs import JOBS
+from eventlens.plans.incremental import finished_batches
 
 
 def test_list_prints_every_job():
@@ -21,3 +22,20 @@ def test_list_prints_every_job():
 def test_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "/nowhere"])
+
+
+def test_incremental_job_goes_on_from_its_state(spark, sample_dir, scratch):
+    run = ["daily_order_incremental_load", sample_dir, "--state", f"{scratch}/orders"]
+    assert main([*run, "--until", "2023-03-01", "--out", f"{scratch}/first"]) == 0
+    done = finished_batches(spark, f"{scratch}/orders")
+    assert str(done.agg({"batch_date": "max"}).first()[0]) <= "2023-03-01"
+    assert main([*run, "--out", f"{scratch}/second"]) == 0
+    first, second = (spark.read.parquet(f"{scratch}/{p}") for p in ("first", "second"))
+    assert 0 < first.count() < second.count()
+    assert second.count() == spark.read.parquet(f"{sample_dir}/customer_orders.parquet").select(
+        "order_id").distinct().count()
+
+
+def test_options_a_job_does_not_take_are_refused(sample_dir):
+    with pytest.raises(SystemExit):
+        main(["league_table", sample_dir, "--as-of", "2024-01-01"])

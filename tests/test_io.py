@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from eventlens.sources import (
     read_json,
     write_bucketed,
     write_csv,
-    write_json_arrays,
+    write_json_array,
     write_json_lines,
     write_partitioned,
 )
@@ -39,10 +40,11 @@ def test_json_lines_and_arrays_agree(spark, scratch):
             for i, t in enumerate(TRICKY)]
     df = spark.createDataFrame(data, WALLET_USERS)
     write_json_lines(df, f"{scratch}/jl")
-    n = write_json_arrays(df, f"{scratch}/arr", max_rows_per_file=4)
-    assert n == 3
-    files = [f for f in glob.glob(f"{scratch}/arr/**/part-*", recursive=True)]
-    assert len(files) == 3 and all(open(f).read().lstrip().startswith("[") for f in files)
+    write_json_array(df.repartition(5), f"{scratch}/arr")
+    (file,) = glob.glob(f"{scratch}/arr/part-*")
+    assert len(json.load(open(file))) == len(data)
+    write_json_array(df.limit(0), f"{scratch}/none")
+    assert read_json(spark, f"{scratch}/none", schema=WALLET_USERS, multiline=True).count() == 0
     lines = read_json(spark, f"{scratch}/jl", schema=WALLET_USERS)
     arrays = read_json(spark, f"{scratch}/arr", schema=WALLET_USERS, multiline=True)
     assert multiset(rows(lines)) == multiset(rows(df)) == multiset(rows(arrays))
@@ -68,9 +70,11 @@ def test_partitioned_write_caps_files_and_places_rows(spark, scratch):
 def test_bucketed_table_keeps_keys_together(spark, scratch):
     data = [(i, None if i % 7 == 0 else f"u{i % 5}") for i in range(100)]
     df = spark.createDataFrame(data, "id long, user_id string")
+    df = df.repartition(12)  # the number of files does not follow the input's splits
     back = write_bucketed(df, "bucket_case", f"{scratch}/b", ["user_id"], 4, ["user_id", "id"])
     assert multiset(rows(back)) == multiset(rows(df))
     files = glob.glob(f"{scratch}/b/*.parquet")
+    assert len(files) <= 4
     owner = {}
     for f in files:
         for u in set(pq.read_table(f).column("user_id").to_pylist()):
