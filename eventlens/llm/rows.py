@@ -65,12 +65,12 @@ def keep_numbered(docs: DataFrame, choose: Callable[[DataFrame, str], DataFrame]
         *[F.col(f"`{c}`") for c in docs.columns])
 
 
-def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` with about BLOCK_BYTES of text (its last column)."""
+def _blocks(batch: pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batch`` with about ``limit`` bytes of text (its last column)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_pylist()
     start = held = 0
     for i, n in enumerate(sizes):
-        if i > start and held + n > BLOCK_BYTES:
+        if i > start and held + n > limit:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n
@@ -103,7 +103,7 @@ def map_texts(df: DataFrame, text: Column, keep: dict[str, Column], added: str,
 
 
 def expand_texts(df: DataFrame, keep: dict[str, Column], text: Column, schema: str,
-                 fn: Callable[[pa.RecordBatch], list]) -> DataFrame:
+                 fn: Callable[[pa.RecordBatch], list], block: int = BLOCK_BYTES) -> DataFrame:
     """Rows that ``fn`` makes of each block of rows: any number of them.
 
     ``fn`` gets a record batch of the ``keep`` columns with the texts last and
@@ -116,7 +116,7 @@ def expand_texts(df: DataFrame, keep: dict[str, Column], text: Column, schema: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _blocks(batch):
+            for part in _blocks(batch, block):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a, t) for a, t in zip(fn(part), types, strict=True)],
                     names=out.names)

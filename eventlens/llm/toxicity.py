@@ -30,6 +30,7 @@ from eventlens.llm.words import ALNUM, find_words
 FOLDS, HELD_OUT = 3, 1
 LABELLED, UNLABELLED = 20_000, 5_000  # documents in the sample, at most
 STEM_BYTES = range(3, 13)  # lengths of the beginnings that may become voters
+STEM_BLOCK_BYTES = 1 << 20  # text whose stems are counted together: a hundred times its size
 MAX_VOTERS = 400
 MIN_DOCUMENTS = 3  # toxic ones that a voter must fire on
 MAX_CHANCE_VOTERS = 10  # one voter in so many runs may owe its place to chance
@@ -85,7 +86,7 @@ def mine_voters(sample: DataFrame) -> list[bytes]:
         return []
     stems = checkpointed(expand_texts(
         labelled, {"toxic": F.col("toxic")}, F.col("text"), "stem binary, toxic bigint, clean bigint",
-        count_stems).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        count_stems, block=STEM_BLOCK_BYTES).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= MIN_DOCUMENTS))
     both = F.col("toxic") + F.col("clean")
     surprise = F.col("toxic") * F.log(F.col("toxic") / both * total / toxic) + F.when(
