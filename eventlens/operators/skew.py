@@ -9,20 +9,20 @@ boundary (the last row of the previous slice, the running total of earlier
 slices) come from a small per-slice table that is joined back. Results are
 exactly those of the plain per-key window.
 
-Hot keys are found with an exact count per key (a partial aggregate); at most
-``1 / min_share`` keys qualify, so the list collected to the driver and the
-per-slice table have a proven size bound. Ordinary keys get slice 0 and keep
-the plain window.
+A key is hot when it has more rows than a slice should hold, whatever its share
+of the feed. Hot keys and their slices are kept as a table: at most one row for
+each slice's worth of input. Ordinary keys get slice 0 and keep the plain window.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import checkpoint_root
+
 PART = "_slice"
 DAY_US = 86_400_000_000
 # Cap on rows of a per-slice table that may be broadcast; beyond it the
@@ -34,53 +34,42 @@ MAX_BROADCAST_SLICES = 2_000_000
 class HotSplit:
     """Time slicing for the hot values of ``key``, ordered by timestamp ``ts``.
 
-    ``slices`` holds ``(value, origin_us, width_us, n_slices)`` per hot value.
+    ``hot`` has a row for each hot value: ``_hot_key``, the time ``_origin`` where its
+    slices begin and their ``_width``, in microseconds. None: no value is hot.
     """
 
     key: str
     ts: str
-    slices: tuple = field(default_factory=tuple)
+    hot: DataFrame | None = None
+    slice_rows_bound: int = 0
 
     @property
     def has_hot(self) -> bool:
-        return bool(self.slices)
-
-    @property
-    def slice_rows_bound(self) -> int:
-        return sum(s[3] for s in self.slices)
-
-    def is_hot(self) -> Column:
-        if not self.slices:
-            return F.lit(False)
-        cond = None
-        for value, *_ in self.slices:
-            c = F.col(self.key).eqNullSafe(F.lit(value))
-            cond = c if cond is None else (cond | c)
-        return cond
-
-    def slice_col(self) -> Column:
-        """Slice number: 0 for ordinary keys, 1.. in time order for hot keys."""
-        if not self.slices:
-            return F.lit(0).cast("long")
-        micros = F.unix_micros(F.col(self.ts))
-        out = None
-        for value, origin, width, _ in self.slices:
-            cond = F.col(self.key).eqNullSafe(F.lit(value))
-            val = (F.floor((micros - F.lit(origin)) / F.lit(width)) + 1).cast("long")
-            out = F.when(cond, val) if out is None else out.when(cond, val)
-        return out.otherwise(F.lit(0).cast("long"))
+        return self.hot is not None
 
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add the slice column; keep it across chained ordered operators."""
-        return df.withColumn(PART, self.slice_col())
+        """Add the slice number, 0 for ordinary keys and 1.. in time order for
+        hot ones; keep it across chained ordered operators."""
+        if self.hot is None:
+            return df.withColumn(PART, F.lit(0).cast("long"))
+        hot = F.broadcast(self.hot) if self.slice_rows_bound <= MAX_BROADCAST_SLICES else self.hot
+        number = F.floor((F.unix_micros(F.col(self.ts)) - F.col("_origin")) / F.col("_width")) + 1
+        return (df.join(hot, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+                  .withColumn(PART, F.when(F.col("_width").isNotNull(), number).otherwise(0).cast("long"))
+                  .drop("_hot_key", "_origin", "_width"))
+
+    @staticmethod
+    def is_hot() -> Column:
+        """Whether a row of an assigned frame belongs to a hot key (a hot row
+        without a time has no slice number)."""
+        return F.coalesce(F.col(PART) > 0, F.lit(True))
 
     def window(self, *order: str | Column) -> Window:
         return Window.partitionBy(self.key, PART).orderBy(*order)
 
 
-def plan_split(df: DataFrame, key: str, ts: str, min_share: float = 0.01,
-               rows_per_slice: int | None = None) -> HotSplit:
-    """Find keys holding at least ``min_share`` of the rows and slice them.
+def plan_split(df: DataFrame, key: str, ts: str, rows_per_slice: int | None = None) -> HotSplit:
+    """Find keys with more than ``rows_per_slice`` rows and slice them.
 
     Each hot key is cut into equal time slices no longer than a day, and into
     enough of them that a slice holds about ``rows_per_slice`` rows (session
@@ -89,25 +78,18 @@ def plan_split(df: DataFrame, key: str, ts: str, min_share: float = 0.01,
     spark = df.sparkSession
     if rows_per_slice is None:
         rows_per_slice = int(spark.conf.get("eventlens.hotkey.rowsPerSlice", "1000000"))
-    total = df.count()
-    if total == 0:
+    micros = F.unix_micros(F.col(ts))
+    checkpoint_root(spark)
+    sized = (df.groupBy(F.col(key).alias("_hot_key"))
+               .agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_origin"),
+                    (F.max(micros) - F.min(micros) + 1).alias("_span"))
+               .filter((F.col("_n") > rows_per_slice) & F.col("_origin").isNotNull()))
+    width = F.ceil(F.col("_span") / F.ceil(F.col("_n") / rows_per_slice))
+    hot = sized.withColumn("_width", F.greatest(F.lit(1_000_000), F.least(F.lit(DAY_US), width))).checkpoint()
+    slices = hot.agg(F.sum(F.ceil(F.col("_span") / F.col("_width")) + 1)).first()[0]
+    if slices is None:
         return HotSplit(key, ts)
-    floor_rows = max(1, math.ceil(min_share * total))
-    stats = (df.groupBy(key)
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.min(F.unix_micros(F.col(ts))).alias("lo"),
-                    F.max(F.unix_micros(F.col(ts))).alias("hi"))
-               .filter(F.col("n") >= floor_rows)
-               .filter(F.col("lo").isNotNull())
-               .collect())  # at most 1 / min_share rows
-    slices = []
-    for row in stats:
-        span = int(row["hi"]) - int(row["lo"]) + 1
-        wanted = max(1, math.ceil(int(row["n"]) / rows_per_slice))
-        width = max(1_000_000, min(DAY_US, math.ceil(span / wanted)))
-        n_slices = math.ceil(span / width) + 1
-        slices.append((row[key], int(row["lo"]), int(width), int(n_slices)))
-    return HotSplit(key, ts, tuple(slices))
+    return HotSplit(key, ts, hot.select("_hot_key", "_origin", "_width"), int(slices))
 
 
 def _boundary_join(df: DataFrame, split: HotSplit, table: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def click_sessions(spark: SparkSession, data_dir: str, gap_min: float = GAP_MIN)
 def click_sessions_capped(spark: SparkSession, data_dir: str, gap_min: float = GAP_MIN,
                           cap_min: float = CAP_MIN) -> DataFrame:
     """Every click with its session, sessions also ending ``cap_min`` after they began."""
-    c = feeds.clicks(spark, data_dir)
+    c = feeds.clicks(spark, data_dir).select("click_id", "user_id", "click_time")
     split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
     return sessionize_capped(c, "user_id", "click_time", "click_id", gap_min, cap_min,
                              split).select("click_id", "user_id", "click_time", "session_start",
@@ -62,7 +62,7 @@ def capped_session_summary(spark: SparkSession, data_dir: str, gap_min: float =
 
     Capped sessions last at most ``cap_min`` minutes, so each group is small.
     """
-    c = feeds.clicks(spark, data_dir)
+    c = feeds.clicks(spark, data_dir).select("click_id", "user_id", "click_time", "page_url")
     split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
     s = sessionize_capped(c, "user_id", "click_time", "click_id", gap_min, cap_min, split)
     return (s.groupBy("user_id", "session_id")

@@ -99,7 +99,7 @@ def split_for(spark: SparkSession, data_dir: str, table: str, key: str, ts: str)
 
     Planned on the raw feed's two columns: repeated rows barely move a key's
     share, and the slicing only has to be roughly even, while the exact
-    answer never depends on it. The row count comes from Parquet metadata.
+    answer never depends on it.
     """
     return plan_split(feed(spark, data_dir, table).select(key, ts), key, ts)
 

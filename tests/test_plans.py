@@ -4,12 +4,25 @@ hot path, one aggregate per summary, hot-key windows on (key, slice)."""
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
 
-from eventlens.plans import billing, clicks, ledger, matches, orders, stores, vitals, wallet
+from eventlens.operators.quality import quality_report
+from eventlens.plans import (
+    billing,
+    clicks,
+    feeds,
+    incremental,
+    ledger,
+    matches,
+    orders,
+    stores,
+    vitals,
+    wallet,
+)
 
 
 def plan(df) -> str:
@@ -58,7 +71,11 @@ def test_match_reports_shuffle_once(spark, sample_dir):
 
 
 def test_hot_key_window_is_partitioned_by_slice(spark, odd_dir):
-    text = plan(wallet.wallet_running_balance(spark, odd_dir))
+    spark.conf.set("eventlens.hotkey.rowsPerSlice", "1000")
+    try:
+        text = plan(wallet.wallet_running_balance(spark, odd_dir))
+    finally:
+        spark.conf.unset("eventlens.hotkey.rowsPerSlice")
     assert re.search(r"hashpartitioning\(user_id#\d+, _slice#\d+", text)
     assert "BroadcastHashJoin" in text
 
@@ -70,3 +87,15 @@ def test_first_delivery_reads_only_needed_columns(spark, sample_dir):
         for schema in re.findall(r"ReadSchema: (struct<[^>]*>)", plan(df)):
             if "txn_id" in schema:
                 assert "note" not in schema and "channel" not in schema
+
+
+def test_quality_report_joins_no_rows(spark, sample_dir):
+    raw = feeds.feed(spark, sample_dir, "customer_orders")
+    text = plan(quality_report(raw, orders.order_quality_rules(), ("order_id_unique", "order_id")))
+    assert "Join" not in text
+
+
+def test_incremental_scan_is_bounded_by_load_time(spark, sample_dir):
+    feed = feeds.feed(spark, sample_dir, "customer_orders")
+    day = dt.date(2024, 1, 5)
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(loaded_at", plan(incremental._up_to(feed, day, day)))

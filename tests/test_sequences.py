@@ -21,7 +21,7 @@ def _clicks(spark, pairs):
 
 def _splits(df):
     """No split, and a split that makes every key hot with many small slices."""
-    return [HotSplit("k", "ts"), plan_split(df, "k", "ts", min_share=0.0, rows_per_slice=3)]
+    return [HotSplit("k", "ts"), plan_split(df, "k", "ts", rows_per_slice=3)]
 
 
 def test_rapid_spend_boundaries(spark):
@@ -30,7 +30,7 @@ def test_rapid_spend_boundaries(spark):
             (4, "v", T0, 20000), (5, "v", T0 + dt.timedelta(seconds=10), 10000),
             (6, "v", T0 + dt.timedelta(seconds=20), 20000)]
     df = spark.createDataFrame(rows, "id long, k string, ts timestamp, amt long")
-    for split in [HotSplit("k", "ts"), plan_split(df, "k", "ts", 0.0, 1)]:
+    for split in [HotSplit("k", "ts"), plan_split(df, "k", "ts", 1)]:
         out = rapid_spend_flag(df, "k", "ts", "amt", "id", 2, 10_000, split)
         got = {r["id"]: (r["fraud_flag"], r["time_diff_min"]) for r in out.collect()}
         assert got == {1: ("NO", None), 2: ("YES", 2.0), 3: ("NO", 2.02),

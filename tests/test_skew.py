@@ -30,11 +30,14 @@ def _events(spark, seed=11):
     return spark.createDataFrame(rows, "id long, k string, ts timestamp, v long")
 
 
-def test_plan_finds_only_keys_above_share(spark):
+def test_plan_slices_every_key_with_more_rows_than_a_slice(spark):
     df = _events(spark)
-    split = plan_split(df, "k", "ts", min_share=0.5, rows_per_slice=50)
-    assert [s[0] for s in split.slices] == ["hot"]
-    assert split.slice_rows_bound >= 8
+    split = plan_split(df, "k", "ts", rows_per_slice=100)
+    assert [r[0] for r in split.hot.collect()] == ["hot"]
+    assert split.slice_rows_bound >= 4
+    assert plan_split(df, "k", "ts", rows_per_slice=600).hot is None
+    many = plan_split(df, "k", "ts", rows_per_slice=20)  # NULL is a key like any other
+    assert {r[0] for r in many.hot.collect()} == {"hot", "a", "b", None}
 
 
 def test_sliced_lag_sum_and_max_equal_plain_windows(spark):
@@ -44,8 +47,8 @@ def test_sliced_lag_sum_and_max_equal_plain_windows(spark):
     prior_w = w.rowsBetween(Window.unboundedPreceding, -1)
     want = {r["id"]: tuple(r)[1:] for r in df.select(
         "id", F.lag("v").over(w), F.sum("v").over(rows_w), F.max("v").over(prior_w)).collect()}
-    for share, per in [(0.2, 40), (0.0, 7)]:
-        split = plan_split(df, "k", "ts", min_share=share, rows_per_slice=per)
+    for per in (100, 7):
+        split = plan_split(df, "k", "ts", rows_per_slice=per)
         assert split.has_hot
         framed = split.assign(df)
         out = lag_split(framed, split, ["ts", "id"], ["v"], prefix="p_")
