@@ -32,3 +32,9 @@ def committed_versions(spark: SparkSession, path: str, prefix: str = "v=") -> li
                 st.getPath(), "_SUCCESS")):
             out.append(int(name[len(prefix):]))
     return sorted(out)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

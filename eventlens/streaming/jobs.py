@@ -44,6 +44,9 @@ from eventlens.streaming.state import (
     VersionedTable,
 )
 
+# Files that a micro-batch takes at most, so a backlog is worked off in steps.
+FILES_PER_BATCH = 64
+
 CREDIT_KINDS = ["ADD", "CASHBACK"]
 DEBIT_KINDS = ["SPEND"]
 
@@ -113,12 +116,10 @@ def run_stream(stream: DataFrame, job: BatchJob, checkpoint: str,
 
 
 def feed_stream(spark: SparkSession, path: str, schema: T.StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A folder (or file) of Parquet feed files read as a stream."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(path))
 
 
 def _new_txns(seen: SeenKeys, batch: DataFrame, batch_id: int,
@@ -174,7 +175,7 @@ class WalletTotals(BatchJob):
 
 def wallet_user_totals_stream(spark: SparkSession, data_dir: str,
                               out_dir: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Per-user wallet totals kept current from the transaction feed as a stream."""
     root = job_dir(spark, "wallet_user_totals_stream", out_dir, persistent=True)
     job = WalletTotals(spark, root)
@@ -263,7 +264,7 @@ class RapidSpendAlerts(BatchJob):
 
 
 def rapid_spend_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Rapid high-value spend alerts raised as wallet transactions stream in."""
     root = job_dir(spark, "rapid_spend_stream", out_dir, persistent=True)
     job = RapidSpendAlerts(spark, root)
@@ -349,7 +350,7 @@ def merge_spans(spans: DataFrame, gap: dt.timedelta) -> DataFrame:
 
 
 def click_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """User sessions closed and emitted as the clickstream streams in."""
     root = job_dir(spark, "click_sessions_stream", out_dir, persistent=True)
     job = ClickSessions(spark, root)
@@ -395,7 +396,7 @@ def merge_state_log(log: DataFrame) -> DataFrame:
 
 
 def profile_cdc_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The profile change feed, read as a stream, merged into a customer table."""
     root = job_dir(spark, "profile_cdc_stream", out_dir, persistent=True)
     job = ProfileCdc(spark, root)
@@ -462,7 +463,7 @@ class HourlyKinds(BatchJob):
 
 
 def txn_type_hourly_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly counts and amounts per kind from the wallet feed as a stream."""
     root = job_dir(spark, "txn_type_hourly_stream", out_dir, persistent=True)
     job = HourlyKinds(spark, root)

@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.sources.fs import committed_versions, exists
+from eventlens.sources.fs import committed_versions, exists, remove
 
 class VersionedTable:
-    """A table rewritten once per batch as ``<root>/v=<batch_id>``."""
+    """A table rewritten once per batch as ``<root>/v=<batch_id>``.
+
+    A batch reads the version before its own, so of the versions that this run
+    wrote only the last two are kept.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._written: list[int] = []
 
     def latest(self, below: int | None = None) -> DataFrame:
         """The newest committed version older than ``below`` (empty if none)."""
@@ -35,6 +40,10 @@ class VersionedTable:
             out = out.hint("rebalance", *keys)
         path = f"{self.root}/v={batch_id}"
         out.write.mode("overwrite").parquet(path)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        while len(self._written) > 2:
+            remove(self.spark, f"{self.root}/v={self._written.pop(0)}")
         return self.spark.read.schema(self.schema).parquet(path)
 
 
