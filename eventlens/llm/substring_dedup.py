@@ -38,7 +38,10 @@ LAST = 2**63 - 1  # stands for a null id
 # Kinds of rows on the way: a seed to compare across tasks, windows that repeat
 # earlier ones, windows to extend.
 SEED, REPEAT, EXTEND = 0, 1, 2
-SPAN = "kind int, doc bigint, row bigint, start int, windows int"
+# They are shuffled with start, windows and kind in one number: START and WINDOWS
+# are where the first two begin in it.
+FOUND = "key bigint, content bigint, doc bigint, row bigint, span bigint"
+START, WINDOWS = 33, 2
 
 
 def _window_starts(words: Words, size: int) -> np.ndarray:
@@ -70,6 +73,23 @@ def _merged(row: np.ndarray, doc: np.ndarray, start: np.ndarray,
     return row[first], doc[first], start[first], end[last] - start[first]
 
 
+def _packed(parts: list[tuple]) -> list[np.ndarray]:
+    """The FOUND columns of (keys, contents, kinds, docs, rows, starts, windows),
+    by document and place: neighbours then repeat most of their bytes, which the
+    shuffle packs away."""
+    key, content, kind, doc, row, start, windows = map(np.concatenate, parts)
+    order = np.lexsort((start, row))
+    return [c[order] for c in (key, content, doc, row, start << START | windows << WINDOWS | kind)]
+
+
+def _unpacked(found: DataFrame) -> DataFrame:
+    span = F.col("span")
+    return found.select(
+        "key", "content", span.bitwiseAND(F.lit((1 << WINDOWS) - 1)).alias("kind"), "doc", "row",
+        F.shiftright(span, START).alias("start"),
+        F.shiftright(span, WINDOWS).bitwiseAND(F.lit((1 << START - WINDOWS) - 1)).alias("windows"))
+
+
 def find_seeds(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Stretches of a block of documents (doc, row, text): seeds to compare with
     other tasks', and what is already known to repeat or to need extension."""
@@ -79,7 +99,7 @@ def find_seeds(batch: pa.RecordBatch) -> list[np.ndarray]:
     at = _window_starts(words, WINDOW_WORDS)
     none = np.zeros(0, np.int64)
     if not len(at):
-        return [none] * 7
+        return [none] * 5
     runs = run_hashes(hashes, ANCHOR_WORDS)
     within = np.lib.stride_tricks.sliding_window_view(runs, WINDOW_WORDS - ANCHOR_WORDS + 1)
     anchor_at = at + within[at].argmin(axis=1)
@@ -110,7 +130,7 @@ def find_seeds(batch: pa.RecordBatch) -> list[np.ndarray]:
         (np.full(seed.sum(), SEED), np.full(len(repeats[0]), REPEAT), np.full(mixed.sum(), EXTEND)),
         (doc[seed], repeats[1], doc[mixed]), (row[seed], repeats[0], row[mixed]),
         (start[seed], repeats[2], start[mixed]), (size[seed], repeats[3], size[mixed])]
-    return [np.concatenate(p) for p in parts]
+    return _packed(parts)
 
 
 def extend_windows(batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -136,7 +156,7 @@ def extend_windows(batch: pa.RecordBatch) -> list[np.ndarray]:
         (np.full(kept.sum(), SEED), np.full(len(spread), REPEAT)),
         (doc[owner[kept]], repeats[1]), (row[owner[kept]], repeats[0]),
         (start[kept], repeats[2]), (np.ones(kept.sum(), int), repeats[3])]
-    return [np.concatenate(p) for p in parts]
+    return _packed(parts)
 
 
 def _place(kind: int):
@@ -150,12 +170,11 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     ``docs`` must be a plain table read, numbered in ``row``.
     """
     ids = {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)), "row": F.col(row)}
-    schema = "key bigint, content bigint, " + SPAN
-    seeds = expand_texts(docs, ids, F.col(text), schema, find_seeds)
+    seeds = expand_texts(docs, ids, F.col(text), FOUND, find_seeds).repartition("key")
     # Seeds meet by anchor; the other rows have keys of their own and only pass through.
     group = Window.partitionBy("key")
     seed = F.when(F.col("kind") == SEED, F.col("content"))
-    met = seeds.select("*", F.min(seed).over(group).alias("low"), F.max(seed).over(group).alias("high"),
+    met = _unpacked(seeds).select("*", F.min(seed).over(group).alias("low"), F.max(seed).over(group).alias("high"),
                        F.min(_place(SEED)).over(group).alias("first"))
     mixed = (F.col("low") != F.col("high")) | (F.col("low") == 0)
     kind = F.when(F.col("kind") != SEED, F.col("kind")).when(
@@ -168,8 +187,8 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     texts = docs.join(asked, F.col(row) == F.col("asked_row"))
     windows = expand_texts(texts, {**ids, "starts": F.col("asked.start"),
                                    "sizes": F.col("asked.windows")},
-                           F.col(text), schema, extend_windows)
-    later = windows.withColumn("first", F.min(_place(SEED)).over(Window.partitionBy("key", "content")))
+                           F.col(text), FOUND, extend_windows).repartition("key", "content")
+    later = _unpacked(windows).withColumn("first", F.min(_place(SEED)).over(Window.partitionBy("key", "content")))
     return spans.where(F.col("kind") == REPEAT).select("row", "start", "windows").union(
         later.where((F.col("kind") == REPEAT) | (_place(SEED) > F.col("first"))).select(
             "row", "start", "windows"))
