@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions import iso_date, month_start, round_half_away
+from eventlens.functions import iso_date, month_start
 from eventlens.operators.joins import broadcast_enrich
+from eventlens.operators.ranking import average_daily_total, group_total, rounded_average
 from eventlens.plans import feeds
 
 
@@ -20,25 +21,21 @@ def shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per store: sum and count of non-NULL amounts (all receipts, any date)."""
-    rec = feeds.receipts(spark, data_dir)
-    return rec.groupBy("store_id").agg(F.sum("sale_amount").alias("total_sales"),
-                                       F.count("sale_amount").alias("_n_amounts"))
+    """Per store: sum of non-NULL amounts (all receipts, any date)."""
+    return group_total(feeds.receipts(spark, data_dir), "store_id", "sale_amount")
 
 
 def city_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per city of the store master (refunds included)."""
     per_store = store_totals(spark, data_dir)
     dim = shops(spark, data_dir).select("store_id", "city")
-    return (broadcast_enrich(per_store, dim, ["store_id"], how="inner")
-            .groupBy("city").agg(F.sum("total_sales").alias("total_sales")))
+    return group_total(broadcast_enrich(per_store, dim, ["store_id"], how="inner"), "city", "total_sales")
 
 
 def store_average_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean receipt amount per store, rounded half away from zero."""
-    per_store = (store_totals(spark, data_dir).filter(F.col("_n_amounts") > 0)
-                 .select("store_id", round_half_away("total_sales", "_n_amounts")
-                         .alias("avg_receipt_amount")))
+    per_store = rounded_average(feeds.receipts(spark, data_dir), "store_id", "sale_amount",
+                                "avg_receipt_amount")
     dim = shops(spark, data_dir).select("store_id", "store_name")
     return (broadcast_enrich(per_store, dim, ["store_id"])
             .select("store_id", "store_name", "avg_receipt_amount"))
@@ -46,12 +43,8 @@ def store_average_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_average_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded mean of per-day totals per store, over days with receipts."""
-    rec = (feeds.receipts(spark, data_dir)
-           .withColumn("sale_day", iso_date("sale_date"))
-           .filter(F.col("sale_day").isNotNull() & F.col("sale_amount").isNotNull()))
-    daily = rec.groupBy("store_id", "sale_day").agg(F.sum("sale_amount").alias("_daily"))
-    per_store = daily.groupBy("store_id").agg(
-        round_half_away(F.sum("_daily"), F.count(F.lit(1))).alias("avg_daily_sales"))
+    rec = feeds.receipts(spark, data_dir).withColumn("sale_day", iso_date("sale_date"))
+    per_store = average_daily_total(rec, "store_id", "sale_day", "sale_amount", "avg_daily_sales")
     dim = shops(spark, data_dir).select("store_id", "store_name")
     return (broadcast_enrich(per_store, dim, ["store_id"])
             .select("store_id", "store_name", "avg_daily_sales"))

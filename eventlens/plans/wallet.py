@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions import avg_gap_days, norm_upper, utc_day
 from eventlens.operators.cadence import (
+    activity_span,
     date_islands,
     missing_date_ranges,
     returns_after_idle,
@@ -238,8 +239,7 @@ def user_span_and_totals(spark: SparkSession, data_dir: str,
     base = job_dir(spark, "user_span_and_totals", out_dir)
     prepared = txns(spark, data_dir).select("user_id", "txn_day", "amount")
     with feeds.cached(prepared) as t:
-        span = t.groupBy("user_id").agg(F.min("txn_day").alias("first_txn_date"),
-                                        F.max("txn_day").alias("last_txn_date"))
+        span = activity_span(t, "user_id", "txn_day", "first_txn_date", "last_txn_date")
         money = t.groupBy("user_id").agg(F.count(F.lit(1)).alias("txn_count"),
                                          F.sum("amount").alias("total_amount"))
         joined = (span.join(money, span["user_id"].eqNullSafe(money["user_id"]))
