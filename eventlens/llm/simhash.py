@@ -20,7 +20,6 @@ from __future__ import annotations
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest

@@ -174,8 +174,9 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     # Seeds meet by anchor; the other rows have keys of their own and only pass through.
     group = Window.partitionBy("key")
     seed = F.when(F.col("kind") == SEED, F.col("content"))
-    met = _unpacked(seeds).select("*", F.min(seed).over(group).alias("low"), F.max(seed).over(group).alias("high"),
-                       F.min(_place(SEED)).over(group).alias("first"))
+    met = _unpacked(seeds).select(
+        "*", F.min(seed).over(group).alias("low"), F.max(seed).over(group).alias("high"),
+        F.min(_place(SEED)).over(group).alias("first"))
     mixed = (F.col("low") != F.col("high")) | (F.col("low") == 0)
     kind = F.when(F.col("kind") != SEED, F.col("kind")).when(
         mixed, F.when(F.col("content") != 0, EXTEND)).when(_place(SEED) > F.col("first"), REPEAT)
@@ -188,7 +189,8 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     windows = expand_texts(texts, {**ids, "starts": F.col("asked.start"),
                                    "sizes": F.col("asked.windows")},
                            F.col(text), FOUND, extend_windows).repartition("key", "content")
-    later = _unpacked(windows).withColumn("first", F.min(_place(SEED)).over(Window.partitionBy("key", "content")))
+    alike = Window.partitionBy("key", "content")
+    later = _unpacked(windows).withColumn("first", F.min(_place(SEED)).over(alike))
     return spans.where(F.col("kind") == REPEAT).select("row", "start", "windows").union(
         later.where((F.col("kind") == REPEAT) | (_place(SEED) > F.col("first"))).select(
             "row", "start", "windows"))

@@ -46,7 +46,8 @@ def sample_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Text and label (null if unlabelled) of a bounded random choice of
     documents outside the held-out fold."""
     known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).distinct()
+    lending = F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
+    ids = docs.select("doc_id").where(lending).distinct()
     chance = F.xxhash64("doc_id", F.lit("sample"))
     chosen = ids.join(known, "doc_id").orderBy(chance).limit(LABELLED).union(
         ids.join(known, "doc_id", "left_anti").orderBy(chance).limit(UNLABELLED).withColumn(
@@ -86,7 +87,8 @@ def mine_voters(sample: DataFrame) -> list[bytes]:
         return []
     stems = checkpointed(expand_texts(
         labelled, {"toxic": F.col("toxic")}, F.col("text"), "stem binary, toxic bigint, clean bigint",
-        count_stems, block=STEM_BLOCK_BYTES).groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        count_stems, block=STEM_BLOCK_BYTES)
+        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= MIN_DOCUMENTS))
     both = F.col("toxic") + F.col("clean")
     surprise = F.col("toxic") * F.log(F.col("toxic") / both * total / toxic) + F.when(
