@@ -107,7 +107,8 @@ def sql_account_running_balance(spark: SparkSession, data_dir: str) -> DataFrame
     from eventlens.functions.columns import ISO_DATE_PATTERN, WHITE_SPACE
 
     feeds.feed(spark, data_dir, "ledger_entries").createOrReplaceTempView("ledger_entries")
-    return spark.sql(ACCOUNT_BALANCE_SPARK_SQL, args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE})
+    return spark.sql(ACCOUNT_BALANCE_SPARK_SQL,
+                     args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE})
 
 
 # Reference results in DuckDB SQL over the raw tables, used by the tests.

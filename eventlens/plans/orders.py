@@ -276,7 +276,8 @@ def sql_customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feeds.feed(spark, data_dir, "customer_orders").createOrReplaceTempView("customer_orders")
     return spark.sql(ORDER_SUMMARY_SPARK_SQL,
-                     args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE, "date_format": "yyyy-MM-dd"})
+                     args={"date_pattern": ISO_DATE_PATTERN, "white_space": WHITE_SPACE,
+                           "date_format": "yyyy-MM-dd"})
 
 
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
