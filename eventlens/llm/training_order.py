@@ -7,8 +7,12 @@ of the order is kept, and the same key gives the same order again. A shard holds
 a range of slots in one file without headers, so the place of a slot follows
 from its number and a reader resumes anywhere by seeking.
 
-Ids may be of any width. The registered job writes a byte-level vocabulary: a
-text's UTF-8 bytes, and 255, which no text contains, as end token.
+Ids may be of any width. Documents are written in the byte-level BPE vocabulary,
+two bytes for each id, low byte first; the first id after it is the end token.
+
+Documents are read and encoded once. Each task packs its split and stores the
+sequences with the split and their place in it, so that all can be counted before
+the first gets its slot.
 
 A task writes each shard under a name of its own and renames it when whole, so a
 lost or repeated task leaves the same files. Packing follows the order and splits
@@ -27,20 +31,22 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.rows import checkpointed, numbered, table
+from eventlens.llm.byte_bpe import codec, load_tokenizer
+from eventlens.llm.rows import checkpointed, map_texts, table
 from eventlens.session import work_path
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
-BYTE_END = b"\xff"
+ID_BYTES = 2
 KEY = 20_240_501
 ROUNDS = 6
-SPLIT_BITS = 33  # a row number holds its split above so many bits
 
-PACKED = "slot bigint, doc_ids array<bigint>, tokens binary"
+PACKED = "split int, place bigint, doc_ids array<bigint>, tokens binary"
+PLACED = "slot bigint, doc_ids array<bigint>, tokens binary"
 WRITTEN = "slot bigint, shard bigint, byte_offset bigint, doc_ids array<bigint>, sha256 string"
 
 
@@ -72,20 +78,14 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
     """Every sequence with its slot and the documents it holds parts of.
 
     ``tokens`` is a binary column of ids, ``end`` one id and ``length`` a
-    sequence's bytes. ``docs`` must be a plain table read: it is read once to
-    count each split's sequences, which fixes their numbers, and once to pack.
+    sequence's bytes.
     """
-    rows = numbered(docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                                F.coalesce(tokens, F.lit(b"")).alias("tokens")), "row")
-    split = F.shiftright("row", SPLIT_BITS)
-    counts = rows.groupBy(split.alias("split")).agg(F.ceil(F.sum(
-        F.octet_length("tokens") + len(end)) / length)).orderBy("split").collect()
-    first, total = {}, 0  # one entry for each input split
-    for number, sequences in counts:
-        first[number], total = total, total + sequences
+    spark = docs.sparkSession
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       F.coalesce(tokens, F.lit(b"")).alias("tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, rest = None, b""
+        split, number, rest = TaskContext.get().partitionId(), 0, b""
         held: list[tuple[int | None, int]] = []  # documents in ``rest``, and where they end
 
         def sequences(data: bytes, ends: list[tuple[int | None, int]]) -> pa.RecordBatch:
@@ -94,15 +94,14 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
             low = np.searchsorted(place, np.arange(count) * length, side="right")
             high = np.searchsorted(place, np.arange(1, count + 1) * length, side="left")
             return pa.RecordBatch.from_arrays([
-                pa.array(training_slots(np.arange(number, number + count), total, key)),
+                pa.array(np.full(count, split, np.int32)),
+                pa.array(np.arange(number, number + count)),
                 pa.array([[d for d, _ in ends[a:b + 1]] for a, b in zip(low, high)],
                          pa.list_(pa.int64())),
                 pa.array([data[i * length:(i + 1) * length] for i in range(count)], pa.binary())],
-                names=["slot", "doc_ids", "tokens"])
+                names=["split", "place", "doc_ids", "tokens"])
 
         for batch in batches:
-            if number is None and len(batch):
-                number = first[batch.column(2)[0].as_py() >> SPLIT_BITS]
             parts, at = [rest], len(rest)
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 text = text.as_py()
@@ -120,7 +119,21 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
         if rest:
             yield sequences(rest + end * ((length - len(rest)) // len(end)), held)
 
-    return rows.select("doc_id", "tokens", "row").mapInArrow(run, PACKED)
+    folder = work_path(spark, "token_sequences", fresh=True)
+    rows.mapInArrow(run, PACKED).write.option("compression", "zstd").parquet(folder)
+    packed = spark.read.schema(PACKED).parquet(folder)
+    first, total = {}, 0  # one entry for each split
+    for split, count in packed.groupBy("split").count().orderBy("split").collect():
+        first[split], total = total, total + count
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before = np.array([first[s] for s in batch.column(0).to_pylist()], np.int64)
+            slots = training_slots(before + batch.column(1).to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]],
+                                             names=["slot", "doc_ids", "tokens"])
+
+    return packed.mapInArrow(place, PLACED)
 
 
 def write_shards(sequences: DataFrame, folder: str, length: int,
@@ -170,8 +183,25 @@ def read_slots(folder: str, first: int, count: int, length: int,
                 return
 
 
-def byte_level_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as byte-level sequences in a fresh folder of shards."""
-    sequences = pack_sequences(table(spark, data_dir, "documents"), F.encode("text", "utf-8"),
-                               BYTE_END, SEQUENCE_TOKENS)
-    return write_shards(sequences, work_path(spark, "training_order", fresh=True), SEQUENCE_TOKENS)
+def encoded(docs: DataFrame, made: str) -> DataFrame:
+    """Each document's ids in the vocabulary of ``made``, as ``tokens``."""
+    def run(texts: pa.Array) -> list:
+        own = codec(made)
+        return [[np.array(own.encode(t.as_py()), f"<u{ID_BYTES}").tobytes() for t in texts]]
+
+    return map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id")}, "tokens binary", run)
+
+
+def write_training_order(docs: DataFrame, made: str, folder: str,
+                         tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Shards below ``folder`` with all documents in the vocabulary of ``made``,
+    in sequences of so many tokens."""
+    end = len(codec(made).tokens).to_bytes(ID_BYTES, "little")
+    length = tokens * ID_BYTES
+    return write_shards(pack_sequences(encoded(docs, made), F.col("tokens"), end, length), folder, length)
+
+
+def document_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences in a fresh folder of shards."""
+    return write_training_order(table(spark, data_dir, "documents"), load_tokenizer(),
+                                work_path(spark, "training_order", fresh=True))

@@ -64,3 +64,15 @@ def test_shards_hold_every_text_and_resume(stored, odd_docs, tmp_path):
     texts = b"".join(shards[s] for s in order).split(b"\xff")
     assert Counter(filter(None, texts)) == Counter(t.encode() for _, t in odd_docs if t)
     assert to.pack_sequences(stored([]), F.encode("text", "utf-8"), b"\xff", 64).collect() == []
+
+
+def test_shards_hold_vocabulary_ids(stored, odd_docs, tokenizer, tmp_path):
+    docs, codec = odd_docs + list(enumerate(TEXTS, 300)), bb.codec(tokenizer)
+    rows = to.write_training_order(stored(docs), tokenizer, str(tmp_path), tokens=32).collect()
+    shards = list(to.read_slots(str(tmp_path), 0, 10**6, 64))
+    assert len(shards) == len(rows) and {len(s) for s in shards} == {64}
+    order = to.training_slots(np.arange(len(shards)), len(shards))
+    ids = np.frombuffer(b"".join(shards[s] for s in order), "<u2")
+    found = np.split(ids, np.flatnonzero(ids == len(codec.tokens)) + 1)
+    assert Counter(tuple(f[:-1].tolist()) for f in found if len(f) > 1) == Counter(
+        tuple(codec.encode(t)) for _, t in docs if t)
