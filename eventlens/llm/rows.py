@@ -3,6 +3,7 @@ keep a frame's own columns, and checkpoints in the shared folder."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from eventlens.session import checkpoint_root
 # Text handled at a time inside a task: bounds a worker's memory whatever the
 # batch size, save for a single longer text.
 BLOCK_BYTES = 8 << 20
+FILE_BITS = 33  # a stored row's number holds its file above so many bits
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,21 +48,39 @@ def free_name(df: DataFrame, base: str) -> str:
 def numbered(df: DataFrame, name: str) -> DataFrame:
     """``df`` with a unique row number in column ``name``.
 
-    The number is the row's place in its input partition, so two reads of the
-    same stored table number its rows alike.
+    The number depends on how the input is split, which may differ the next time
+    that ``df`` is computed. See :func:`stored_rows` for numbers that last.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def stored_rows(docs: DataFrame, name: str) -> DataFrame:
+    """``docs``, a plain read of Parquet files, with a unique row number in
+    column ``name`` that every read gives again.
+
+    It is made of the file's place among all files by path and the row's place in
+    the file, so it doesn't depend on how Spark splits the files.
+    """
+    stored = docs.metadataColumn("_metadata")
+    path, file = free_name(docs, "file_path"), free_name(docs, "file_number")
+    paths = sorted(r[0] for r in docs.select(stored["file_path"]).distinct().collect())
+    files = docs.sparkSession.range(1).select(F.posexplode(F.from_json(
+        F.lit(json.dumps(paths)), "array<string>")).alias(file, path))
+    placed = docs.select("*", stored["file_path"].alias(path), stored["row_index"].alias(name))
+    return placed.join(F.broadcast(files), path).select(
+        *[F.col(f"`{c}`") for c in docs.columns],
+        (F.shiftleft(F.col(file).cast("long"), FILE_BITS) + F.col(name)).alias(name))
+
+
 def keep_numbered(docs: DataFrame, choose: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Rows of ``docs`` whose numbers ``choose(numbered docs, name)`` returns.
 
-    ``docs`` must be a plain read of a stored table (see :func:`numbered`).
+    ``docs`` must be a plain read of Parquet files (see :func:`stored_rows`).
     The choice is joined by row number, a unique key, so no group of copies
     meets in one task.
     """
     row = free_name(docs, "row_number")
-    rows = numbered(docs, row)
+    rows = stored_rows(docs, row)
     return rows.join(choose(rows, row), row, "left_semi").select(
         *[F.col(f"`{c}`") for c in docs.columns])
 

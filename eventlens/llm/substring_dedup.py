@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.llm.rows import checkpointed, expand_texts, numbered, table
+from eventlens.llm.rows import checkpointed, expand_texts, free_name, stored_rows, table
 from eventlens.llm.words import SPACED, Words, find_words, mix, run_hashes, word_hashes
 
 WINDOW_WORDS = 20
@@ -167,7 +167,7 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
                      row: str = "row") -> DataFrame:
     """Spans of windows (row, start, windows) whose words also start earlier.
 
-    ``docs`` must be a plain table read, numbered in ``row``.
+    ``docs`` must be a plain table read, numbered in ``row`` by ``stored_rows``.
     """
     ids = {"doc": F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST)), "row": F.col(row)}
     seeds = expand_texts(docs, ids, F.col(text), FOUND, find_seeds).repartition("key")
@@ -216,7 +216,9 @@ def _without(batch: pa.RecordBatch) -> list:
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Per document: its words, how many repeat earlier passages, and a digest
     of the others joined by one space. ``docs`` must be a plain table read."""
-    rows = numbered(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "row")
+    row = free_name(docs, "row")
+    rows = stored_rows(docs, row).select(
+        F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(row).alias("row"))
     repeats = repeated_windows(rows, "text", "doc_id").groupBy(F.col("row").alias("span_row")).agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
     joined = rows.join(repeats, F.col("row") == F.col("span_row"), "left")
