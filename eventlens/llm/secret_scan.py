@@ -30,8 +30,8 @@ CERTAIN = [
     ("hex", r"[0-9a-f]{24,}", 0, 24, SECRET),
 ]
 WEAK = [
-    ("weak_secret", r"(?<![A-Za-z0-9+/=])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
-                    r"[A-Za-z0-9+/]{32,64}(?![A-Za-z0-9+/])", 0, 32, SECRET),
+    ("weak_secret", r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
+                    r"[A-Za-z0-9+/]{32,}", 0, 32, SECRET),
     ("weak_identifier", r"""(?i)\b(?:user|username|login|account|client_id)\b["']?\x20*[:=]"""
                         r"""\x20*["']?([\w.@-]+)""", 1, 3, IDENTIFIER),
     ("endpoint", r"""\b[a-z][a-z0-9+]{1,9}://[^\s"'<>]+""", 0, 8, ENDPOINT),
