@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.session import checkpoint_root
+from eventlens.session import checkpoint_root, work_path
 
 # Text handled at a time inside a task: bounds a worker's memory whatever the
 # batch size, save for a single longer text.
@@ -37,6 +37,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder of ``job`` in the shared
+    folder and read from there: smaller than a checkpoint, and read by column."""
+    path = work_path(df.sparkSession, job, fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def free_name(df: DataFrame, base: str) -> str:
     """``base``, lengthened until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
@@ -85,7 +93,7 @@ def keep_numbered(docs: DataFrame, choose: Callable[[DataFrame, str], DataFrame]
         *[F.col(f"`{c}`") for c in docs.columns])
 
 
-def _blocks(batch: pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_blocks(batch: pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``limit`` bytes of text (its last column)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_pylist()
     start = held = 0
@@ -114,7 +122,7 @@ def map_texts(df: DataFrame, text: Column, keep: dict[str, Column], added: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _blocks(batch):
+            for part in text_blocks(batch):
                 made = [pa.array(a, t) if not isinstance(a, pa.Array) else a.cast(t)
                         for a, t in zip(fn(part.column(part.num_columns - 1)), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(part.columns[:-1] + made, names=schema.names)
@@ -136,7 +144,7 @@ def expand_texts(df: DataFrame, keep: dict[str, Column], text: Column, schema: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _blocks(batch, block):
+            for part in text_blocks(batch, block):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a, t) for a, t in zip(fn(part), types, strict=True)],
                     names=out.names)
