@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.session import checkpoint_root, work_path
+from eventlens.session import checkpoint_root
 
 # Text handled at a time inside a task: bounds a worker's memory whatever the
 # batch size, save for a single longer text.
 BLOCK_BYTES = 8 << 20
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FILE_BITS = 33  # a stored row's number holds its file above so many bits
 
 
@@ -37,12 +38,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written once as Parquet to a new folder of ``job`` in the shared
-    folder and read from there: smaller than a checkpoint, and read by column."""
-    path = work_path(df.sparkSession, job, fresh=True)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as Parquet to ``path``, a new folder, and read from there:
+    smaller than a checkpoint, and read by column. Later steps need only the table,
+    so the shuffles behind it are dropped."""
+    spark = df.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def free_name(df: DataFrame, base: str) -> str:

@@ -68,6 +68,13 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray, lower: bool = False) ->
     return Words(data, start, np.flatnonzero(ends) + 1, np.searchsorted(start, offsets))
 
 
+def word_strings(words: Words, word_bytes: np.ndarray) -> pa.Array:
+    """The words themselves, given the ``word_bytes`` that they were found with."""
+    offsets = np.concatenate([[0], np.cumsum(words.end - words.start)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(words.start), pa.py_buffer(offsets),
+                                       pa.py_buffer(words.data[word_bytes[words.data]]))
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every bit of ``h`` over all 64 (the splitmix64 finaliser)."""
     h = (h ^ (h >> U(30))) * U(0xBF58476D1CE4E5B9)
