@@ -126,8 +126,8 @@ class Model:
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
     """The model of the languages that ``docs`` are labelled with."""
-    own = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")
-                      ).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    own = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text"),
+                      F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("hash")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     rarity = gram_rarity(own)
 
     def centroids(rows: pd.DataFrame) -> pd.DataFrame:
@@ -135,8 +135,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
         centres, least = cluster(points, CENTROIDS)
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centre": list(centres), "least": least})
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = own.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
+    # A row's hash decides whether it may be sampled, so few texts are shuffled.
+    labels = own.groupBy("lang").count().collect()
+    if not labels:
+        return Model(rarity, np.array([], object), np.zeros((0, DIMENSIONS), np.float32), np.zeros(0))
+    share = F.create_map(*[F.lit(v) for lang, n in labels for v in (lang, 4 * SAMPLE_TEXTS / n)])
+    drawn = own.where(F.pmod("hash", F.lit(1 << 30)) < (1 << 30) * share[F.col("lang")])
+    order = Window.partitionBy("lang").orderBy("hash")
+    sample = drawn.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS)
     found = sorted(sample.select("lang", "text").groupBy("lang").applyInPandas(
         centroids, "lang string, centre array<float>, least double").collect())
     return Model(rarity, np.array([r[0] for r in found], object),
