@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.plans import (
     billing,
     clicks,
+    customers,
     incremental,
     ingest,
     ledger,
@@ -22,7 +23,9 @@ from eventlens.plans import (
     monitoring,
     orders,
     profiles,
+    spending,
     stores,
+    traffic,
     vitals,
     wallet,
 )
@@ -123,6 +126,16 @@ JOBS: dict[str, Job] = {
     "click_sessions_stream": streams.click_sessions_stream,
     "profile_cdc_stream": streams.profile_cdc_stream,
     "txn_type_hourly_stream": streams.txn_type_hourly_stream,
+    "order_profile_at_purchase": customers.order_profile_at_purchase,
+    "customer_duplicate_groups": customers.customer_duplicate_groups,
+    "meter_daily_usage_filled": billing.meter_daily_usage_filled,
+    "wallet_fifo_allocation": spending.wallet_fifo_allocation,
+    "session_checkout_funnel": traffic.session_checkout_funnel,
+    "peak_concurrent_sessions": traffic.peak_concurrent_sessions,
+    "rolling_hour_spend": spending.rolling_hour_spend,
+    "feed_column_profile": monitoring.feed_column_profile,
+    "feed_orphan_keys": monitoring.feed_orphan_keys,
+    "customer_order_cohorts": customers.customer_order_cohorts,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -204,4 +217,13 @@ REFERENCE_SQL: dict[str, str] = {
     "store_refund_rate": stores.STORE_REFUND_RATE_SQL,
     "account_overdraft_days": ledger.ACCOUNT_OVERDRAFT_DAYS_SQL,
     "sql_transaction_gap_report": wallet.TRANSACTION_GAP_REPORT_SQL,
+    "order_profile_at_purchase": customers.ORDER_PROFILE_AT_PURCHASE_SQL,
+    "customer_duplicate_groups": customers.CUSTOMER_DUPLICATE_GROUPS_SQL,
+    "meter_daily_usage_filled": billing.METER_DAILY_USAGE_FILLED_SQL,
+    "wallet_fifo_allocation": spending.WALLET_FIFO_ALLOCATION_SQL,
+    "session_checkout_funnel": traffic.SESSION_CHECKOUT_FUNNEL_SQL,
+    "peak_concurrent_sessions": traffic.PEAK_CONCURRENT_SESSIONS_SQL,
+    "rolling_hour_spend": spending.ROLLING_HOUR_SPEND_SQL,
+    "feed_orphan_keys": monitoring.FEED_ORPHAN_KEYS_SQL,
+    "customer_order_cohorts": customers.CUSTOMER_ORDER_COHORTS_SQL,
 }

@@ -64,6 +64,23 @@ def date_spine(df: DataFrame, keys: str | list[str], day: str, out_day: str = "d
     return observed.unionByName(missing)
 
 
+def fill_between(df: DataFrame, keys: str | list[str], day: str, value: str,
+                 estimated: str = "estimated") -> DataFrame:
+    """One row per key and calendar day from its first to its last, given one row
+    per key and day with a value. A missing day gets the value that lies on the
+    straight line between its neighbours, and ``estimated`` marks it."""
+    ks = _keys(keys)
+    w = Window.partitionBy(*ks).orderBy(day)
+    ahead = df.select(*ks, day, value, F.lead(day).over(w).alias("_next_day"),
+                      F.lead(value).over(w).alias("_next"))
+    span = F.coalesce(F.datediff("_next_day", day), F.lit(1))
+    step = (F.col("_next") - F.col(value)) * F.col("_i") / span
+    return (ahead.withColumn("_i", F.explode(F.sequence(F.lit(0), span - 1)))
+            .select(*ks, F.date_add(day, F.col("_i")).alias(day),
+                    F.when(F.col("_i") > 0, F.col(value) + step).otherwise(F.col(value)).alias(value),
+                    (F.col("_i") > 0).alias(estimated)))
+
+
 def missing_date_ranges(df: DataFrame, keys: str | list[str], day: str,
                         start: str = "missing_from", end: str = "missing_to") -> DataFrame:
     """Maximal runs of days without rows, strictly inside each key's span."""

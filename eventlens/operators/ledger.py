@@ -1,4 +1,5 @@
-"""Ledger operators: conditional totals, daily net amounts, running balances.
+"""Ledger operators: conditional totals, daily net amounts, running balances,
+and which credit paid for which debit.
 
 Balances are computed on per-day (or per-month) aggregates, so a pooled
 account with a large share of the entries contributes one row per day to the
@@ -10,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlens.operators.skew import cumsum_split, plan_split, prior_max_split
+from eventlens.session import checkpoint_root
+
 
 def _keys(keys: str | list[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -50,3 +54,38 @@ def running_balance(daily: DataFrame, keys: str | list[str], day: str, amount: s
     w = (Window.partitionBy(*ks).orderBy(day)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn(name, F.sum(amount).over(w))
+
+
+def fifo_allocation(moves: DataFrame, key: str, ts: str, tie: str, amount: str,
+                    is_credit: str) -> DataFrame:
+    """Which credit paid for which debit when the oldest money is used first.
+
+    Credits and debits of a key, each in order of ``ts`` and ``tie``, are laid end
+    to end on a line of money, so a credit pays for the debits it lies beside. Of
+    two that overlap, one begins later, and then the other is the last of its kind
+    to have begun: a look back along the line finds every pair once, without
+    joining intervals. Amounts must be positive. Returns ``key``, ``credit``,
+    ``debit`` (their ``tie``) and ``paid``.
+    """
+    credit = F.col(is_credit)
+    checkpoint_root(moves.sparkSession)
+    split = plan_split(moves, key, ts)
+    laid = split.assign(moves.select(key, ts, tie, amount, is_credit))
+    for name, side in (("_credits", credit), ("_debits", ~credit)):
+        laid = cumsum_split(laid, split, [ts, tie], F.when(side, F.col(amount)).otherwise(0), name)
+    end = F.when(credit, F.col("_credits")).otherwise(F.col("_debits"))
+    # Busy keys are split by time, so a place on the line is written as one.
+    laid = laid.select(key, F.col(tie).alias("_id"), credit.alias("_credit"), end.alias("_end"),
+                       (end - F.col(amount)).alias("_start"),
+                       F.timestamp_micros(end - F.col(amount)).alias("_line")).checkpoint()
+    split = plan_split(laid, key, "_line")
+    framed = split.assign(laid)
+    place = F.struct("_start", "_end", "_id")
+    for name, side in (("_last_credit", F.col("_credit")), ("_last_debit", ~F.col("_credit"))):
+        framed = prior_max_split(framed, split, ["_line", "_credit"], F.when(side, place), name)
+    other = F.when(F.col("_credit"), F.col("_last_debit")).otherwise(F.col("_last_credit"))
+    return (framed.select(
+        key, F.when(F.col("_credit"), F.col("_id")).otherwise(other["_id"]).alias("credit"),
+        F.when(F.col("_credit"), other["_id"]).otherwise(F.col("_id")).alias("debit"),
+        (F.least("_end", other["_end"]) - F.col("_start")).alias("paid"), other.alias("_other"))
+        .filter(F.col("_other").isNotNull() & (F.col("paid") > 0)).drop("_other"))

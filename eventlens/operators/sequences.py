@@ -1,4 +1,5 @@
-"""Event-sequence operators: predecessors, rapid-spend flags, sessions.
+"""Event-sequence operators: predecessors, rapid-spend flags, rolling totals,
+sessions, and how many are open at once.
 
 Each works per key in time order. The ordered windows run on a ``HotSplit``
 frame (see ``skew``), so a key holding a large share of the events is spread
@@ -8,12 +9,13 @@ over time slices with exact results at slice boundaries.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions import whole_seconds
-from eventlens.operators.skew import PART, HotSplit, cumsum_split, lag_split, plan_split
+from eventlens.functions import utc_day, whole_seconds
+from eventlens.operators.skew import DAY_US, PART, HotSplit, cumsum_split, lag_split, plan_split
 from eventlens.session import checkpoint_root
 
 
@@ -78,6 +80,52 @@ def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_min: float = 30,
                .drop(PART))
 
 
+def rolling_total(df: DataFrame, key: str, ts: str, amount: str, span_min: float,
+                  split: HotSplit | None = None) -> DataFrame:
+    """Adds ``window_count`` and ``window_total``: the key's events from this one's
+    time to exactly ``span_min`` minutes later, both included.
+
+    An event near the start of a busy key's slice also counts for windows that
+    begin in the slices before, so it is lent to every slice within reach.
+    """
+    split = split or plan_split(df, key, ts)
+    reach = int(round(span_min * 60_000_000))
+    lent = split.assign(df).withColumnRenamed(PART, "_home")
+    if split.has_hot:
+        early = lent.withColumn("_from", F.timestamp_micros(F.unix_micros(ts) - reach))
+        lent = (replace(split, ts="_from").assign(early).drop("_from")
+                .withColumn(PART, F.explode(F.sequence(
+                    F.when(F.col("_home") > 0, F.greatest(F.col(PART), F.lit(1))).otherwise(0), "_home"))))
+    else:
+        lent = lent.withColumn(PART, F.col("_home"))
+    w = split.window(F.unix_micros(ts)).rangeBetween(0, reach)
+    return (lent.withColumn("window_count", F.count(F.lit(1)).over(w))
+                .withColumn("window_total", F.sum(amount).over(w))
+                .filter(F.col(PART) == F.col("_home")).drop(PART, "_home"))
+
+
+def peak_open(intervals: DataFrame, start: str, end: str) -> DataFrame:
+    """Per UTC day, the most intervals open at one instant (``peak``) and when that
+    was first reached (``peak_at``). Both ends of an interval belong to it.
+
+    Openings and closings are summed per instant, and a running total over the
+    day gives the number open. A busy day is cut into slices whose totals are
+    carried on, so no task has to order a whole day.
+    """
+    midnight = F.timestamp_micros(F.unix_date("_day").cast("long") * DAY_US)
+    days = intervals.select(start, end, F.explode(F.sequence(utc_day(start), utc_day(end))).alias("_day"))
+    after = F.timestamp_micros(F.unix_micros(end) + 1)
+    steps = days.select("_day", F.inline(F.array(
+        F.struct(F.greatest(F.col(start), midnight).alias("_at"), F.lit(1).alias("_step")),
+        F.struct(after.alias("_at"), F.lit(-1).alias("_step"))))).filter(utc_day("_at") == F.col("_day"))
+    steps = steps.groupBy("_day", "_at").agg(F.sum("_step").alias("_step"))
+    split = plan_split(steps, "_day", "_at")
+    level = cumsum_split(split.assign(steps), split, ["_at"], F.col("_step"), "_open")
+    return level.groupBy(F.col("_day").alias("day")).agg(
+        F.max("_open").alias("peak"),
+        F.max_by("_at", F.struct("_open", F.negative(F.unix_micros("_at")))).alias("peak_at"))
+
+
 # Gap sessions with at most this many distinct seconds are folded in one
 # array; longer ones (a client never idle for the gap) go to pointer doubling.
 MAX_FOLD_SECONDS = 100_000

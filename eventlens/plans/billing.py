@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import iso_date, month_start
-from eventlens.operators.cadence import date_islands, date_spine, missing_date_ranges
+from eventlens.operators.cadence import date_islands, date_spine, fill_between, missing_date_ranges
 from eventlens.operators.ranking import latest_record
 from eventlens.plans import feeds
 from eventlens.plans.output import job_dir
@@ -48,6 +48,17 @@ def billing_gap_report(spark: SparkSession, data_dir: str,
     return write_table(gaps, f"{base}/gaps", keys=["account_no"])
 
 
+def meter_daily_usage_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A complete daily series of units per account. Days without a counted bill are
+    estimated on a straight line between their neighbours; of a day's bills, the one
+    with the greatest ``bill_id`` counts."""
+    units = F.col("units_kwh")
+    counted = billed_days(spark, data_dir).filter(
+        units.isNotNull() & ~F.isnan(units) & (F.abs(units) != float("inf")))
+    daily = counted.groupBy("account_no", "bill_day").agg(F.max_by("units_kwh", "bill_id").alias("units_kwh"))
+    return fill_between(daily, "account_no", "bill_day", "units_kwh")
+
+
 def meter_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly billed days, missing days, units and amount per account.
 
@@ -175,3 +186,19 @@ SELECT account_no, d AS bill_day, CAST(COUNT(*) AS BIGINT) AS bills, MAX(bill_id
          OR coalesce(MAX(bill_amount) > MIN(bill_amount), false) AS readings_differ
 FROM ({_VALID_BILLS}) WHERE d IS NOT NULL GROUP BY account_no, d HAVING COUNT(*) > 1
 """
+
+METER_DAILY_USAGE_FILLED_SQL = r"""
+WITH b AS (SELECT *, CASE WHEN regexp_full_match(trim(billing_date, E' \t\n\r\x0b\x0c'),
+                     '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(trim(billing_date, E' \t\n\r\x0b\x0c') AS DATE) END AS d FROM meter_bills),
+u AS (SELECT account_no, d, arg_max(units_kwh, bill_id) AS u FROM b
+      WHERE d IS NOT NULL AND isfinite(units_kwh) GROUP BY 1, 2),
+s AS (SELECT account_no, unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS bill_day
+      FROM u GROUP BY 1),
+n AS (SELECT s.*, (SELECT max(d) FROM u WHERE u.account_no = s.account_no AND d <= bill_day) AS d0,
+             (SELECT min(d) FROM u WHERE u.account_no = s.account_no AND d >= bill_day) AS d1 FROM s)
+SELECT n.account_no, bill_day,
+       CASE WHEN d0 = d1 THEN a.u ELSE a.u + (b.u - a.u) * (bill_day - d0) / (d1 - d0) END AS units_kwh,
+       d0 < d1 AS estimated
+FROM n JOIN u a ON a.account_no = n.account_no AND a.d = d0 JOIN u b ON b.account_no = n.account_no AND b.d = d1
+"""

@@ -130,7 +130,7 @@ def session_spend_conversion(spark: SparkSession, data_dir: str, gap_min: float
 
 _CLICKS = "(SELECT DISTINCT ON (click_id) * FROM clickstream)"
 
-_SESSIONS = f"""(SELECT *, user_id || '--S' || CAST(SUM(session_new) OVER (PARTITION BY user_id
+SESSIONS_SQL = f"""(SELECT *, user_id || '--S' || CAST(SUM(session_new) OVER (PARTITION BY user_id
                      ORDER BY click_timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
                      AS VARCHAR) AS session_new_name
   FROM (SELECT *, CASE WHEN timestamp_diff > 30 THEN 1 ELSE 0 END AS session_new
@@ -145,7 +145,7 @@ _SESSIONS = f"""(SELECT *, user_id || '--S' || CAST(SUM(session_new) OVER (PARTI
 CLICK_SESSIONS_SQL = f"""
 SELECT click_id, user_id, click_time, click_timestamp, prev_click_timestamp, timestamp_diff,
        CAST(session_new AS INTEGER) AS session_new, session_new_name
-FROM {_SESSIONS}
+FROM {SESSIONS_SQL}
 """
 
 _SUMMARY = f"""(SELECT user_id, session_new_name AS session_id, MIN(click_time) AS session_start,
@@ -153,7 +153,7 @@ _SUMMARY = f"""(SELECT user_id, session_new_name AS session_id, MIN(click_time)
        CAST(COUNT(DISTINCT page_url) AS BIGINT) AS distinct_pages,
        CAST((epoch_us(MAX(click_time)) - epoch_us(MIN(click_time))) // 1000000 AS BIGINT)
          AS duration_sec
-FROM {_SESSIONS} GROUP BY user_id, session_new_name)"""
+FROM {SESSIONS_SQL} GROUP BY user_id, session_new_name)"""
 
 SESSION_SUMMARY_SQL = f"SELECT * FROM {_SUMMARY}"
 

@@ -28,5 +28,5 @@ def test_matches_reference_on_small_sample(spark, sample_dir, name):
 
 
 def test_every_job_is_listed():
-    assert len(JOBS) == 80
+    assert len(JOBS) == 90
     assert set(REFERENCE_SQL) <= set(JOBS)
