@@ -8,9 +8,12 @@ over time slices with exact results at slice boundaries.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,116 +129,39 @@ def peak_open(intervals: DataFrame, start: str, end: str) -> DataFrame:
         F.max_by("_at", F.struct("_open", F.negative(F.unix_micros("_at")))).alias("peak_at"))
 
 
-# Gap sessions with at most this many distinct seconds are folded in one
-# array; longer ones (a client never idle for the gap) go to pointer doubling.
-MAX_FOLD_SECONDS = 100_000
-# Long runs listed to the driver and broadcast (each holds > MAX_FOLD_SECONDS).
-MAX_LONG_RUNS = 1_000_000
+def capped_starts(seconds: DataFrame, key: str, cap_sec: int) -> DataFrame:
+    """The seconds at which capped sessions begin. ``seconds`` has the different
+    seconds (``_t``) of each key and run of clicks without a long gap (``_run``).
 
-
-def _fold_starts(nodes: DataFrame, key: str, cap_sec: int) -> DataFrame:
-    """Capped starts of short runs: fold each run's sorted seconds in order."""
-    fold = F.aggregate(
-        F.array_sort(F.collect_list("_t")),
-        F.array().cast("array<long>"),
-        lambda acc, t: F.when(
-            (F.size(acc) == 0) | (t > F.try_element_at(acc, F.lit(-1)) + F.lit(cap_sec)),
-            F.concat(acc, F.array(t))).otherwise(acc))
-    return (nodes.groupBy(key, "_run").agg(fold.alias("_starts"))
-                 .select(key, "_run", F.explode("_starts").alias("_t")))
-
-
-def _next_after(nodes: DataFrame, key: str, cap_sec: int, gap_sec: int) -> DataFrame:
-    """For each second ``_t`` of a run, the run's first second after ``_t + cap``.
-
-    Within a run consecutive seconds are at most ``gap`` apart, so the answer
-    lies in ``(_t + cap, _t + cap + gap]``. Seconds are bucketed by hour (an
-    hour is at least the gap), each also copied into the previous hour's
-    bucket, and a probe at ``_t + cap`` takes the least later second of its
-    bucket. A bucket holds at most two hours of one run's distinct seconds.
-    """
-    width = max(3600, gap_sec)
-    probes = nodes.select(key, "_run", F.col("_t").alias("_src"),
-                          (F.col("_t") + cap_sec).alias("_at"), F.lit(1).alias("_kind"))
-    cands = nodes.select(key, "_run", F.lit(None).cast("long").alias("_src"),
-                         F.col("_t").alias("_at"), F.lit(0).alias("_kind"))
-    bucket = F.floor(F.col("_at") / width)
-    rows = (probes.withColumn("_b", bucket)
-            .unionByName(cands.withColumn("_b", bucket))
-            .unionByName(cands.withColumn("_b", bucket - 1)))
-    w = (Window.partitionBy(key, "_run", "_b").orderBy("_at", "_kind")
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = F.min(F.when(F.col("_kind") == 0, F.col("_at"))).over(w)
-    return (rows.withColumn("_j", nxt).filter(F.col("_kind") == 1)
-                .select(key, "_run", F.col("_src").alias("_t"), "_j"))
-
-
-def _doubling_starts(nodes: DataFrame, key: str, cap_sec: int, gap_sec: int) -> DataFrame:
-    """Capped starts of long runs by pointer doubling.
-
-    ``next(t)`` is the first second after ``t + cap``; the starts of a run are
-    its first second and its repeated ``next``. Jump tables ``next^(2^k)`` are
-    built by self-joins (checkpointed, so lineage stays flat); the starts are
-    then collected from the top level down, each level adding the jumps of
-    the starts found so far. ``log2`` of the longest chain levels suffice.
-    """
-    checkpoint_root(nodes.sparkSession)
-    spans = nodes.groupBy(key, "_run").agg((F.max("_t") - F.min("_t")).alias("_span"))
-    longest = spans.agg(F.max("_span")).first()[0] or 0
-    levels = max(1, math.ceil(math.log2(longest / cap_sec + 2)))
-    on = ["_k", "_run"]
-    jumps = [_next_after(nodes, key, cap_sec, gap_sec)
-             .withColumnRenamed(key, "_k").checkpoint()]
-    for _ in range(levels):
-        a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
-        nxt = (a.join(b, (F.col("a._k").eqNullSafe(F.col("b._k")))
-                      & (F.col("a._run") == F.col("b._run")) & (F.col("a._j") == F.col("b._t")),
-                      "left")
-                .select(F.col("a._k").alias("_k"), F.col("a._run").alias("_run"),
-                        F.col("a._t").alias("_t"), F.col("b._j").alias("_j")))
-        jumps.append(nxt.checkpoint())
-    found = (nodes.groupBy(key, "_run").agg(F.min("_t").alias("_t"))
-                  .withColumnRenamed(key, "_k"))
-    for table in reversed(jumps):
-        hop = (found.alias("f").join(table.alias("t"),
-                                    F.col("f._k").eqNullSafe(F.col("t._k"))
-                                    & (F.col("f._run") == F.col("t._run"))
-                                    & (F.col("f._t") == F.col("t._t")))
-                    .filter(F.col("t._j").isNotNull())
-                    .select(F.col("f._k").alias("_k"), F.col("f._run").alias("_run"),
-                            F.col("t._j").alias("_t")))
-        found = found.unionByName(hop).distinct().checkpoint()
-    return found.select(F.col("_k").alias(key), *on[1:], "_t")
-
-
-def capped_starts(gap: DataFrame, key: str, gap_sec: int, cap_sec: int,
-                  max_fold: int = MAX_FOLD_SECONDS) -> DataFrame:
-    """(key, second) of every capped session start, from gap-sessionized clicks.
-
-    Runs (gap sessions) with at most ``max_fold`` distinct seconds are folded
-    in one array each; longer runs use pointer doubling, so no task ever holds
-    more than ``max_fold`` seconds of one run.
+    Each start depends on the one before, so every run is scanned in time order, jumping
+    from start to start. A scan holds one batch of rows and the current start. A run has
+    at most one row a second, however many clicks it has.
     """
-    nodes = gap.select(key, F.col("session_index").alias("_run"),
-                       F.col("click_timestamp").alias("_t")).distinct()
-    sizes = nodes.groupBy(key, "_run").agg(F.count(F.lit(1)).alias("_n"))
-    long_runs = sizes.filter(F.col("_n") > max_fold).select(key, "_run")
-    n_long = long_runs.count()
-    if n_long == 0:
-        return _fold_starts(nodes, key, cap_sec)
-    if n_long <= MAX_LONG_RUNS:
-        long_runs = F.broadcast(long_runs)
-    cond = [F.col(key).eqNullSafe(F.col("_lk")), F.col("_run") == F.col("_lr")]
-    lr = long_runs.select(F.col(key).alias("_lk"), F.col("_run").alias("_lr"))
-    short = nodes.join(lr, cond, "left_anti")
-    long = nodes.join(lr, cond, "left_semi")
-    return (_fold_starts(short, key, cap_sec)
-            .unionByName(_doubling_starts(long, key, cap_sec, gap_sec)))
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, start = None, 0
+        for batch in batches:
+            t = batch.column("_t").to_numpy()
+            codes = np.stack([pc.fill_null(batch.column(key).dictionary_encode().indices, -1).to_numpy(),
+                              batch.column("_run").to_numpy()])
+            edges = np.flatnonzero(np.any(codes[:, 1:] != codes[:, :-1], axis=0)) + 1
+            opens = []
+            for low, high in zip([0, *edges.tolist()], [*edges.tolist(), len(t)], strict=True):
+                at, this = low, (batch.column(key)[low].as_py(), codes[1, low])
+                if this == run:  # goes on from the batch before
+                    at += int(np.searchsorted(t[low:high], start + cap_sec, side="right"))
+                while at < high:
+                    opens.append(at)
+                    start = int(t[at])
+                    at += int(np.searchsorted(t[at:high], start + cap_sec, side="right"))
+                run = this
+            yield batch.take(pa.array(opens, pa.int64()))
+
+    ordered = seconds.repartition(key, "_run").sortWithinPartitions(key, "_run", "_t")
+    return ordered.mapInArrow(scan, ordered.schema)
 
 
 def sessionize_capped(df: DataFrame, key: str, ts: str, tie: str, gap_min: float = 30,
-                      cap_min: float = 120, split: HotSplit | None = None,
-                      max_fold: int = MAX_FOLD_SECONDS) -> DataFrame:
+                      cap_min: float = 120, split: HotSplit | None = None) -> DataFrame:
     """Sessions that also end once ``cap_min`` minutes have passed since they began.
 
     A click opens a session when it is the key's first, comes more than
@@ -249,13 +175,13 @@ def sessionize_capped(df: DataFrame, key: str, ts: str, tie: str, gap_min: float
     ``<key>--S<index>``.
     """
     split = split or plan_split(df, key, ts)
-    # Checkpointed: the run sizes, the folds and the final numbering all read
-    # the gap sessions, which are computed once and written to the shared
-    # checkpoint folder (this also cuts the lineage).
+    # Checkpointed: the scan for starts and the final numbering both read the gap
+    # sessions.
     checkpoint_root(df.sparkSession)
     gap = sessionize(df, key, ts, tie, gap_min, split).checkpoint()
-    cap_sec = int(round(cap_min * 60))
-    starts = (capped_starts(gap, key, int(round(gap_min * 60)), cap_sec, max_fold)
+    seconds = gap.select(key, F.col("session_index").alias("_run"),
+                         F.col("click_timestamp").alias("_t")).distinct()
+    starts = (capped_starts(seconds, key, int(round(cap_min * 60)))
               .select(F.col(key).alias("_skey"), F.col("_t").alias("_start_sec")))
     marked = gap.join(starts, on=[F.col(key).eqNullSafe(F.col("_skey")),
                                   F.col("click_timestamp") == F.col("_start_sec")],

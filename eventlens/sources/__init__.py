@@ -1,6 +1,12 @@
 """Sources and sinks: declared feed schemas, readers and writers."""
 
-from eventlens.sources.readers import read_csv, read_feed, read_json, read_parquet
+from eventlens.sources.readers import (
+    read_csv,
+    read_feed,
+    read_json,
+    read_json_array,
+    read_parquet,
+)
 from eventlens.sources.schemas import FEEDS
 from eventlens.sources.writers import (
     write_bucketed,
@@ -16,6 +22,7 @@ __all__ = [
     "read_csv",
     "read_feed",
     "read_json",
+    "read_json_array",
     "read_parquet",
     "write_bucketed",
     "write_csv",

@@ -7,6 +7,7 @@ the columns a job uses and to which it pushes the job's filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.sources.schemas import FEEDS
@@ -79,3 +80,14 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON arrays with a row on each line, as ``write_json_array`` leaves them.
+
+    Lines are parsed on their own, so many tasks share a file. For arrays laid out
+    otherwise use ``read_json(multiline=True)``, which reads a file in one task.
+    """
+    row = F.regexp_extract("value", r"^\s*[\[,]?\s*(.*?)\s*,?\s*\]?\s*$", 1)
+    return (spark.read.text(path).select(row.alias("row")).filter("row != ''")
+            .select(F.from_json("row", schema, {"mode": "FAILFAST"}).alias("row")).select("row.*"))

@@ -101,9 +101,14 @@ def write_bucketed(df: DataFrame, table: str, path: str, keys: list[str], bucket
     return spark.table(table)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; quoting set so any text survives a read back."""
+def write_csv(df: DataFrame, path: str, max_rows_per_file: int = 500_000) -> None:
+    """CSV with a header; quoting set so any text survives a read back.
+
+    Text may hold line ends, so a reader can't split a file. Bounded files let many
+    tasks read a large table.
+    """
     (df.write.mode("overwrite")
+       .option("maxRecordsPerFile", int(max_rows_per_file))
        .option("header", True)
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from eventlens.sources import (
     read_csv,
     read_json,
+    read_json_array,
     write_bucketed,
     write_csv,
     write_json_array,
@@ -30,7 +31,8 @@ def test_csv_round_trip_keeps_every_value(spark, scratch):
     ts = dt.datetime(2024, 2, 29, 23, 59, 59, 123456)
     data = [(i, f"C{i:09d}", t, t, t, ts, "UPSERT", "crm") for i, t in enumerate(TRICKY)]
     df = spark.createDataFrame(data, PROFILE_CHANGES)
-    write_csv(df, f"{scratch}/csv")
+    write_csv(df.coalesce(1), f"{scratch}/csv", max_rows_per_file=4)
+    assert len(glob.glob(f"{scratch}/csv/*.csv")) == 3
     back = read_csv(spark, f"{scratch}/csv", schema=PROFILE_CHANGES)
     assert multiset(rows(back)) == multiset(rows(df))
 
@@ -48,6 +50,14 @@ def test_json_lines_and_arrays_agree(spark, scratch):
     lines = read_json(spark, f"{scratch}/jl", schema=WALLET_USERS)
     arrays = read_json(spark, f"{scratch}/arr", schema=WALLET_USERS, multiline=True)
     assert multiset(rows(lines)) == multiset(rows(df)) == multiset(rows(arrays))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64b")  # a file is read in many splits
+    try:
+        split = read_json_array(spark, f"{scratch}/arr", WALLET_USERS)
+        assert split.rdd.getNumPartitions() > 3
+        assert multiset(rows(split)) == multiset(rows(df))
+        assert read_json_array(spark, f"{scratch}/none", WALLET_USERS).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_partitioned_write_caps_files_and_places_rows(spark, scratch):

@@ -82,8 +82,16 @@ def test_sessions_match_python_rule(spark, seed):
                        for i in range(len(pairs))}
 
 
+@pytest.fixture()
+def arrow_batches(spark):
+    """Sets how many rows Python workers get at a time."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    yield lambda n: spark.conf.set(name, n)
+    spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("seed", [4, 5])
-def test_capped_sessions_match_python_rule(spark, seed):
+def test_capped_sessions_match_python_rule(spark, arrow_batches, seed):
     rnd = random.Random(seed)
     pairs = []
     for k in ["hot", "a"]:
@@ -94,19 +102,20 @@ def test_capped_sessions_match_python_rule(spark, seed):
     df = _clicks(spark, pairs)
     want = _python_sessions(pairs, 1800, 7200)
     for split in _splits(df):
-        for max_fold in (100_000, 5):  # fold every run / pointer doubling for long runs
-            out = sessionize_capped(df, "k", "ts", "id", 30, 120, split, max_fold).collect()
+        for batch in (10_000, 7):  # runs that fit in a batch, and runs over many
+            arrow_batches(batch)
+            out = sessionize_capped(df, "k", "ts", "id", 30, 120, split).collect()
             got = {r["id"]: (int(r["session_start"].timestamp() - T0.timestamp()),
                              r["session_index"]) for r in out}
             assert got == want
 
 
-def test_capped_sessions_every_thirty_minutes(spark):
+def test_capped_sessions_every_thirty_minutes(spark, arrow_batches):
     df = _clicks(spark, [("u", m * 60) for m in range(0, 301, 30)])
-    for max_fold in (100_000, 2):
+    for batch in (10_000, 3):
+        arrow_batches(batch)
         starts = sorted({int((r["session_start"] - T0).total_seconds() // 60)
-                         for r in sessionize_capped(df, "k", "ts", "id",
-                                                    max_fold=max_fold).collect()})
+                         for r in sessionize_capped(df, "k", "ts", "id").collect()})
         assert starts == [0, 150, 300]
     df25 = _clicks(spark, [("u", m * 60) for m in range(0, 376, 25)])
     starts25 = sorted({int((r["session_start"] - T0).total_seconds() // 60)
