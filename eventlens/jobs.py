@@ -136,6 +136,8 @@ JOBS: dict[str, Job] = {
     "feed_column_profile": monitoring.feed_column_profile,
     "feed_orphan_keys": monitoring.feed_orphan_keys,
     "customer_order_cohorts": customers.customer_order_cohorts,
+    "sql_rapid_spend_flags": wallet.sql_rapid_spend_flags,
+    "sql_click_sessions": clicks.sql_click_sessions,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -226,4 +228,6 @@ REFERENCE_SQL: dict[str, str] = {
     "rolling_hour_spend": spending.ROLLING_HOUR_SPEND_SQL,
     "feed_orphan_keys": monitoring.FEED_ORPHAN_KEYS_SQL,
     "customer_order_cohorts": customers.CUSTOMER_ORDER_COHORTS_SQL,
+    "sql_rapid_spend_flags": wallet.RAPID_SPEND_FLAGS_SQL,
+    "sql_click_sessions": clicks.CLICK_SESSIONS_SQL,
 }

@@ -126,6 +126,36 @@ def session_spend_conversion(spark: SparkSession, data_dir: str, gap_min: float
                             (F.coalesce("spend_count", zero) > 0).alias("converted")))
 
 
+CLICK_SESSIONS_SPARK_SQL = """
+WITH timed AS (SELECT *, unix_seconds(click_time) AS second FROM {clicks}),
+own AS (
+  SELECT *, lag(second) OVER (PARTITION BY user_id, _slice ORDER BY click_time, click_id) AS before FROM timed),
+handed_on AS (  -- the last second of each slice of a busy user goes to the next slice
+  SELECT user_id AS u, _slice AS s, lag(latest) OVER (PARTITION BY user_id ORDER BY _slice) AS latest
+  FROM (SELECT user_id, _slice, max(second) AS latest FROM timed WHERE _slice > 0 GROUP BY user_id, _slice)),
+paired AS (
+  SELECT *, coalesce(before, latest) AS previous, (second - coalesce(before, latest)) / 60D AS minutes
+  FROM own LEFT JOIN handed_on ON before IS NULL AND user_id <=> u AND _slice = s),
+marked AS (SELECT *, CASE WHEN minutes > :gap_min THEN 1 ELSE 0 END AS opens FROM paired),
+earlier AS (  -- sessions opened in the slices before
+  SELECT user_id AS eu, _slice AS es, sum(n) OVER (PARTITION BY user_id ORDER BY _slice) - n AS sessions
+  FROM (SELECT user_id, _slice, sum(opens) AS n FROM marked WHERE _slice > 0 GROUP BY user_id, _slice))
+SELECT click_id, user_id, click_time, second AS click_timestamp, previous AS prev_click_timestamp,
+       coalesce(minutes, 0D) AS timestamp_diff, opens AS session_new,
+       user_id || '--S' || (coalesce(sessions, 0) + sum(opens) OVER (
+           PARTITION BY user_id, _slice ORDER BY second)) AS session_new_name
+FROM marked LEFT JOIN earlier ON user_id <=> eu AND _slice = es
+"""
+
+
+def sql_click_sessions(spark: SparkSession, data_dir: str, gap_min: float = GAP_MIN) -> DataFrame:
+    """Click sessions as one SQL statement. Its windows run over slices of busy users,
+    like those of the DataFrame form."""
+    split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
+    own = split.assign(feeds.clicks(spark, data_dir).select("click_id", "user_id", "click_time"))
+    return spark.sql(CLICK_SESSIONS_SPARK_SQL, {"gap_min": gap_min}, clicks=own)
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 _CLICKS = "(SELECT DISTINCT ON (click_id) * FROM clickstream)"

@@ -282,6 +282,34 @@ def txn_bucketed_table(spark: SparkSession, data_dir: str, buckets: int = 64,
                           ["user_id", "txn_ts"])
 
 
+RAPID_SPEND_SPARK_SQL = """
+WITH own AS (
+  SELECT *, lag(struct(amount, txn_ts)) OVER (PARTITION BY user_id, _slice ORDER BY txn_ts, txn_id) AS before
+  FROM {txns}),
+handed_on AS (  -- the last transaction of each slice of a busy user goes to the next slice
+  SELECT user_id AS u, _slice AS s, lag(latest) OVER (PARTITION BY user_id ORDER BY _slice) AS latest
+  FROM (SELECT user_id, _slice, max_by(struct(amount, txn_ts), struct(txn_ts, txn_id)) AS latest
+        FROM {txns} WHERE _slice > 0 GROUP BY user_id, _slice)),
+paired AS (
+  SELECT txn_id, user_id, txn_ts, amount, coalesce(before, latest) AS p
+  FROM own LEFT JOIN handed_on ON before IS NULL AND user_id <=> u AND _slice = s),
+timed AS (SELECT *, unix_seconds(txn_ts) - unix_seconds(p.txn_ts) AS seconds FROM paired)
+SELECT txn_id, user_id, txn_ts, amount, p.amount AS prev_amount, p.txn_ts AS prev_ts,
+       CAST(round(CAST(seconds AS DECIMAL(20, 0)) / 60, 2) AS DOUBLE) AS time_diff_min,
+       CASE WHEN seconds <= :within_sec AND amount > :above AND p.amount > :above
+            THEN 'YES' ELSE 'NO' END AS fraud_flag
+FROM timed
+"""
+
+
+def sql_rapid_spend_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rapid-spend flags as one SQL statement, with the limits as parameters. Its
+    windows run over slices of busy users, like those of the DataFrame form."""
+    split = feeds.split_for(spark, data_dir, "wallet_txns", "user_id", "txn_ts")
+    own = split.assign(feeds.wallet_txns(spark, data_dir, ["user_id", "txn_ts", "amount"]))
+    return spark.sql(RAPID_SPEND_SPARK_SQL, {"within_sec": RAPID_WITHIN_MIN * 60, "above": RAPID_ABOVE}, txns=own)
+
+
 TRANSACTION_GAP_SPARK_SQL = """
 WITH d AS (SELECT DISTINCT user_id,
              date_from_unix_date(CAST(floor(unix_micros(txn_ts) / 86400000000) AS INT)) AS d

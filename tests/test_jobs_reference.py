@@ -28,5 +28,15 @@ def test_matches_reference_on_small_sample(spark, sample_dir, name):
 
 
 def test_every_job_is_listed():
-    assert len(JOBS) == 90
+    assert len(JOBS) == 92
     assert set(REFERENCE_SQL) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", ["sql_rapid_spend_flags", "sql_click_sessions"])
+def test_sql_windows_span_slices(spark, odd_dir, name):
+    spark.conf.set("eventlens.hotkey.rowsPerSlice", "100")
+    try:
+        got = local_rows(JOBS[name](spark, odd_dir))
+    finally:
+        spark.conf.unset("eventlens.hotkey.rowsPerSlice")
+    assert got == multiset(duckdb_rows(odd_dir, REFERENCE_SQL[name]))
