@@ -5,8 +5,8 @@ places where template texts have the same pair. A match of document place p and
 template place t votes for diagonal p - t, where the template would begin. Short
 phrases need every vote of one diagonal, so they are found exactly and
 everywhere. Longer notices may have words put in, left out or changed: their
-neighbouring diagonals are merged, and a span counts when most of the
-template's pairs are verified in it.
+neighbouring diagonals are merged, and a span counts when most of the template's
+different pairs stand in it, each within a few words of its place.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z in lower case.
 Null and empty texts have no words and no labels; repeated rows are scanned
@@ -27,7 +27,7 @@ PHRASES = [
     ("all rights reserved", "reserved"),
 ]
 
-# Usual notices, in words; they may differ a little in a document.
+# Usual notices of at most 64 words; they may differ a little in a document.
 NOTICES = [
     ("licensed under the apache license version 2 0", "apache-2.0"),
     ("released under the mit license", "mit"),
@@ -43,7 +43,7 @@ NOTICES = [
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MIN_SHARE = 0.75  # of a notice's pairs
-MAX_SHIFT = 3  # words put in or left out between neighbouring diagonals
+MAX_SHIFT = 6  # words put in or left out over a whole notice
 SHORT_WORD = 3  # a pair of such words is too common to vote for a notice
 
 
@@ -80,21 +80,18 @@ def scan_licenses(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
                          .alias("place", "found"))
     known = F.broadcast(templates(docs.sparkSession))  # a fixed list of some hundred pairs
     votes = pairs.join(known, (F.xxhash64("found") == F.col("hash")) & (F.col("found") == F.col("pair")))
+    # A pair votes once for a diagonal, as one bit, however often it recurs nearby.
     diagonals = votes.select(
-        "row", "doc_id", "n_words", "template", "exact", "label", "votes_needed",
+        "row", "doc_id", "n_words", "template", "exact", "label", "votes_needed", "at",
         (F.col("place") - 1 - F.col("at")).cast("long").alias("diagonal")).repartition("row").groupBy(
         "row", "doc_id", "n_words", "template", "exact", "label", "votes_needed", "diagonal").agg(
-        F.count("*").alias("votes"))
-    nearby = Window.partitionBy("row", "template").orderBy("diagonal")
-    begins = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -10**9).over(nearby) > MAX_SHIFT)
-    spans = diagonals.withColumn("begins", begins.cast("long")).withColumn(
-        "span", F.sum("begins").over(nearby)).groupBy(
-        "row", "doc_id", "n_words", "template", "exact", "label", "span").agg(
-        F.min("diagonal").alias("first"),
-        F.least(F.lit(1.0), F.sum("votes") / F.first("votes_needed")).alias("share"))
+        F.bit_or(F.expr("shiftleft(1L, at)")).alias("pairs"))
+    nearby = Window.partitionBy("row", "template").orderBy("diagonal").rangeBetween(0, MAX_SHIFT)
+    pairs_found = F.when(F.col("exact"), F.col("pairs")).otherwise(F.bit_or("pairs").over(nearby))
+    spans = diagonals.withColumn("share", F.bit_count(pairs_found) / F.col("votes_needed"))
     phrase = F.col("exact") & (F.col("share") == 1)
     notice = ~F.col("exact") & (F.col("template") >= 0) & (F.col("share") >= MIN_SHARE)
-    place = F.when(phrase, F.col("first"))
+    place = F.when(phrase, F.col("diagonal"))
     return spans.groupBy("row", "doc_id", "n_words").agg(
         F.count(place).alias("n_base"), F.min(place).alias("first_word"), F.max(place).alias("last_word"),
         _joined(F.when(phrase, F.col("label"))).alias("base_labels"),

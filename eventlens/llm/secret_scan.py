@@ -5,7 +5,7 @@ an access key id, and a long hexadecimal string. Others mean little alone: a
 random-looking string, an account name, an address. They are gathered as parts
 with their places and joined within a scope of some hundred characters: a weak
 secret is reported when an identifier or endpoint is near, a weak identifier or
-endpoint when a secret is near.
+endpoint when a secret is near. Parts that overlap don't vouch for each other.
 
 Places count characters from 0, ends exclusive. Null and empty texts have no
 spans; repeated rows are scanned alike; an empty table gives an empty result.
@@ -29,12 +29,14 @@ CERTAIN = [
     ("access", r"AKIA[A-Z0-9]{16,}", 0, 20, IDENTIFIER),
     ("hex", r"[0-9a-f]{24,}", 0, 24, SECRET),
 ]
+URL = r"""\b[a-z][a-z0-9+]{1,9}://[^\s"'<>]+"""
 WEAK = [
-    ("weak_secret", r"(?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
-                    r"[A-Za-z0-9+/]{32,}", 0, 32, SECRET),
+    # A whole URL is passed over first, since its path often looks like a secret.
+    ("weak_secret", URL + r"|((?<![A-Za-z0-9+/])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])(?=[A-Za-z+/]*[0-9])"
+                          r"[A-Za-z0-9+/]{32,})", 1, 32, SECRET),
     ("weak_identifier", r"""(?i)\b(?:user|username|login|account|client_id)\b["']?\x20*[:=]"""
                         r"""\x20*["']?([\w.@-]+)""", 1, 3, IDENTIFIER),
-    ("endpoint", r"""\b[a-z][a-z0-9+]{1,9}://[^\s"'<>]+""", 0, 8, ENDPOINT),
+    ("endpoint", URL, 0, 8, ENDPOINT),
 ]
 KINDS = CERTAIN + WEAK
 
@@ -99,9 +101,11 @@ def link_weak_parts(parts: DataFrame) -> DataFrame:
     weak = every.where(F.col("kind") >= len(CERTAIN)).withColumn(
         "cell", F.explode(F.array(cell - 1, cell, cell + 1)))
     others = every.select(F.col("row").alias("other_row"), F.col("start").alias("other_start"),
+                          F.col("end").alias("other_end"),
                           (F.col("role") == SECRET).alias("other_secret"), cell.alias("other_cell"))
     near = weak.join(others, (F.col("row") == F.col("other_row")) & (F.col("cell") == F.col("other_cell"))
                      & (F.abs(F.col("start") - F.col("other_start")) <= SCOPE)
+                     & ((F.col("end") <= F.col("other_start")) | (F.col("other_end") <= F.col("start")))
                      & (F.col("other_secret") != (F.col("role") == SECRET)), "left_semi")
     return near.groupBy("row").agg(F.collect_set(F.struct("start", "kind", "end")).alias("linked"))
 
