@@ -119,7 +119,9 @@ def scan_shard(texts: pa.Array, phrases: Phrases) -> list[pa.Array]:
     first = np.flatnonzero(hit & (begins[:-1] | ~np.concatenate([[False], hit[:-1]])[:total]))
     last = np.flatnonzero(hit & (begins[1:] | ~np.concatenate([hit[1:], [False]])[:total]))
     inside = np.searchsorted(words.bounds, first, side="right") - 1
-    owner = np.searchsorted(words.bounds, place, side="right") - 1
+    # Items are looked up once for each different phrase of a text, not for each hit.
+    owner, phrase = np.divmod(np.unique((np.searchsorted(words.bounds, place, side="right") - 1)
+                                        * max(1, len(phrases.length)) + phrase), max(1, len(phrases.length)))
     shared = phrases.first_owner[phrase + 1] - phrases.first_owner[phrase]
     item = phrases.owners[np.arange(shared.sum()) + np.repeat(
         phrases.first_owner[phrase] - np.cumsum(shared) + shared, shared)]

@@ -16,20 +16,18 @@ passage that a third of all documents share arrives as a few rows.
 
 Words stand between white space, unchanged. Null and empty texts have none; null
 ids come last; rows that repeat an id and text are one document and don't repeat
-each other. An empty table gives an empty result.
+each other. Very long texts are read whole. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.rows import checkpointed, expand_texts, free_name, stored_rows, table
-from eventlens.llm.words import SPACED, Words, find_words, mix, run_hashes, word_hashes
+from eventlens.llm.words import SPACED, U, Words, find_words, mix, run_hashes, word_hashes
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -135,7 +133,7 @@ def find_seeds(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 def extend_windows(batch: pa.RecordBatch) -> list[np.ndarray]:
     """Windows of the asked spans (doc, row, starts, sizes, text), each with two
-    hashes: the first of its kind here, or a repeat of it."""
+    independent hashes: the first of its kind here, or a repeat of it."""
     doc, row = (batch.column(i).to_numpy() for i in (0, 1))
     words = find_words(batch.column(4), SPACED)
     hashes = word_hashes(words)
@@ -144,7 +142,7 @@ def extend_windows(batch: pa.RecordBatch) -> list[np.ndarray]:
     start = np.arange(size.sum()) + np.repeat(asked - np.cumsum(size) + size, size)
     owner = np.repeat(owner, size)
     at = start + words.bounds[owner]
-    keys = tuple(run_hashes(h, WINDOW_WORDS)[at] for h in (hashes, ~hashes))
+    keys = tuple(run_hashes(h, WINDOW_WORDS)[at] for h in (hashes, mix(hashes + U(1))))
     order, _, later = _first_and_later(keys, doc[owner], start)
     owner, start = owner[order], start[order]
     repeats = _merged(row[owner[later]], doc[owner[later]], start[later], np.ones(later.sum(), int))
@@ -198,7 +196,7 @@ def repeated_windows(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
 
 def _without(batch: pa.RecordBatch) -> list:
     """Each text (doc_id, starts, sizes, text) without the words of its repeats."""
-    counts, removed, digests = [], [], []
+    counts, removed, kept = [], [], []
     for starts, sizes, text in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
         words = text.encode().split()
         counts.append(len(words))
@@ -209,13 +207,13 @@ def _without(batch: pa.RecordBatch) -> list:
             np.add.at(depth, first + np.array(sizes) + WINDOW_WORDS - 1, -1)
             words = [words[i] for i in np.flatnonzero(np.cumsum(depth[:-1]) == 0)]
         removed.append(counts[-1] - len(words))
-        digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
-    return [batch.column(0), counts, removed, digests]
+        kept.append(b" ".join(words).decode())
+    return [batch.column(0), counts, removed, kept]
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """Per document: its words, how many repeat earlier passages, and a digest
-    of the others joined by one space. ``docs`` must be a plain table read."""
+    """Per document: its words, how many repeat earlier passages, and the text
+    that is left (``kept``), joined by one space. ``docs`` must be a plain table read."""
     row = free_name(docs, "row")
     rows = stored_rows(docs, row).select(
         F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(row).alias("row"))
@@ -224,9 +222,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
     joined = rows.join(repeats, F.col("row") == F.col("span_row"), "left")
     return expand_texts(joined, {"doc_id": F.col("doc_id"), "starts": F.col("spans.start"),
                                  "sizes": F.col("spans.windows")}, F.col("text"),
-                        "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string", _without)
+                        "doc_id bigint, n_words bigint, n_removed bigint, kept string", _without)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that repeat earlier ones."""
-    return remove_repeats(table(spark, data_dir, "documents"))
+    found = remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

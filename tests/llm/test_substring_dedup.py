@@ -20,8 +20,7 @@ def plain(docs):
     for (doc, _), (order, words) in zip(docs, texts):
         gone = {j for i in range(len(words) - 19) if first[tuple(words[i:i + 20])] < (order, i)
                 for j in range(i, i + 20)}
-        kept = b" ".join(w for i, w in enumerate(words) if i not in gone)
-        yield doc, len(words), len(gone), hashlib.sha256(kept).hexdigest()
+        yield doc, len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode()
 
 
 def test_passages_match_plain_scan(stored, odd_docs):
@@ -38,5 +37,11 @@ def test_passages_match_plain_scan(stored, odd_docs):
     assert by_id(sd.remove_repeats(stored(docs)).collect()) == by_id(plain(docs))
 
 
+def test_query_returns_digests(spark, stored, odd_docs, tmp_path):
+    stored(odd_docs, name="documents", folder=str(tmp_path))
+    want = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain(odd_docs)]
+    assert by_id(sd.document_repeats(spark, str(tmp_path)).collect()) == by_id(want)
+
+
 def test_empty_table(stored):
     assert sd.remove_repeats(stored([])).collect() == []
