@@ -13,6 +13,7 @@ leaves every document clean; rows that repeat are judged alike.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.fm_index import FmIndex
-from eventlens.llm.rows import map_texts, table
+from eventlens.llm.rows import map_texts, stored, table
 from eventlens.llm.words import ALNUM, find_words, word_hashes
+from eventlens.session import work_path
 
 PHRASE_WORDS = 13
 MIN_SHARE = 20  # one word in so many
-# Every task holds the phrases: about 30 bytes for each character allowed here.
-MAX_BENCHMARK_CHARS = 10_000_000
+# Characters of the benchmark whose phrases every task holds at a time, at about 30
+# bytes each. A larger benchmark is taken in parts, each with a pass over the documents.
+PART_CHARS = 10_000_000
 
 RESULT = ("n_words bigint, n_hit bigint, items array<string>, "
           "span_starts array<int>, span_ends array<int>")
@@ -96,8 +99,9 @@ def _lists(values: np.ndarray, owner: np.ndarray, texts: int, kind: pa.DataType)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
-def scan_shard(texts: pa.Array, phrases: Phrases) -> list[pa.Array]:
-    """The RESULT columns of each text."""
+def scan_shard(texts: pa.Array, phrases: Phrases, *before: pa.Array) -> list[pa.Array]:
+    """The RESULT columns of each text. ``before`` has the items and removal spans that
+    other parts of the benchmark gave; the new ones are merged with them."""
     words = find_words(texts, ALNUM, lower=True)
     total, n = len(words.start), len(texts)
     place = phrase = np.zeros(0, np.int64)
@@ -112,6 +116,10 @@ def scan_shard(texts: pa.Array, phrases: Phrases) -> list[pa.Array]:
             place = origin[index.locate(rows)]
     depth = np.bincount(place, minlength=total + 1) - np.bincount(
         place + phrases.length[phrase], minlength=total + 1)
+    if before:
+        begin, end = (b.flatten().to_numpy() for b in before[1:])
+        held = words.bounds[np.repeat(np.arange(n), before[1].value_lengths().to_numpy())]
+        depth += np.bincount(held + begin, minlength=total + 1) - np.bincount(held + end, minlength=total + 1)
     hit = np.cumsum(depth[:total]) > 0
     hits = np.concatenate([[0], np.cumsum(hit)])
     begins = np.zeros(total + 1, bool)
@@ -127,8 +135,10 @@ def scan_shard(texts: pa.Array, phrases: Phrases) -> list[pa.Array]:
         phrases.first_owner[phrase] - np.cumsum(shared) + shared, shared)]
     pairs = np.unique(np.repeat(owner, shared) * max(1, len(phrases.items)) + item)
     who, item = np.divmod(pairs, max(1, len(phrases.items)))
-    return [pa.array(words.counts), pa.array(hits[words.bounds[1:]] - hits[words.bounds[:-1]]),
-            _lists(np.array(phrases.items, object)[item], who, n, pa.string()),
+    items = _lists(np.array(phrases.items, object)[item], who, n, pa.string())
+    if before:
+        items = [a + b for a, b in zip(before[0].to_pylist(), items.to_pylist(), strict=True)]
+    return [pa.array(words.counts), pa.array(hits[words.bounds[1:]] - hits[words.bounds[:-1]]), items,
             _lists(first - words.bounds[inside], inside, n, pa.int32()),
             _lists(last + 1 - words.bounds[inside], inside, n, pa.int32())]
 
@@ -138,17 +148,24 @@ def scan_documents(docs: DataFrame, benchmark: DataFrame, keep: dict[str, Column
     """``keep`` columns and, for each text, its words, words hit, items whose
     phrases occur, and removal spans as word numbers, ends exclusive.
 
-    ``benchmark`` has item_id and text and goes to every task; one of over
-    MAX_BENCHMARK_CHARS must be given in parts.
+    ``benchmark`` has item_id and text.
     """
-    size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_CHARS:
-        raise ValueError(f"the benchmark has {size} characters; scan it in parts of at most "
-                         f"{MAX_BENCHMARK_CHARS}")
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")),
-                             F.coalesce("text", F.lit(""))).distinct().collect()
-    phrases = find_phrases([i for i, _ in items], [t for _, t in items])
-    return map_texts(docs, F.col(text), keep, RESULT, lambda texts: scan_shard(texts, phrases))
+    own = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"),
+                           F.coalesce("text", F.lit("")).alias("text"))
+    parts = math.ceil((own.agg(F.sum(F.length("text"))).first()[0] or 1) / PART_CHARS)
+    folder = work_path(docs.sparkSession, "decontamination", fresh=True)
+    found, source, given = docs, F.col(text), {}
+    for part in range(parts):
+        items = own.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).distinct().collect()
+        phrases = find_phrases([i for i, _ in items], [t for _, t in items])
+        more = {"text_to_scan": source} if part + 1 < parts else {}
+        found = map_texts(found, source, {**keep, **more}, RESULT,
+                          lambda texts, *before, phrases=phrases: scan_shard(texts, phrases, *before), given)
+        if more:  # written, so that no worker holds the phrases of two parts
+            found = stored(found, f"{folder}/part-{part}")
+            keep, source = {k: F.col(f"`{k}`") for k in keep}, F.col("text_to_scan")
+            given = {f"before_{c}": F.col(c) for c in ("items", "span_starts", "span_ends")}
+    return found
 
 
 def is_contaminated() -> Column:

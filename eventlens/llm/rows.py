@@ -114,25 +114,26 @@ def text_blocks(batch: pa.RecordBatch, limit: int = BLOCK_BYTES) -> Iterator[pa.
 
 
 def map_texts(df: DataFrame, text: Column, keep: dict[str, Column], added: str,
-              fn: Callable[[pa.Array], list]) -> DataFrame:
+              fn: Callable[..., list], given: dict[str, Column] | None = None) -> DataFrame:
     """``keep`` columns of every row plus the columns ``fn`` makes of its text.
 
     ``fn`` gets the texts of some rows as an Arrow string array without nulls
     (a null text is empty) and returns one array for each column of the DDL
-    string ``added``.
+    string ``added``. It also gets the ``given`` columns, one array each.
     """
-    own = df.select(*[c.alias(k) for k, c in keep.items()],
+    given, own_columns = given or {}, len(keep)
+    own = df.select(*[c.alias(k) for k, c in keep.items()], *[c.alias(k) for k, c in given.items()],
                     F.coalesce(text.cast("string"), F.lit("")).alias("text_to_map"))
     new = T.StructType.fromDDL(added)
-    schema = T.StructType(own.schema.fields[:-1] + new.fields)
+    schema = T.StructType(own.schema.fields[:own_columns] + new.fields)
     types = arrow_types(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_blocks(batch):
                 made = [pa.array(a, t) if not isinstance(a, pa.Array) else a.cast(t)
-                        for a, t in zip(fn(part.column(part.num_columns - 1)), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(part.columns[:-1] + made, names=schema.names)
+                        for a, t in zip(fn(part.columns[-1], *part.columns[own_columns:-1]), types, strict=True)]
+                yield pa.RecordBatch.from_arrays(part.columns[:own_columns] + made, names=schema.names)
 
     return own.mapInArrow(run, schema)
 

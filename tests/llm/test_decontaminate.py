@@ -52,7 +52,7 @@ def plain(docs, items):
                len(hit) > 0 and 20 * len(hit) >= len(w))
 
 
-def test_documents_match_plain_windows(spark, stored, odd_docs, tmp_path):
+def test_documents_match_plain_windows(spark, stored, odd_docs, tmp_path, monkeypatch):
     rng = random.Random(4)
     vocabulary = [f"w{i}" for i in range(30)]
     items = [(i, " ".join(rng.choices(vocabulary, k=rng.choice([1, 5, 13, 14, 30])))) for i in range(25)]
@@ -61,8 +61,10 @@ def test_documents_match_plain_windows(spark, stored, odd_docs, tmp_path):
                         + " other words" * rng.randint(0, 300)) for i in range(60)]
     stored(docs, name="documents", folder=str(tmp_path))
     stored(items, "item_id bigint, text string", name="benchmark", folder=str(tmp_path))
-    rows = [tuple(r)[:6] for r in dc.benchmark_overlap(spark, str(tmp_path)).collect()]
-    assert by_id(rows) == by_id(plain(docs, items))
+    whole = dc.benchmark_overlap(spark, str(tmp_path)).collect()
+    assert by_id(tuple(r)[:6] for r in whole) == by_id(plain(docs, items))
+    monkeypatch.setattr(dc, "PART_CHARS", 700)  # a benchmark taken in parts gives the same rows
+    assert by_id(dc.benchmark_overlap(spark, str(tmp_path)).collect()) == by_id(whole)
 
 
 def test_stage_drops_contaminated_only(stored):
