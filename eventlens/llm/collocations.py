@@ -5,15 +5,15 @@ Texts are cut into pieces at punctuation and line ends. An occurrence relation
 holds where each phrase of one length stands, sorted by piece and position. Each
 length takes these steps, and every relation is a stored table:
 
-1. group-count: the occurrences of each phrase are summed over the corpus;
-2. semi-join: those of phrases that are too rare are dropped;
+1. group-count: occurrences of each phrase, summed over the corpus;
+2. semi-join: occurrences of phrases that are too rare are dropped;
 3. merge-join: two occurrences at adjacent positions of a piece overlap in all
    but their outer words and make one of the next length.
 
 A relation is stored in blocks of some hundred thousand occurrences, so joins and
 counts work on sorted arrays, and only each block's different phrases pass
-through shuffles, however often they occur. A relation is removed once the next
-is stored.
+through shuffles, however often they occur. Nothing is sent to all tasks. A
+relation is removed once the next is stored.
 
 Repeated rows count each time. Null texts are empty, and a null language is
 ``und``. Very long texts are read whole; a text of any length is one block. An
@@ -39,83 +39,105 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 BLOCK_BYTES = 4 << 20
+TASK_BITS = 40  # a group's number holds its task above so many bits
 
 #: Bytes that end a piece: . , ; : ! ? and line feed to carriage return.
 ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 IN_WORD = SPACED & ~ENDS_PIECE
 
-# A block of occurrences. gap: steps from one occurrence's position to the next, 2
-# where anything lies between or a piece ends; member: the place of each
-# occurrence's phrase among the block's groups, which are its different phrases.
-BLOCK = "gap binary, member binary, "
+# A block of occurrences. first: number of the block's first group; gap: steps
+# from one occurrence's position to the next, 2 where anything lies between or a
+# piece ends; member: each occurrence's group, counted from first.
+BLOCK = "first bigint, gap binary, member binary, "
 WORD_GROUPS = "groups array<struct<lang: string, word: string, n: bigint>>"
 PAIR_GROUPS = "groups array<struct<head: bigint, tail: bigint, n: bigint>>"
 
 
-def _block(gap: np.ndarray, member: np.ndarray, groups: dict) -> pa.RecordBatch:
+def _block(first: int, gap: np.ndarray, member: np.ndarray, groups: dict) -> pa.RecordBatch:
     items = pa.StructArray.from_arrays([pa.array(v) for v in groups.values()], names=list(groups))
     return pa.RecordBatch.from_arrays(
-        [pa.array([gap.astype(np.uint8).tobytes()]), pa.array([member.astype(np.int32).tobytes()]),
+        [pa.array([first]), pa.array([gap.astype(np.uint8).tobytes()]),
+         pa.array([member.astype(np.int32).tobytes()]),
          pa.ListArray.from_arrays(pa.array([0, len(items)], pa.int32()), items)],
-        names=["gap", "member", "groups"])
+        names=["first", "gap", "member", "groups"])
 
 
 def word_occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The occurrence relation of all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in text_blocks(batch, BLOCK_BYTES)):
-            words = find_words(part.column(1), IN_WORD, lower=True)
-            if not len(words.start):
-                continue
-            owner = words.text_of()
-            piece = np.cumsum(ENDS_PIECE[words.data])[words.start] + owner
-            gap = 1 + (np.diff(piece, prepend=-1) > 0)
-            spelled = word_strings(words, IN_WORD).dictionary_encode()
-            langs = part.column(0).dictionary_encode()
-            size = len(spelled.dictionary)
-            key, member, n = np.unique(
-                langs.indices.to_numpy().astype(np.int64)[owner] * size + spelled.indices.to_numpy(),
-                return_inverse=True, return_counts=True)
-            yield _block(gap, member, {"lang": langs.dictionary.take(pa.array(key // size)),
-                                       "word": spelled.dictionary.take(pa.array(key % size)), "n": n})
-
-    return docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
+        made = 0
+        for batch in batches:
+            for part in text_blocks(batch, BLOCK_BYTES):
+                words = find_words(part.column(2), IN_WORD, lower=True)
+                if not len(words.start):
+                    continue
+                owner = words.text_of()
+                piece = np.cumsum(ENDS_PIECE[words.data])[words.start] + owner
+                gap = 1 + (np.diff(piece, prepend=-1) > 0)
+                spelled = word_strings(words, IN_WORD).dictionary_encode()
+                langs = part.column(1).dictionary_encode()
+                size = len(spelled.dictionary)
+                key, member, n = np.unique(
+                    langs.indices.to_numpy().astype(np.int64)[owner] * size + spelled.indices.to_numpy(),
+                    return_inverse=True, return_counts=True)
+                yield _block((part.column(0)[0].as_py() << TASK_BITS) + made, gap, member, {
+                    "lang": langs.dictionary.take(pa.array(key // size)),
+                    "word": spelled.dictionary.take(pa.array(key % size)), "n": n})
+                made += len(key)
+
+    return docs.select(F.spark_partition_id().alias("task"),
+                       F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                        F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")
                        ).mapInArrow(run, BLOCK + WORD_GROUPS)
 
 
-def longer_occurrences(relation: DataFrame, frequent: DataFrame, key: list[str]) -> DataFrame:
-    """The occurrence relation of the next length: the semi-join of ``relation`` with
-    the ``frequent`` phrases, merge-joined with itself by adjacent position."""
+def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The occurrence relation of the next length: the semi-join of ``relation``
+    with its ``frequent`` groups, merge-joined with itself by adjacent position."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gap, member, kept in (row for b in batches for row in zip(*b.columns, strict=True)):
-            member = np.frombuffer(member.as_buffer(), np.int32)
-            place = np.cumsum(np.frombuffer(gap.as_buffer(), np.uint8), dtype=np.int64)
-            number = kept.values.field("number").to_numpy()
-            rank = np.full(member.max() + 1, -1)
-            rank[kept.values.field("at").to_numpy()] = np.arange(len(number))
-            member = rank[member]
-            place, member = place[member >= 0], member[member >= 0]
-            adjacent = np.flatnonzero(np.diff(place) == 1)
-            if not len(adjacent):
-                continue
-            pairs, member, n = np.unique(member[adjacent] * len(number) + member[adjacent + 1],
+        made = 0
+        for batch in batches:
+            for row in range(batch.num_rows):
+                task, gap, member, kept = (batch.column(i)[row] for i in range(4))
+                member = np.frombuffer(member.as_buffer(), np.int32)
+                place = np.cumsum(np.frombuffer(gap.as_buffer(), np.uint8), dtype=np.int64)
+                number = kept.values.field("number").to_numpy()
+                rank = np.full(member.max() + 1, -1)
+                rank[kept.values.field("at").to_numpy()] = np.arange(len(number))
+                member = rank[member]
+                place, member = place[member >= 0], member[member >= 0]
+                adjacent = np.flatnonzero(np.diff(place) == 1)
+                if not len(adjacent):
+                    continue
+                key, pair, n = np.unique(member[adjacent] * len(number) + member[adjacent + 1],
                                          return_inverse=True, return_counts=True)
-            yield _block(np.minimum(np.diff(place[adjacent], prepend=-1), 2), member, {
-                "head": number[pairs // len(number)], "tail": number[pairs % len(number)], "n": n})
+                yield _block((task.as_py() << TASK_BITS) + made,
+                             np.minimum(np.diff(place[adjacent], prepend=-1), 2), pair,
+                             {"head": number[key // len(number)], "tail": number[key % len(number)],
+                              "n": n})
+                made += len(key)
 
-    groups = relation.select("block", F.posexplode("groups").alias("at", "group"))
-    kept = (groups.select("block", "at", *[F.col(f"group.{k}") for k in key])
-            .join(frequent.select(*key, "number"), key)
-            .groupBy("block").agg(F.collect_list(F.struct("at", "number")).alias("kept")))
-    return relation.join(kept, "block").select("gap", "member", "kept").mapInArrow(
-        run, BLOCK + PAIR_GROUPS)
+    kept = frequent.groupBy("first").agg(F.collect_list(F.struct("at", "number")).alias("kept"))
+    return relation.join(kept, "first").select(
+        F.spark_partition_id().alias("task"), "gap", "member", "kept").mapInArrow(
+            run, BLOCK + PAIR_GROUPS)
 
 
 def frequent_groups(relation: DataFrame, key: list[str], min_count: int) -> DataFrame:
-    """The phrases that occur ``min_count`` times, with their count and a number."""
-    return (relation.select(F.inline("groups")).groupBy(*key).agg(F.sum("n").alias("a"))
-            .where(F.col("a") >= min_count).withColumn("number", F.monotonically_increasing_id()))
+    """Every block's groups that occur ``min_count`` times in the corpus. ``a`` is
+    that count, and ``number`` the same in all blocks: the least of the group's."""
+    # Both are below 2^31; in one number they make the widest shuffle a sixth smaller.
+    packed = F.shiftleft(F.col("at").cast("long"), 32) + F.col("group.n")
+    at, n = F.shiftright("packed", 32), F.col("packed").bitwiseAND(F.lit(2**32 - 1))
+    own = F.col("first") + at
+    same = Window.partitionBy(*key)
+    return (relation.select("first", F.posexplode("groups").alias("at", "group"))
+            .select("first", packed.alias("packed"), *[F.col(f"group.{k}") for k in key])
+            .repartition(*key)
+            .select("first", at.alias("at"), *key, F.sum(n).over(same).alias("a"),
+                    F.min(own).over(same).alias("number"))
+            .where(F.col("a") >= min_count)
+            .withColumn("leads", F.col("first") + F.col("at") == F.col("number")))
 
 
 def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang",
@@ -127,25 +149,20 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang",
     and the counts of all its beginnings and endings by length."""
     spark = docs.sparkSession
     folder = work_path(spark, "collocations", fresh=True)
-
-    def relation_of(length: int, occurrences: DataFrame) -> DataFrame:
-        return stored(occurrences.withColumn("block", F.monotonically_increasing_id()),
-                      f"{folder}/occurrences-{length}")
-
-    relation, key = relation_of(1, word_occurrences(docs, text, lang)), ["lang", "word"]
+    relation = stored(word_occurrences(docs, text, lang), f"{folder}/occurrences-1")
     totals = checkpointed(relation.select(F.inline("groups")).groupBy("lang").agg(F.sum("n").alias("n")))
-    found = stored(frequent_groups(relation, key, min_count), f"{folder}/frequent-1")
+    found = stored(frequent_groups(relation, ["lang", "word"], min_count), f"{folder}/frequent-1")
     one = F.array("a")
-    levels = [found.select("number", "lang", F.col("word").alias("phrase"), "a",
-                           one.alias("beginnings"), one.alias("endings"))]
+    levels = [checkpointed(found.where("leads").select(
+        "number", "lang", F.col("word").alias("phrase"), "a", one.alias("beginnings"), one.alias("endings")))]
     for length in range(2, max_words + 1):
-        relation = relation_of(length, longer_occurrences(relation, found, key))
-        remove(spark, f"{folder}/occurrences-{length - 1}")
-        key = ["head", "tail"]
-        found = stored(frequent_groups(relation, key, min_count), f"{folder}/frequent-{length}")
+        relation = stored(longer_occurrences(relation, found), f"{folder}/occurrences-{length}")
+        for past in ("occurrences", "frequent"):
+            remove(spark, f"{folder}/{past}-{length - 1}")
+        found = stored(frequent_groups(relation, ["head", "tail"], min_count), f"{folder}/frequent-{length}")
         head, tail = levels[-1].alias("h"), levels[-1].alias("t")
         levels.append(checkpointed(
-            found.alias("p")
+            found.where("leads").alias("p")
             .join(head, F.col("p.head") == F.col("h.number"))
             .join(tail, F.col("p.tail") == F.col("t.number"))
             .select("p.number", "h.lang",
