@@ -1,4 +1,4 @@
-"""Small feeds worked out by hand, each with the whole table that its job returns."""
+"""Small published samples of the feeds, each with the whole table that its job returns."""
 
 from __future__ import annotations
 
