@@ -23,5 +23,8 @@ def test_job_on_empty_feeds(spark, empty_dir, name):
     got = multiset(rows(out))
     if name in REFERENCE_SQL:
         assert got == multiset(duckdb_rows(empty_dir, REFERENCE_SQL[name]))
+    elif name == "feed_column_profile":  # has a row for every column, whatever the feed holds
+        assert len(got) == sum(len(schema) for schema in FEEDS.values())
+        assert {r[2:] for r in got} == {("0", "0", "0", "0", "None", "None")}
     else:
         assert got == []
