@@ -16,6 +16,7 @@ from eventlens.plans import (
     billing,
     clicks,
     customers,
+    disputes,
     incremental,
     ingest,
     ledger,
@@ -136,6 +137,9 @@ JOBS: dict[str, Job] = {
     "feed_column_profile": monitoring.feed_column_profile,
     "feed_orphan_keys": monitoring.feed_orphan_keys,
     "customer_order_cohorts": customers.customer_order_cohorts,
+    "customer_rfm_scores": customers.customer_rfm_scores,
+    "order_month_restatement": customers.order_month_restatement,
+    "txn_dispute_risk": disputes.txn_dispute_risk,
     "sql_rapid_spend_flags": wallet.sql_rapid_spend_flags,
     "sql_click_sessions": clicks.sql_click_sessions,
 }
@@ -228,6 +232,8 @@ REFERENCE_SQL: dict[str, str] = {
     "rolling_hour_spend": spending.ROLLING_HOUR_SPEND_SQL,
     "feed_orphan_keys": monitoring.FEED_ORPHAN_KEYS_SQL,
     "customer_order_cohorts": customers.CUSTOMER_ORDER_COHORTS_SQL,
+    "customer_rfm_scores": customers.CUSTOMER_RFM_SCORES_SQL,
+    "order_month_restatement": customers.ORDER_MONTH_RESTATEMENT_SQL,
     "sql_rapid_spend_flags": wallet.RAPID_SPEND_FLAGS_SQL,
     "sql_click_sessions": clicks.CLICK_SESSIONS_SQL,
 }

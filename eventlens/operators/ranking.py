@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions import round_half_away
+from eventlens.operators.sketches import approx_quantiles
 
 
 def _keys(keys: str | list[str]) -> list[str]:
@@ -97,3 +98,33 @@ def latest_record(df: DataFrame, keys: str | list[str], order: list[str | Column
     return (df.groupBy(*ks)
               .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("_r"))
               .select(*[F.col("_r")[c].alias(c) for c in cols]))
+
+
+def rank_bands(df: DataFrame, columns: list[str], bands: int = 5) -> dict[str, Column]:
+    """For each whole-number column, its score from 1 to ``bands`` by rank: 1 + the
+    whole part of ``bands * smaller / rows``, ``smaller`` being the rows with a
+    smaller value. Columns hold no NULLs.
+
+    No global sort is needed: a score rises where a value exceeds the one at rank
+    ``k * rows / bands``. Approximate quantiles fence in each of those, and only the
+    different values between the fences are put in order.
+    """
+    margin = 0.001  # ten times the error of the approximate quantiles
+    shares = [k / bands for k in range(1, bands)]
+    fences = [s + side for s in shares for side in (-margin, margin)]
+    count, *found = df.agg(F.count(F.lit(1)), *[approx_quantiles(c, fences) for c in columns]).first()
+    if not count:
+        return {c: F.lit(1) for c in columns}
+    wanted = [F.struct(F.lit(c).alias("column"), F.lit(k).alias("k"), F.col(c).cast("long").alias("value"),
+                       F.lit(int(low)).alias("low"), F.lit(int(high)).alias("high"))
+              for c, ends in zip(columns, found, strict=True)
+              for k, low, high in zip(range(1, bands), ends[::2], ends[1::2], strict=True)]
+    # Everything below the lower fence counts as one value just under it.
+    values = (df.select(F.inline(F.array(*wanted))).filter(F.col("value") <= F.col("high"))
+              .groupBy("column", "k", F.greatest("value", F.col("low") - 1).alias("value"))
+              .agg(F.count(F.lit(1)).alias("rows")))
+    upto = F.sum("rows").over(Window.partitionBy("column", "k").orderBy("value"))
+    limits = (values.withColumn("upto", upto).filter(F.col("upto") * bands >= F.col("k") * count)
+              .groupBy("column", "k").agg(F.min("value").alias("value")).collect())
+    return {c: sum((F.when(F.col(c) > r["value"], 1).otherwise(0) for r in limits if r["column"] == c), F.lit(1))
+            for c in columns}

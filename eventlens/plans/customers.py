@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions import month_start, norm_upper
+from eventlens.functions import month_start, norm_upper, utc_day
 from eventlens.functions.columns import WHITE_SPACE
 from eventlens.operators.asof import asof_join
 from eventlens.operators.graph import shared_value_groups
+from eventlens.operators.ranking import rank_bands
+from eventlens.operators.status import days_since
 from eventlens.plans import feeds
+from eventlens.session import checkpoint_root
 
 
 def order_profile_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +74,35 @@ def customer_order_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "total_amount")
 
 
+def customer_rfm_scores(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Every customer with scores from 1 to 5 for how recently, how often and for how
+    much they order, each by rank among all customers."""
+    checkpoint_root(spark)
+    customers = (feeds.orders(spark, data_dir)
+                 .filter(F.col("order_day").isNotNull() & F.col("customer_id").isNotNull())
+                 .groupBy("customer_id")
+                 .agg(F.max("order_day").alias("latest"), F.count(F.lit(1)).alias("order_count"),
+                      F.coalesce(F.sum("amount"), F.lit(0)).alias("total_spent"))
+                 .withColumn("latest_day", F.unix_date("latest")).checkpoint())
+    score = rank_bands(customers, ["latest_day", "order_count", "total_spent"])
+    return customers.select(
+        "customer_id", days_since("latest", as_of).alias("recency_days"), "order_count", "total_spent",
+        score["latest_day"].alias("recency_score"), score["order_count"].alias("frequency_score"),
+        score["total_spent"].alias("monetary_score"))
+
+
+def order_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of order and month of loading: what late orders added to the total
+    that had been reported before."""
+    loads = (feeds.orders(spark, data_dir)
+             .filter(F.col("order_day").isNotNull() & F.col("amount").isNotNull())
+             .groupBy(month_start("order_day").alias("order_month"), month_start(utc_day("loaded_at")).alias("load_month"))
+             .agg(F.count(F.lit(1)).alias("added_orders"), F.sum("amount").alias("added_amount")))
+    upto = F.sum("added_amount").over(Window.partitionBy("order_month").orderBy("load_month"))
+    before = F.col("known_amount") - F.col("added_amount")
+    return loads.withColumn("known_amount", upto).withColumn("change_rate", F.try_divide("added_amount", before))
+
+
 # Reference results in DuckDB SQL over the raw tables, used by the tests.
 
 _ORDERS = r"""(SELECT DISTINCT ON (order_id) *, CASE WHEN regexp_full_match(
@@ -116,3 +148,26 @@ SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS mont
        count(DISTINCT customer_id) / cohort_size AS retention, CAST(sum(amount) AS BIGINT) AS total_amount
 FROM o JOIN f USING (customer_id) JOIN s USING (cohort_month) GROUP BY 1, 2, 3
 """
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH c AS (SELECT customer_id, CAST(DATE '2025-01-01' - max(d) AS INTEGER) AS recency_days,
+                  count(*) AS order_count, CAST(coalesce(sum(amount), 0) AS BIGINT) AS total_spent
+           FROM {_ORDERS} WHERE d IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY total_spent) - 1) // count(*) OVER () AS monetary_score
+FROM c
+"""
+
+ORDER_MONTH_RESTATEMENT_SQL = f"""
+WITH o AS (SELECT date_trunc('month', d)::DATE AS order_month, amount,
+                  date_trunc('month', loaded_at AT TIME ZONE 'UTC')::DATE AS load_month
+           FROM {_ORDERS} WHERE d IS NOT NULL AND amount IS NOT NULL),
+k AS (SELECT a.order_month, a.load_month,
+             (SELECT sum(amount) FROM o WHERE o.order_month = a.order_month AND o.load_month < a.load_month) AS b,
+             count(*) AS added_orders, CAST(sum(amount) AS BIGINT) AS added_amount
+      FROM o a GROUP BY 1, 2)
+SELECT order_month, load_month, added_orders, added_amount,
+       CAST(coalesce(b, 0) + added_amount AS BIGINT) AS known_amount, added_amount / nullif(b, 0) AS change_rate
+FROM k
+"""

@@ -28,7 +28,7 @@ def test_matches_reference_on_small_sample(spark, sample_dir, name):
 
 
 def test_every_job_is_listed():
-    assert len(JOBS) == 92
+    assert len(JOBS) == 95
     assert set(REFERENCE_SQL) <= set(JOBS)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.ledger import conditional_totals, daily_net, running_balance
 from eventlens.operators.ranking import (
+    rank_bands,
     average_daily_total,
     group_leaders,
     latest_record,
@@ -84,3 +85,14 @@ def test_conditional_sum_of_null_kind_is_zero(spark):
     df = spark.createDataFrame([("u", None, None)], "u string, k string, a long")
     got = df.groupBy("u").agg(*conditional_totals(F.col("k"), "a", {"c": ["ADD"]})).first()
     assert got["c"] == 0
+
+
+def test_rank_bands_of_many_rows(spark):
+    """Enough rows for the quantiles to be approximate, with heavy ties."""
+    values = spark.range(60_000).select((F.xxhash64("id") % 1_000_003).alias("spread"),
+                                        F.floor(F.pow(F.col("id") % 97, 0.5)).alias("tied"))
+    score = rank_bands(values, ["spread", "tied"])
+    found = values.select("*", score["spread"].alias("a"), score["tied"].alias("b")).toPandas()
+    for column, band in (("spread", "a"), ("tied", "b")):
+        smaller = found[column].rank(method="min") - 1
+        assert (found[band] == 1 + 5 * smaller // len(found)).all()
