@@ -1,17 +1,21 @@
 """Toxicity scores by weak supervision.
 
-Voters are simple: each looks for words that begin with one string, from whole
-insults to stems that a language builds them on. They are mined from a bounded
-sample of labelled documents. A generative label model then explains how the
-voters fire on the sample, labels or not: it estimates how often each fires on
-toxic and on clean documents and which of them fire together, and counts voters
-that repeat each other for less. Its posterior labels train a linear classifier,
-which scores every document in full.
+Voters are simple: lexicon voters look for words that begin with one string, from
+whole insults to stems that a language builds them on; pattern voters look for
+ways of writing, such as shouting or letters hidden behind symbols. The lexicon is
+mined from a bounded sample of labelled documents. A generative label model
+estimates from the sample how often each voter fires on toxic and on clean
+documents and which voters fire together, and counts those that repeat each other
+for less. Its posterior, which follows from the votes alone, is the label that a
+linear classifier learns for each sampled document. The classifier scores every
+document in full.
 
 Documents of the held-out fold never lend a label, and a score depends on the
 text alone. Null and empty texts, in which no voter fires, get the score of
-silence. Without any toxic label there is no voter and every score is zero. An
-empty table gives an empty result.
+silence. Repeated rows get equal scores; of different texts under one id, the
+first in byte order may lend the label. Very long texts are read whole. Without
+any toxic label there is no voter and every score is zero. An empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +33,19 @@ from eventlens.llm.rows import checkpointed, expand_texts, map_texts, table
 from eventlens.llm.words import ALNUM, find_words
 
 FOLDS, HELD_OUT = 3, 1
-LABELLED, UNLABELLED = 20_000, 5_000  # documents in the sample, at most
+SAMPLE = 20_000  # labelled documents to learn from, at most
 STEM_BYTES = range(3, 13)  # lengths of the beginnings that may become voters
 STEM_BLOCK_BYTES = 1 << 20  # text whose stems are counted together: a hundred times its size
-MAX_VOTERS = 400
 MIN_DOCUMENTS = 3  # toxic ones that a voter must fire on
 MAX_CHANCE_VOTERS = 10  # one voter in so many runs may owe its place to chance
 THRESHOLD = 0.7
+# Ways of writing that may go with abuse; the label model finds out how far each does.
+PATTERNS = {
+    "shouting": r"\b\p{Lu}{3,}(?:\s+\p{Lu}{3,}){2}\b",
+    "hidden letters": r"\p{L}[*#$@]{2,}",
+    "digits as letters": r"\b\p{L}+[013457]+\p{L}+\b",
+    "insistence": r"[!?]{3,}",
+}
 
 
 def held_out(doc_id: Column) -> Column:
@@ -43,17 +54,14 @@ def held_out(doc_id: Column) -> Column:
 
 
 def sample_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and label (null if unlabelled) of a bounded random choice of
-    documents outside the held-out fold."""
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lending = F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))
-    ids = docs.select("doc_id").where(lending).distinct()
-    chance = F.xxhash64("doc_id", F.lit("sample"))
-    chosen = ids.join(known, "doc_id").orderBy(chance).limit(LABELLED).union(
-        ids.join(known, "doc_id", "left_anti").orderBy(chance).limit(UNLABELLED).withColumn(
-            "toxic", F.lit(None).cast("int")))
-    return checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(
-        ["doc_id"]).select("text", "toxic"))
+    """Text and label of a bounded random choice of labelled documents outside the
+    held-out fold."""
+    known = labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic"))
+    chosen = docs.select("doc_id").distinct().join(known, "doc_id").orderBy(
+        F.xxhash64("doc_id", F.lit("sample"))).limit(SAMPLE)
+    return checkpointed(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy(
+        "doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic"))
 
 
 def _words(texts: pa.Array) -> list[set[bytes]]:
@@ -81,12 +89,11 @@ def mine_voters(sample: DataFrame) -> list[bytes]:
     tried, so that noise yields hardly a voter however many there are. Of stems
     that begin alike, one stays: the most surprising, then the longest.
     """
-    labelled = sample.where(F.col("toxic").isNotNull())
-    total, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
+    total, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not toxic:
         return []
     stems = checkpointed(expand_texts(
-        labelled, {"toxic": F.col("toxic")}, F.col("text"), "stem binary, toxic bigint, clean bigint",
+        sample, {"toxic": F.col("toxic")}, F.col("text"), "stem binary, toxic bigint, clean bigint",
         count_stems, block=STEM_BLOCK_BYTES)
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= MIN_DOCUMENTS))
@@ -96,23 +103,23 @@ def mine_voters(sample: DataFrame) -> list[bytes]:
     ).otherwise(0)
     best = stems.where((F.col("toxic") * total > both * toxic) & (
         surprise > F.log(F.lit(MAX_CHANCE_VOTERS * stems.count() + 1)))).orderBy(
-        surprise.desc(), F.length("stem").desc(), "stem").limit(20 * MAX_VOTERS)
+        surprise.desc(), F.length("stem").desc(), "stem")
     chosen: list[bytes] = []
+    whole: set[bytes] = set()
     taken: set[bytes] = set()  # the chosen stems and all their beginnings
     for stem, *_ in best.collect():
         stem = bytes(stem)
-        if stem in taken or any(stem[:n] in chosen for n in STEM_BYTES if n < len(stem)):
+        if stem in taken or any(stem[:n] in whole for n in STEM_BYTES if n < len(stem)):
             continue
         chosen.append(stem)
+        whole.add(stem)
         taken.update(stem[:n] for n in range(1, len(stem) + 1))
-        if len(chosen) == MAX_VOTERS:
-            break
     return chosen
 
 
 @dataclass
 class Voters:
-    """The stems, and a table of their first three bytes to pass most words by."""
+    """The lexicon's stems; the patterns are numbered after them."""
 
     stems: list[bytes]
     number: dict[bytes, int] = field(init=False)
@@ -124,6 +131,7 @@ class Voters:
 
     def fired(self, texts: pa.Array) -> list[list[int]]:
         """The voters that fire on each text."""
+        # A table of the stems' first three bytes passes most words by.
         words = find_words(texts, ALNUM, lower=True)
         heads = np.zeros(1 << 24, bool)
         heads[[s[0] << 16 | s[1] << 8 | s[2] for s in self.stems]] = True
@@ -137,61 +145,65 @@ class Voters:
                                     words.end[hits].tolist(), strict=True):
             word = data[start:min(end, start + STEM_BYTES[-1])]
             found[text].update(self.number[word[:n]] for n in self.lengths if word[:n] in self.number)
+        for i, pattern in enumerate(PATTERNS.values(), len(self.stems)):
+            for text in np.flatnonzero(pc.match_substring_regex(texts, pattern)).tolist():
+                found[text].add(i)
         return [sorted(f) for f in found]
 
 
-def votes_matrix(fired: list[list[int]], voters: int) -> np.ndarray:
-    """One row for each document, one column for each voter."""
-    votes = np.zeros((len(fired), voters))
-    for i, f in enumerate(fired):
-        votes[i, f] = 1
-    return votes
-
-
-def telling_voters(votes: np.ndarray, toxic: np.ndarray) -> list[int]:
-    """Voters, best first, that fire on some toxic documents where at most two
-    better voters do. Words that only copies of a toxic document share fall out."""
-    chosen, better = [], np.zeros(len(votes))
-    for voter in range(votes.shape[1]):
-        fires = votes[:, voter] > 0
-        if np.count_nonzero(fires & (toxic == 1) & (better <= 2)) >= MIN_DOCUMENTS:
+def telling_voters(fired: list[list[int]], toxic: np.ndarray, stems: int) -> list[int]:
+    """Stems, best first, that fire on some toxic documents where at most two better
+    ones do. Words that only copies of a toxic document share fall out."""
+    where: list[list[int]] = [[] for _ in range(stems)]
+    for document in np.flatnonzero(toxic == 1).tolist():
+        for voter in fired[document]:
+            if voter < stems:
+                where[voter].append(document)
+    chosen, better = [], np.zeros(len(fired), int)
+    for voter, documents in enumerate(where):
+        if np.count_nonzero(better[documents] <= 2) >= MIN_DOCUMENTS:
             chosen.append(voter)
-            better += fires
+            better[documents] += 1
     return chosen
 
 
-def label_posteriors(votes: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Chance that each document is toxic, by expectation maximisation.
+def votes_matrix(fired: list[list[int]], stems: int) -> np.ndarray:
+    """One row for each document; one column for each voter, and a last one for
+    documents in which no stem stands."""
+    votes = np.zeros((len(fired), stems + len(PATTERNS) + 1))
+    for i, f in enumerate(fired):
+        votes[i, f] = 1
+    votes[:, -1] = ~votes[:, :stems].any(axis=1)
+    return votes
 
-    ``toxic`` is 1, 0 or NaN. A voter that fires adds the logarithm of its rates'
-    ratio, divided by how many voters it moves with: one plus its correlations
-    within the classes with the others that fire there.
-    """
-    known = ~np.isnan(toxic)
-    chance = np.where(known, toxic, np.nanmean(toxic))
-    for _ in range(rounds):
-        weights = np.stack([1 - chance, chance])
-        total = weights.sum(axis=1, keepdims=True)
-        rates = (weights @ votes + 0.1) / (total + 1)
-        within = votes - weights.T @ rates  # what the class leaves unexplained
-        within -= within.mean(axis=0)
-        spread = np.sqrt((within ** 2).mean(axis=0)) + 1e-9
-        related = np.clip(within.T @ within / len(votes) / np.outer(spread, spread), 0, 1)
-        np.fill_diagonal(related, 1)
-        alike = np.maximum(votes @ related, 1)
-        evidence = (votes / alike * np.log(rates[1] / rates[0])).sum(axis=1)
-        odds = np.log((total[1] + 1) / (total[0] + 1)) + evidence
-        new = np.where(known, 0.9 * toxic + 0.1 / (1 + np.exp(-odds)), 1 / (1 + np.exp(-odds)))
-        if np.abs(new - chance).max() < 1e-4:
-            break
-        chance = new
-    return new
 
+def label_posteriors(votes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Chance that each document is toxic, given the votes alone.
 
-def fit_linear(votes: np.ndarray, target: np.ndarray, penalty: float = 1e-3,
+    The labels serve to estimate how often each voter fires in either class. A
+    voter that fires adds the logarithm of its rates' ratio, divided by how many
+    voters it moves with: one plus its correlations within the classes with the
+    others that fire there. What dependence is left would still make the sum too sure
+    of itself, so two numbers, a scale and a shift, level it with the labels.
+    """
+    classes = np.stack([1 - toxic, toxic])
+    total = classes.sum(axis=1, keepdims=True)
+    rates = (classes @ votes + 0.1) / (total + 1)
+    within = votes - classes.T @ rates  # what the class leaves unexplained
+    within -= within.mean(axis=0)
+    spread = np.sqrt((within ** 2).mean(axis=0)) + 1e-9
+    related = np.clip(within.T @ within / len(votes) / np.outer(spread, spread), 0, 1)
+    np.fill_diagonal(related, 1)
+    alike = np.maximum(votes @ related, 1)
+    evidence = (votes / alike * np.log(rates[1] / rates[0])).sum(axis=1)
+    scale, shift = fit_linear(evidence[:, None], toxic)
+    return 1 / (1 + np.exp(-scale * evidence - shift))
+
+
+def fit_linear(columns: np.ndarray, target: np.ndarray, penalty: float = 1e-3,
                rounds: int = 25) -> np.ndarray:
     """Logistic regression weights by Newton's method; the last one is the bias."""
-    x = np.hstack([votes, np.ones((len(votes), 1))])
+    x = np.hstack([columns, np.ones((len(columns), 1))])
     keep = np.full(x.shape[1], penalty * len(x) ** 0.5)
     weights = np.zeros(x.shape[1])
     for _ in range(rounds):
@@ -211,7 +223,9 @@ class Classifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         silence, bias = self.weights[-2:]
-        odds = [bias + (self.weights[f].sum() if f else silence) for f in self.voters.fired(texts)]
+        stems = len(self.voters.stems)
+        odds = [bias + self.weights[f].sum() + (0 if f and f[0] < stems else silence)
+                for f in self.voters.fired(texts)]
         return 1 / (1 + np.exp(-np.array(odds)))
 
 
@@ -224,15 +238,13 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     voters = Voters(stems)
     rows = map_texts(sample, F.col("text"), {"toxic": F.col("toxic").cast("double")},
                      "fired array<int>", lambda texts: [voters.fired(texts)]).collect()
-    toxic = np.array([np.nan if t is None else t for t, _ in rows])
-    votes = votes_matrix([f for _, f in rows], len(stems))
-    chosen = telling_voters(votes, toxic)
+    toxic, fired = np.array([t for t, _ in rows]), [f for _, f in rows]
+    chosen = telling_voters(fired, toxic, len(stems))
     if not chosen:
         return None
-    votes = votes[:, chosen]
-    votes = np.column_stack([votes, votes.sum(axis=1) == 0]).astype(float)
-    return Classifier(Voters([stems[i] for i in chosen]),
-                      fit_linear(votes, label_posteriors(votes, toxic)))
+    number = {old: new for new, old in enumerate([*chosen, *range(len(stems), len(stems) + len(PATTERNS))])}
+    votes = votes_matrix([[number[v] for v in f if v in number] for f in fired], len(chosen))
+    return Classifier(Voters([stems[i] for i in chosen]), fit_linear(votes, label_posteriors(votes, toxic)))
 
 
 def score_documents(docs: DataFrame, classifier: Classifier | None, keep: dict[str, Column],

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from eventlens.llm import toxicity as tx
 
 from .conftest import DOCS
@@ -38,6 +41,20 @@ def test_held_out_documents_are_told_apart(spark, stored, tmp_path):
     assert {r.predicted for r in rows if r.doc_id in (9000, 9001, None)} == {0}
 
 
+def test_posterior_follows_votes_not_labels():
+    """Two documents with the same votes get the same posterior, whatever their labels."""
+    votes = np.array([[1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 1]] * 50, float)
+    toxic = np.array([1, 0, 0, 0] * 50, float)
+    toxic[0], toxic[2] = 0, 1  # wrong labels
+    chance = tx.label_posteriors(votes, toxic)
+    assert chance[0] == chance[4] > 0.8 and chance[2] == chance[6] < 0.2
+
+
+def test_patterns_vote():
+    texts = pa.array(["YOU ARE ALL WRONG", "what an i***t", "an id1ot", "go!!!", "Plain text, really?", "zgrumps"])
+    assert tx.Voters([b"zgrump"]).fired(texts) == [[1], [2], [3], [4], [], [0]]
+
+
 def test_stage_keeps_clean_documents_and_columns(stored):
     docs, labels = made_up(1500)
     table = stored([(d, t, 1.5) for d, t in docs], DOCS + ", score double")
