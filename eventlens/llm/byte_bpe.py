@@ -5,7 +5,8 @@ The driver turns it into a tokenizer once; tasks encode Arrow batches. Each
 match of the split pattern is encoded by itself, so a piece's ids are kept and
 used again wherever the piece recurs. Special tokens in a text are plain text.
 
-Null and empty texts have no tokens; an empty table gives an empty result.
+Null and empty texts have no tokens; very long ones are encoded whole. Repeated
+rows are encoded alike and all stay. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,12 @@ from eventlens.llm.rows import map_texts, table
 # How the vocabulary's tokenizer splits a text before merging bytes.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
          r"|\s+(?!\S)|\s+")
+# The same for texts in ASCII alone, where the standard library is three times as fast.
+ASCII_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
+               r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-MAX_PIECES = 400_000  # kept in a worker: about 100 MB
+CACHE_BYTES = 160_000_000  # pieces kept in a worker
+PIECE_BYTES = 200  # what a short piece and its ids take
 
 
 def byte_characters() -> list[str]:
@@ -78,24 +83,42 @@ class Codec:
     def __init__(self, made: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks are the parallelism
         self._tokenizer = Tokenizer.from_str(made)
-        self._split = regex.compile(SPLIT).findall
-        self._ids: dict[str, tuple[int, ...]] = {}
+        self._split, self._split_ascii = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT).findall
+        self._ids: dict[str, bytes] = {}
+        self._held = 0
         byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocab = self._tokenizer.get_vocab()
         self.tokens = [b""] * (max(vocab.values()) + 1)
         for shown, i in vocab.items():
             self.tokens[i] = bytes(map(byte_of.__getitem__, shown))
         self._lengths = np.array([len(t) for t in self.tokens])
+        # The least width that holds every id and one more, for an end token.
+        self.dtype = np.dtype("<u2" if len(self.tokens) < 1 << 16 else "<u4")
 
-    def encode(self, text: str) -> list[int]:
-        pieces = self._split(text)
+    def _learn(self, pieces: list[str]) -> None:
+        """Encodes the pieces not known yet, forgetting the others if they grow too many."""
         new = [p for p in set(pieces) if p not in self._ids]
-        if len(self._ids) + len(new) > MAX_PIECES:
-            self._ids, new = {}, list(set(pieces))
-        if new:
-            made = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._ids.update((p, tuple(e.ids)) for p, e in zip(new, made, strict=True))
-        return list(chain.from_iterable(map(self._ids.__getitem__, pieces)))
+        size = sum(map(len, new)) * 4 + len(new) * PIECE_BYTES
+        if self._held + size > CACHE_BYTES:
+            self._ids, self._held, new = {}, 0, list(set(pieces))
+        made = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self._ids.update((p, np.array(e.ids, self.dtype).tobytes()) for p, e in zip(new, made, strict=True))
+        self._held += size
+
+    def encode_bytes(self, text: str) -> bytes:
+        """The ids one after another, each as ``dtype``."""
+        pieces = (self._split_ascii if text.isascii() else self._split)(text)
+        try:
+            return b"".join(map(self._ids.__getitem__, pieces))
+        except KeyError:
+            self._learn(pieces)
+            return b"".join(map(self._ids.__getitem__, pieces))
+
+    def encode_array(self, text: str) -> np.ndarray:
+        return np.frombuffer(self.encode_bytes(text), self.dtype)
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_array(text).tolist()
 
     def decode_bytes(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -105,7 +128,7 @@ class Codec:
         in part, at either end, becomes U+FFFD."""
         return self.decode_bytes(ids).decode("utf-8", errors="replace")
 
-    def offsets(self, text: str, ids: list[int]) -> np.ndarray:
+    def offsets(self, text: str, ids: np.ndarray | list[int]) -> np.ndarray:
         """First and last-plus-one character of each token; the tokens of a
         split character all span it."""
         data = np.frombuffer(text.encode(), np.uint8)
@@ -130,37 +153,26 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> str:
 
 def encode_documents(docs: DataFrame, made: str, text: str = "text",
                      doc_id: str = "doc_id") -> DataFrame:
-    """Ids of every text, and the first character of each token."""
-    def run(texts: pa.Array) -> list:
-        own = codec(made)
-        strings = texts.to_pylist()
-        ids = [own.encode(t) for t in strings]
-        return [ids, [own.offsets(t, i)[:, 0] for t, i in zip(strings, ids, strict=True)]]
-
-    return map_texts(docs, F.col(text), {"doc_id": F.col(doc_id)},
-                     "ids array<int>, starts array<int>", run)
-
-
-def round_trip(docs: DataFrame, made: str, text: str = "text",
-               doc_id: str = "doc_id") -> DataFrame:
-    """Per document: token count, digest of its ids, and digest of the bytes
-    that the ids decode to, which equals the text's own."""
+    """Ids of every text, the first character of each token, and digests of the ids
+    and of the bytes that they decode to, which are the text's own."""
     def run(texts: pa.Array) -> list:
         own = codec(made)
         names = [str(i) for i in range(len(own.tokens))]
-        counts, id_digests, byte_digests = [], [], []
-        for t in texts:
-            ids = own.encode(t.as_py())
-            counts.append(len(ids))
-            id_digests.append(hashlib.sha256(
-                ",".join(map(names.__getitem__, ids)).encode()).hexdigest())
+        made_ids, starts, id_digests, byte_digests = [], [], [], []
+        for text in texts.to_pylist():
+            array = own.encode_array(text)
+            made_ids.append(array.astype(np.int32))
+            starts.append(own.offsets(text, array)[:, 0].astype(np.int32))
+            ids = array.tolist()
+            id_digests.append(hashlib.sha256(",".join(map(names.__getitem__, ids)).encode()).hexdigest())
             byte_digests.append(hashlib.sha256(own.decode_bytes(ids)).hexdigest())
-        return [counts, id_digests, byte_digests]
+        return [made_ids, starts, id_digests, byte_digests]
 
     return map_texts(docs, F.col(text), {"doc_id": F.col(doc_id)},
-                     "n_tokens bigint, ids_sha256 string, decoded_sha256 string", run)
+                     "ids array<int>, starts array<int>, ids_sha256 string, decoded_sha256 string", run)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and round-trip digests of every document."""
-    return round_trip(table(spark, data_dir, "documents"), load_tokenizer())
+    return encode_documents(table(spark, data_dir, "documents"), load_tokenizer()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")

@@ -17,7 +17,8 @@ the first gets its slot.
 A task writes each shard under a name of its own and renames it when whole, so a
 lost or repeated task leaves the same files. Packing follows the order and splits
 in which the documents are read; the last sequence of a split is filled with end
-tokens. Null and empty texts give an end token alone. An empty table writes
+tokens. Null and empty texts give an end token alone, very long ones run through as
+many sequences as they need, and repeated rows are all written. An empty table writes
 nothing and gives an empty result.
 """
 
@@ -30,6 +31,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +43,7 @@ from eventlens.session import work_path
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
-ID_BYTES = 2
+WRITING_TASKS = 20_000  # at most
 KEY = 20_240_501
 ROUNDS = 6
 
@@ -74,17 +76,20 @@ def training_slots(numbers: np.ndarray, count: int, key: int = KEY) -> np.ndarra
 
 
 def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
-                   key: int = KEY) -> DataFrame:
-    """Every sequence with its slot and the documents it holds parts of.
+                   key: int = KEY) -> tuple[DataFrame, int]:
+    """Every sequence with its slot and the documents it holds parts of, and how
+    many sequences there are.
 
     ``tokens`` is a binary column of ids, ``end`` one id and ``length`` a
-    sequence's bytes.
+    sequence's bytes. Sequences are compressed one by one, as they are stored and
+    shuffled before they are written out.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(tokens, F.lit(b"")).alias("tokens"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
         split, number, rest = TaskContext.get().partitionId(), 0, b""
         held: list[tuple[int | None, int]] = []  # documents in ``rest``, and where they end
 
@@ -98,7 +103,7 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
                 pa.array(np.arange(number, number + count)),
                 pa.array([[d for d, _ in ends[a:b + 1]] for a, b in zip(low, high)],
                          pa.list_(pa.int64())),
-                pa.array([data[i * length:(i + 1) * length] for i in range(count)], pa.binary())],
+                pa.array([compress(data[i * length:(i + 1) * length]) for i in range(count)], pa.binary())],
                 names=["split", "place", "doc_ids", "tokens"])
 
         for batch in batches:
@@ -120,7 +125,7 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
             yield sequences(rest + end * ((length - len(rest)) // len(end)), held)
 
     folder = work_path(spark, "token_sequences", fresh=True)
-    rows.mapInArrow(run, PACKED).write.option("compression", "zstd").parquet(folder)
+    rows.mapInArrow(run, PACKED).write.option("compression", "none").parquet(folder)
     packed = spark.read.schema(PACKED).parquet(folder)
     first, total = {}, 0  # one entry for each split
     for split, count in packed.groupBy("split").count().orderBy("split").collect():
@@ -133,16 +138,18 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
             yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]],
                                              names=["slot", "doc_ids", "tokens"])
 
-    return packed.mapInArrow(place, PLACED)
+    return packed.mapInArrow(place, PLACED), total
 
 
-def write_shards(sequences: DataFrame, folder: str, length: int,
+def write_shards(sequences: DataFrame, count: int, folder: str, length: int,
                  per_shard: int = SHARD_SEQUENCES) -> DataFrame:
-    """Writes ``shard-<number>.bin`` files below ``folder``; one row for each
-    sequence says where it is."""
+    """Writes ``shard-<number>.bin`` files below ``folder``; one row for each of the
+    ``count`` sequences says where it is. Each task writes a range of slots: one
+    shard, or some that follow each other where there are very many."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
+        expand = zstandard.ZstdDecompressor().decompress
 
         def rows() -> Iterator[tuple]:
             for batch in batches:
@@ -152,7 +159,8 @@ def write_shards(sequences: DataFrame, folder: str, length: int,
             own = f"{root}/.{uuid.uuid4().hex}"
             written = []
             with store.open_output_stream(own) as out:
-                for slot, doc_ids, tokens in members:
+                for slot, doc_ids, packed in members:
+                    tokens = expand(packed)
                     out.write(tokens)
                     written.append((slot, shard, slot % per_shard * length, doc_ids,
                                     hashlib.sha256(tokens).hexdigest()))
@@ -162,8 +170,11 @@ def write_shards(sequences: DataFrame, folder: str, length: int,
                  for i, c in enumerate(zip(*written, strict=True))],
                 names=["slot", "shard", "byte_offset", "doc_ids", "sha256"])
 
-    return checkpointed(sequences.repartition(F.floor(F.col("slot") / per_shard)).sortWithinPartitions(
-        "slot").mapInArrow(run, WRITTEN))
+    shards = max(1, -(-count // per_shard))
+    slots = per_shard * -(-shards // WRITING_TASKS)
+    tasks = max(1, -(-count // slots))
+    return checkpointed(sequences.repartitionById(tasks, F.floor(F.col("slot") / slots).cast("int"))
+                        .sortWithinPartitions("slot").mapInArrow(run, WRITTEN))
 
 
 def read_slots(folder: str, first: int, count: int, length: int,
@@ -187,7 +198,7 @@ def encoded(docs: DataFrame, made: str) -> DataFrame:
     """Each document's ids in the vocabulary of ``made``, as ``tokens``."""
     def run(texts: pa.Array) -> list:
         own = codec(made)
-        return [[np.array(own.encode(t.as_py()), f"<u{ID_BYTES}").tobytes() for t in texts]]
+        return [[own.encode_bytes(t.as_py()) for t in texts]]
 
     return map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id")}, "tokens binary", run)
 
@@ -196,9 +207,10 @@ def write_training_order(docs: DataFrame, made: str, folder: str,
                          tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Shards below ``folder`` with all documents in the vocabulary of ``made``,
     in sequences of so many tokens."""
-    end = len(codec(made).tokens).to_bytes(ID_BYTES, "little")
-    length = tokens * ID_BYTES
-    return write_shards(pack_sequences(encoded(docs, made), F.col("tokens"), end, length), folder, length)
+    own = codec(made)
+    width = own.dtype.itemsize
+    end, length = len(own.tokens).to_bytes(width, "little"), tokens * width
+    return write_shards(*pack_sequences(encoded(docs, made), F.col("tokens"), end, length), folder, length)
 
 
 def document_training_order(spark: SparkSession, data_dir: str) -> DataFrame:

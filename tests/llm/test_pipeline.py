@@ -27,7 +27,9 @@ def test_each_stage_takes_effect(spark, stored, tmp_path):
     docs = clean + [(100, clean[0][1].replace(" ", "\n")), clean[1], (101, passage), (102, "on " + passage),
                     (103, None), (104, ""), (105, long), (106, long + " more"), (None, clean[2][1])]
     found = run(spark, stored, tmp_path, docs, [(i, 1, 0) for i in range(30)], [(1, passage), (2, None)])
-    kept = sorted(r.doc_id for r in found.collect())
+    rows = found.collect()
+    assert all(len(r.ids) == len(r.starts) for r in rows)
+    kept = sorted(r.doc_id for r in rows)
     # Of texts without words, one stays.
     assert kept == [*range(40), 103, 105]
 

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from eventlens.llm import byte_bpe as bb
 from eventlens.llm import training_order as to
 
-from .conftest import by_id
+from .conftest import DOCS, by_id
 
 TEXTS = ["It's  42 été\n\n  x \t ", "<|endoftext|> 東京\U0001F600\u200d!", "\u00a0 \u2003a", "", "ab" * 4000]
 
@@ -34,8 +37,27 @@ def test_documents_match_tiktoken(stored, odd_docs, tokenizer):
         return (doc, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(),
                 hashlib.sha256((text or "").encode()).hexdigest())
 
-    assert by_id(bb.round_trip(stored(docs), tokenizer).collect()) == by_id(want(*d) for d in docs)
-    assert bb.round_trip(stored([]), tokenizer).collect() == []
+    rows = bb.encode_documents(stored([(*d, "x", [1]) for d in docs], DOCS + ", starts string, ids array<int>"),
+                               tokenizer).collect()
+    assert by_id((r.doc_id, len(r.ids), r.ids_sha256, r.decoded_sha256) for r in rows) == by_id(
+        want(*d) for d in docs)
+    assert bb.encode_documents(stored([]), tokenizer).collect() == []
+
+
+def test_ascii_texts_are_split_alike():
+    rng = random.Random(8)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab Z09'st llve\n\t\r\x0b\x1c\x1f\x00_.-!", k=30))
+        assert re.findall(bb.ASCII_SPLIT, text) == regex.findall(bb.SPLIT, text)
+
+
+def test_full_cache_is_forgotten(tokenizer, monkeypatch):
+    texts = [f"piece{i} other{i * 7}" for i in range(200)]
+    want = [bb.Codec(tokenizer).encode(t) for t in texts]
+    monkeypatch.setattr(bb, "CACHE_BYTES", 2000)
+    small = bb.Codec(tokenizer)
+    assert [small.encode(t) for t in texts] == want
+    assert len(small._ids) < 20
 
 
 def test_offsets_and_split_characters(tokenizer):
@@ -55,15 +77,18 @@ def test_slots_are_a_permutation():
 
 
 def test_shards_hold_every_text_and_resume(stored, odd_docs, tmp_path):
-    packed = to.pack_sequences(stored(odd_docs), F.encode("text", "utf-8"), b"\xff", 64)
-    rows = {r.slot: r for r in to.write_shards(packed, str(tmp_path), 64, per_shard=50).collect()}
+    packed, count = to.pack_sequences(stored(odd_docs), F.encode("text", "utf-8"), b"\xff", 64)
+    rows = {r.slot: r for r in to.write_shards(packed, count, str(tmp_path), 64, per_shard=50).collect()}
+    assert all((r.shard, r.byte_offset) == (r.slot // 50, r.slot % 50 * 64) for r in rows.values())
+    assert {d for r in rows.values() for d in r.doc_ids} == {d for d, _ in odd_docs}
     shards = list(to.read_slots(str(tmp_path), 0, 10**6, 64, per_shard=50))
     assert [hashlib.sha256(s).hexdigest() for s in shards] == [rows[i].sha256 for i in range(len(rows))]
     assert list(to.read_slots(str(tmp_path), 70, 45, 64, per_shard=50)) == shards[70:115]
     order = to.training_slots(np.arange(len(shards)), len(shards))
     texts = b"".join(shards[s] for s in order).split(b"\xff")
     assert Counter(filter(None, texts)) == Counter(t.encode() for _, t in odd_docs if t)
-    assert to.pack_sequences(stored([]), F.encode("text", "utf-8"), b"\xff", 64).collect() == []
+    nothing, none = to.pack_sequences(stored([]), F.encode("text", "utf-8"), b"\xff", 64)
+    assert none == 0 and to.write_shards(nothing, none, str(tmp_path / "empty"), 64).collect() == []
 
 
 def test_shards_hold_vocabulary_ids(stored, odd_docs, tokenizer, tmp_path):
