@@ -3,6 +3,10 @@
 Toxic documents go first, then exact and near copies, then documents that hold
 benchmark passages; what is left is encoded. Every stage but the last returns the
 documents that it keeps, with all their columns.
+
+Null texts count as empty, and of all texts without words one stays. Repeated rows are
+copies, of which one stays. Very long texts are read whole. Empty tables give an
+empty result.
 """
 
 from __future__ import annotations
@@ -35,8 +39,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token counts and round-trip digests of every document that is left."""
-    return byte_bpe.round_trip(docs, byte_bpe.load_tokenizer())
+    """Token ids of every document that is left, where each token starts, and digests."""
+    return byte_bpe.encode_documents(docs, byte_bpe.load_tokenizer())
 
 
 STAGES = [
