@@ -69,7 +69,8 @@ def sessionize(df: DataFrame, key: str, ts: str, tie: str, gap_min: float = 30,
     """
     split = split or plan_split(df, key, ts)
     framed = split.assign(df.withColumn("click_timestamp", whole_seconds(ts)))
-    out = lag_split(framed, split, [ts, tie], ["click_timestamp"], prefix="prev_")
+    # Seconds lead the order, so the running count below needs no sort of its own.
+    out = lag_split(framed, split, ["click_timestamp", ts, tie], ["click_timestamp"], prefix="prev_")
     diff = (F.col("click_timestamp") - F.col("prev_click_timestamp")) / F.lit(60.0)
     out = (out.withColumn("timestamp_diff", F.coalesce(diff, F.lit(0.0)))
               .withColumn("session_new",

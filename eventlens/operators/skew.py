@@ -28,6 +28,9 @@ DAY_US = 86_400_000_000
 # Cap on rows of a per-slice table that may be broadcast; beyond it the
 # boundary join is left to the planner (sort-merge), which is still exact.
 MAX_BROADCAST_SLICES = 2_000_000
+# Rows that a task of chained windows should hold: each window and sort, and an
+# aggregate after them, keeps a copy of them in memory.
+TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -36,12 +39,14 @@ class HotSplit:
 
     ``hot`` has a row for each hot value: ``_hot_key``, the time ``_origin`` where its
     slices begin and their ``_width``, in microseconds. None: no value is hot.
+    ``rows`` is how many rows the frame has, 0 if unknown.
     """
 
     key: str
     ts: str
     hot: DataFrame | None = None
     slice_rows_bound: int = 0
+    rows: int = 0
 
     @property
     def has_hot(self) -> bool:
@@ -58,6 +63,14 @@ class HotSplit:
                   .withColumn(PART, F.when(F.col("_width").isNotNull(), number).otherwise(0).cast("long"))
                   .drop("_hot_key", "_origin", "_width"))
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """An assigned frame dealt out for its windows by so many tasks that each has
+        about ``TASK_ROWS`` rows. Few rows are left to the planner."""
+        tasks = -(-self.rows // TASK_ROWS)
+        if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+            return df
+        return df.repartition(tasks, self.key, *([PART] if self.has_hot else []))
+
     @staticmethod
     def is_hot() -> Column:
         """Whether a row of an assigned frame belongs to a hot key (a hot row
@@ -109,8 +122,8 @@ def lag_split(df: DataFrame, split: HotSplit, order: list[str], cols: list[str],
     """
     w = split.window(*order)
     first = "_first_in_slice"
-    out = df.select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols],
-                    F.lag(F.lit(1)).over(w).isNull().alias(first))
+    out = split.spread(df).select("*", *[F.lag(c).over(w).alias(prefix + c) for c in cols],
+                                  F.lag(F.lit(1)).over(w).isNull().alias(first))
     if not split.has_hot:
         return out.drop(first)
     last = (df.filter(split.is_hot())

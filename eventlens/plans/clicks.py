@@ -152,7 +152,8 @@ def sql_click_sessions(spark: SparkSession, data_dir: str, gap_min: float = GAP_
     """Click sessions as one SQL statement. Its windows run over slices of busy users,
     like those of the DataFrame form."""
     split = feeds.split_for(spark, data_dir, "clickstream", "user_id", "click_time")
-    own = split.assign(feeds.clicks(spark, data_dir).select("click_id", "user_id", "click_time"))
+    own = split.spread(split.assign(
+        feeds.clicks(spark, data_dir).select("click_id", "user_id", "click_time")))
     return spark.sql(CLICK_SESSIONS_SPARK_SQL, {"gap_min": gap_min}, clicks=own)
 
 
