@@ -12,8 +12,9 @@ length takes these steps, and every relation is a stored table:
 
 A relation is stored in blocks of some hundred thousand occurrences, so joins and
 counts work on sorted arrays, and only each block's different phrases pass
-through shuffles, however often they occur. Nothing is sent to all tasks. A
-relation is removed once the next is stored.
+through shuffles, however often they occur. Nothing is sent to all tasks. Shuffles
+take their keys in shares, one after another, so that only one share's rows are on
+disk at a time. A relation is removed once the next is stored.
 
 Repeated rows count each time. Null texts are empty, and a null language is
 ``und``. Very long texts are read whole; a text of any length is one block. An
@@ -22,12 +23,12 @@ empty table, or one without frequent phrases, gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.llm.rows import checkpointed, stored, table, text_blocks
@@ -40,6 +41,7 @@ MAX_WORDS = 5
 TOP = 2000
 BLOCK_BYTES = 4 << 20
 TASK_BITS = 40  # a group's number holds its task above so many bits
+SHARES = 4  # of a shuffle's keys
 
 #: Bytes that end a piece: . , ; : ! ? and line feed to carriage return.
 ENDS_PIECE = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
@@ -62,6 +64,18 @@ def _block(first: int, gap: np.ndarray, member: np.ndarray, groups: dict) -> pa.
         names=["first", "gap", "member", "groups"])
 
 
+def in_share(share: int, *key: str) -> Column:
+    """Whether a row's key belongs to the share of that number."""
+    return F.pmod(F.xxhash64(*key), F.lit(SHARES)) == share
+
+
+def stored_by_share(make: Callable[[int], DataFrame], path: str) -> DataFrame:
+    """What ``make`` gives for all shares, each stored before the next begins."""
+    parts = [stored(make(share), f"{path}/{share}") for share in range(SHARES)]
+    return parts[0].sparkSession.read.schema(parts[0].schema).parquet(
+        *[f"{path}/{share}" for share in range(SHARES)])
+
+
 def word_occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """The occurrence relation of all words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +105,10 @@ def word_occurrences(docs: DataFrame, text: str = "text", lang: str = "lang") ->
                        ).mapInArrow(run, BLOCK + WORD_GROUPS)
 
 
-def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The occurrence relation of the next length: the semi-join of ``relation``
-    with its ``frequent`` groups, merge-joined with itself by adjacent position."""
+def longer_occurrences(relation: DataFrame, frequent: DataFrame, share: int) -> DataFrame:
+    """The occurrence relation of the next length, for a share of the blocks: the
+    semi-join of ``relation`` with its ``frequent`` groups, merge-joined with itself
+    by adjacent position."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = 0
         for batch in batches:
@@ -117,15 +132,16 @@ def longer_occurrences(relation: DataFrame, frequent: DataFrame) -> DataFrame:
                               "n": n})
                 made += len(key)
 
-    kept = frequent.groupBy("first").agg(F.collect_list(F.struct("at", "number")).alias("kept"))
-    return relation.join(kept, "first").select(
-        F.spark_partition_id().alias("task"), "gap", "member", "kept").mapInArrow(
+    own = in_share(share, "first")
+    kept = frequent.where(own).groupBy("first").agg(F.collect_list(F.struct("at", "number")).alias("kept"))
+    return relation.where(own).join(kept, "first").select(
+        (F.spark_partition_id() * SHARES + share).alias("task"), "gap", "member", "kept").mapInArrow(
             run, BLOCK + PAIR_GROUPS)
 
 
-def frequent_groups(relation: DataFrame, key: list[str], min_count: int) -> DataFrame:
-    """Every block's groups that occur ``min_count`` times in the corpus. ``a`` is
-    that count, and ``number`` the same in all blocks: the least of the group's."""
+def frequent_groups(relation: DataFrame, key: list[str], min_count: int, share: int) -> DataFrame:
+    """A share of every block's groups that occur ``min_count`` times in the corpus.
+    ``a`` is that count, and ``number`` the same in all blocks: the least of the group's."""
     # Both are below 2^31; in one number they make the widest shuffle a sixth smaller.
     packed = F.shiftleft(F.col("at").cast("long"), 32) + F.col("group.n")
     at, n = F.shiftright("packed", 32), F.col("packed").bitwiseAND(F.lit(2**32 - 1))
@@ -133,6 +149,7 @@ def frequent_groups(relation: DataFrame, key: list[str], min_count: int) -> Data
     same = Window.partitionBy(*key)
     return (relation.select("first", F.posexplode("groups").alias("at", "group"))
             .select("first", packed.alias("packed"), *[F.col(f"group.{k}") for k in key])
+            .where(in_share(share, *key))
             .repartition(*key)
             .select("first", at.alias("at"), *key, F.sum(n).over(same).alias("a"),
                     F.min(own).over(same).alias("number"))
@@ -151,15 +168,18 @@ def frequent_phrases(docs: DataFrame, text: str = "text", lang: str = "lang",
     folder = work_path(spark, "collocations", fresh=True)
     relation = stored(word_occurrences(docs, text, lang), f"{folder}/occurrences-1")
     totals = checkpointed(relation.select(F.inline("groups")).groupBy("lang").agg(F.sum("n").alias("n")))
-    found = stored(frequent_groups(relation, ["lang", "word"], min_count), f"{folder}/frequent-1")
+    found = stored_by_share(partial(frequent_groups, relation, ["lang", "word"], min_count),
+                            f"{folder}/frequent-1")
     one = F.array("a")
     levels = [checkpointed(found.where("leads").select(
         "number", "lang", F.col("word").alias("phrase"), "a", one.alias("beginnings"), one.alias("endings")))]
     for length in range(2, max_words + 1):
-        relation = stored(longer_occurrences(relation, found), f"{folder}/occurrences-{length}")
+        relation = stored_by_share(partial(longer_occurrences, relation, found),
+                                   f"{folder}/occurrences-{length}")
         for past in ("occurrences", "frequent"):
             remove(spark, f"{folder}/{past}-{length - 1}")
-        found = stored(frequent_groups(relation, ["head", "tail"], min_count), f"{folder}/frequent-{length}")
+        found = stored_by_share(partial(frequent_groups, relation, ["head", "tail"], min_count),
+                                f"{folder}/frequent-{length}")
         head, tail = levels[-1].alias("h"), levels[-1].alias("t")
         levels.append(checkpointed(
             found.where("leads").alias("p")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+from eventlens.llm import collocations as module
 from eventlens.llm.collocations import collocations, document_collocations
 
 from .conftest import by_id
@@ -71,3 +72,19 @@ def test_nothing_frequent(spark, stored, tmp_path):
     found = document_collocations(spark, str(tmp_path))
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert found.collect() == []
+
+
+def test_groups_are_counted_in_shares(stored, monkeypatch):
+    sizes, store = {}, module.stored
+
+    def counted(df, path):
+        written = store(df, path)
+        if "/frequent-" in path:
+            sizes.setdefault(path.split("/frequent-")[1][0], []).append(written.count())
+        return written
+
+    monkeypatch.setattr(module, "stored", counted)
+    rows = [(i, t, lang, "w", 1, 2) for i, (t, lang) in enumerate(made_up_docs())]
+    assert collocations(stored(rows, SCHEMA), min_count=2, max_words=3).count()
+    assert sorted(sizes) == ["1", "2", "3"]
+    assert all(max(own) < 0.7 * sum(own) for own in sizes.values())
