@@ -12,7 +12,8 @@ two bytes for each id, low byte first; the first id after it is the end token.
 
 Documents are read and encoded once. Each task packs its split and stores the
 sequences with the split and their place in it, so that all can be counted before
-the first gets its slot.
+the first gets its slot. The shards are then written range by range, so that only
+one range of sequences is in a shuffle at a time.
 
 A task writes each shard under a name of its own and renames it when whole, so a
 lost or repeated task leaves the same files. Packing follows the order and splits
@@ -27,7 +28,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.byte_bpe import codec, load_tokenizer
-from eventlens.llm.rows import checkpointed, map_texts, table
+from eventlens.llm.rows import map_texts, stored, table
 from eventlens.session import work_path
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 4096
 WRITING_TASKS = 20_000  # at most
+RANGES = 4  # of slots, written one after another
 KEY = 20_240_501
 ROUNDS = 6
 
 PACKED = "split int, place bigint, doc_ids array<bigint>, tokens binary"
-PLACED = "slot bigint, doc_ids array<bigint>, tokens binary"
 WRITTEN = "slot bigint, shard bigint, byte_offset bigint, doc_ids array<bigint>, sha256 string"
 
 
@@ -131,14 +132,12 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
     for split, count in packed.groupBy("split").count().orderBy("split").collect():
         first[split], total = total, total + count
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            before = np.array([first[s] for s in batch.column(0).to_pylist()], np.int64)
-            slots = training_slots(before + batch.column(1).to_numpy(), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]],
-                                             names=["slot", "doc_ids", "tokens"])
+    @F.arrow_udf("long")
+    def slot(splits: pa.Array, places: pa.Array) -> pa.Array:
+        before = np.array([first[s] for s in splits.to_pylist()], np.int64)
+        return pa.array(training_slots(before + places.to_numpy(), total, key))
 
-    return packed.mapInArrow(place, PLACED), total
+    return packed.select(slot("split", "place").alias("slot"), "doc_ids", "tokens"), total
 
 
 def write_shards(sequences: DataFrame, count: int, folder: str, length: int,
@@ -170,11 +169,18 @@ def write_shards(sequences: DataFrame, count: int, folder: str, length: int,
                  for i, c in enumerate(zip(*written, strict=True))],
                 names=["slot", "shard", "byte_offset", "doc_ids", "sha256"])
 
+    spark = sequences.sparkSession
     shards = max(1, -(-count // per_shard))
     slots = per_shard * -(-shards // WRITING_TASKS)
     tasks = max(1, -(-count // slots))
-    return checkpointed(sequences.repartitionById(tasks, F.floor(F.col("slot") / slots).cast("int"))
-                        .sortWithinPartitions("slot").mapInArrow(run, WRITTEN))
+    task = F.floor(F.col("slot") / slots).cast("int")
+    places = work_path(spark, "sequence_places", fresh=True)
+    bounds = sorted({tasks * i // RANGES for i in range(RANGES + 1)})
+    for low, high in pairwise(bounds):
+        stored(sequences.where((F.col("slot") >= low * slots) & (F.col("slot") < high * slots))
+               .repartitionById(high - low, task - low)
+               .sortWithinPartitions("slot").mapInArrow(run, WRITTEN), f"{places}/{low}")
+    return spark.read.schema(WRITTEN).parquet(*[f"{places}/{low}" for low in bounds[:-1]])
 
 
 def read_slots(folder: str, first: int, count: int, length: int,

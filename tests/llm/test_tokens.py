@@ -91,6 +91,21 @@ def test_shards_hold_every_text_and_resume(stored, odd_docs, tmp_path):
     assert none == 0 and to.write_shards(nothing, none, str(tmp_path / "empty"), 64).collect() == []
 
 
+def test_shards_are_written_range_by_range(stored, odd_docs, tmp_path, monkeypatch):
+    sizes, store = [], to.stored
+
+    def counted(df, path):
+        written = store(df, path)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(to, "stored", counted, raising=False)
+    packed, count = to.pack_sequences(stored(odd_docs), F.encode("text", "utf-8"), b"\xff", 64)
+    slots = [r.slot for r in to.write_shards(packed, count, str(tmp_path), 64, per_shard=50).collect()]
+    assert sorted(slots) == list(range(count)) and sum(sizes) == count
+    assert max(sizes) <= count // 3
+
+
 def test_shards_hold_vocabulary_ids(stored, odd_docs, tokenizer, tmp_path):
     docs, codec = odd_docs + list(enumerate(TEXTS, 300)), bb.codec(tokenizer)
     rows = to.write_training_order(stored(docs), tokenizer, str(tmp_path), tokens=32).collect()
