@@ -5,6 +5,9 @@ The driver turns it into a tokenizer once; tasks encode Arrow batches. Each
 match of the split pattern is encoded by itself, so a piece's ids are kept and
 used again wherever the piece recurs. Special tokens in a text are plain text.
 
+Where only the ids are wanted, :func:`bulk_encoder` gives the same ones in less time
+and keeps no pieces, so a worker's memory doesn't grow with the corpus.
+
 Null and empty texts have no tokens; very long ones are encoded whole. Repeated
 rows are encoded alike and all stay. An empty table gives an empty result.
 """
@@ -13,9 +16,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +27,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from eventlens.llm.rows import map_texts, table
@@ -33,6 +38,11 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 # The same for texts in ASCII alone, where the standard library is three times as fast.
 ASCII_SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+"
                r"|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
+# The same without look-ahead, which is faster, for parts cut at RUN_ENDS: before the last
+# character of each run of white space that other text follows.
+PART_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+RUN_ENDS = re.compile(f"(?<=[{SPACE}])(?=[{SPACE}][^{SPACE}])")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 CACHE_BYTES = 160_000_000  # pieces kept in a worker
 PIECE_BYTES = 200  # what a short piece and its ids take
@@ -77,6 +87,20 @@ def tokenizer_json(ranks: dict[bytes, int]) -> str:
     return made.to_str()
 
 
+def token_bytes(vocab: dict[str, int]) -> list[bytes]:
+    """The bytes of each id of a byte-level vocabulary."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    tokens = [b""] * (max(vocab.values()) + 1)
+    for shown, i in vocab.items():
+        tokens[i] = bytes(map(byte_of.__getitem__, shown))
+    return tokens
+
+
+def id_type(tokens: list[bytes]) -> np.dtype:
+    """The least width that holds every id and one more, for an end token."""
+    return np.dtype("<u2" if len(tokens) < 1 << 16 else "<u4")
+
+
 class Codec:
     """Texts to ids and back."""
 
@@ -86,14 +110,9 @@ class Codec:
         self._split, self._split_ascii = regex.compile(SPLIT).findall, re.compile(ASCII_SPLIT).findall
         self._ids: dict[str, bytes] = {}
         self._held = 0
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        vocab = self._tokenizer.get_vocab()
-        self.tokens = [b""] * (max(vocab.values()) + 1)
-        for shown, i in vocab.items():
-            self.tokens[i] = bytes(map(byte_of.__getitem__, shown))
+        self.tokens = token_bytes(self._tokenizer.get_vocab())
         self._lengths = np.array([len(t) for t in self.tokens])
-        # The least width that holds every id and one more, for an end token.
-        self.dtype = np.dtype("<u2" if len(self.tokens) < 1 << 16 else "<u4")
+        self.dtype = id_type(self.tokens)
 
     def _learn(self, pieces: list[str]) -> None:
         """Encodes the pieces not known yet, forgetting the others if they grow too many."""
@@ -145,6 +164,20 @@ def codec(made: str) -> Codec:
     return Codec(made)
 
 
+@lru_cache(maxsize=2)
+def bulk_encoder(made: str) -> Callable[[str], bytes]:
+    """Gives the ids of a text as :meth:`Codec.encode_bytes` does."""
+    tokens = token_bytes(json.loads(made)["model"]["vocab"])
+    dtype = id_type(tokens)
+    ids = Encoding("parts", pat_str=PART_SPLIT, special_tokens={},
+                   mergeable_ranks={t: i for i, t in enumerate(tokens) if t}).encode_to_numpy
+
+    def encode(text: str) -> bytes:
+        return b"".join([ids(part).astype(dtype).tobytes() for part in RUN_ENDS.split(text)])
+
+    return encode
+
+
 def load_tokenizer(tokenizer_dir: str | None = None) -> str:
     """The rank file in ``tokenizer_dir`` (default: TOKENIZER_DIR), for :func:`codec`."""
     return tokenizer_json(read_ranks(

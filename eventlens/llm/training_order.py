@@ -10,10 +10,11 @@ from its number and a reader resumes anywhere by seeking.
 Ids may be of any width. Documents are written in the byte-level BPE vocabulary,
 two bytes for each id, low byte first; the first id after it is the end token.
 
-Documents are read and encoded once. Each task packs its split and stores the
-sequences with the split and their place in it, so that all can be counted before
-the first gets its slot. The shards are then written range by range, so that only
-one range of sequences is in a shuffle at a time.
+Documents are read and encoded once. Each task encodes and packs its split in a
+single Python step, as every further one would take a worker with a tokenizer of its
+own. It stores the sequences with the split and their place in it, so that all can be
+counted before the first gets its slot. The shards are then written range by range, so
+that only one range of sequences is in a shuffle at a time.
 
 A task writes each shard under a name of its own and renames it when whole, so a
 lost or repeated task leaves the same files. Packing follows the order and splits
@@ -27,7 +28,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -38,8 +39,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.llm.byte_bpe import codec, load_tokenizer
-from eventlens.llm.rows import map_texts, stored, table
+from eventlens.llm.byte_bpe import bulk_encoder, codec, load_tokenizer
+from eventlens.llm.rows import stored, table, text_blocks
 from eventlens.session import work_path
 
 SEQUENCE_TOKENS = 2048
@@ -77,17 +78,20 @@ def training_slots(numbers: np.ndarray, count: int, key: int = KEY) -> np.ndarra
 
 
 def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
-                   key: int = KEY) -> tuple[DataFrame, int]:
+                   key: int = KEY, encode: Callable[[pa.Array], Iterable[bytes]] | None = None,
+                   ) -> tuple[DataFrame, int]:
     """Every sequence with its slot and the documents it holds parts of, and how
     many sequences there are.
 
-    ``tokens`` is a binary column of ids, ``end`` one id and ``length`` a
-    sequence's bytes. Sequences are compressed one by one, as they are stored and
-    shuffled before they are written out.
+    ``tokens`` is a binary column of ids, or a column of texts whose ids ``encode``
+    gives one after another. ``end`` is one id and ``length`` a sequence's bytes.
+    Sequences are compressed one by one, as they are stored and shuffled before they
+    are written out.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(tokens, F.lit(b"")).alias("tokens"))
+                       F.coalesce(tokens, F.lit("" if encode else b"")).alias("tokens"))
+    ids_of = encode or pa.Array.to_pylist
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compress = zstandard.ZstdCompressor(level=3).compress
@@ -107,12 +111,11 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
                 pa.array([compress(data[i * length:(i + 1) * length]) for i in range(count)], pa.binary())],
                 names=["split", "place", "doc_ids", "tokens"])
 
-        for batch in batches:
+        for block in (b for batch in batches for b in text_blocks(batch)):
             parts, at = [rest], len(rest)
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                text = text.as_py()
-                parts += (text, end)
-                at += len(text) + len(end)
+            for doc, ids in zip(block.column(0).to_pylist(), ids_of(block.column(1)), strict=True):
+                parts += (ids, end)
+                at += len(ids) + len(end)
                 held.append((doc, at))
             data = b"".join(parts)
             whole = len(data) // length * length
@@ -137,7 +140,9 @@ def pack_sequences(docs: DataFrame, tokens: Column, end: bytes, length: int,
         before = np.array([first[s] for s in splits.to_pylist()], np.int64)
         return pa.array(training_slots(before + places.to_numpy(), total, key))
 
-    return packed.select(slot("split", "place").alias("slot"), "doc_ids", "tokens"), total
+    # Spark would compute a deterministic function again, in a worker more, for each filter by slot.
+    once = slot.asNondeterministic()
+    return packed.select(once("split", "place").alias("slot"), "doc_ids", "tokens"), total
 
 
 def write_shards(sequences: DataFrame, count: int, folder: str, length: int,
@@ -200,15 +205,6 @@ def read_slots(folder: str, first: int, count: int, length: int,
                 return
 
 
-def encoded(docs: DataFrame, made: str) -> DataFrame:
-    """Each document's ids in the vocabulary of ``made``, as ``tokens``."""
-    def run(texts: pa.Array) -> list:
-        own = codec(made)
-        return [[own.encode_bytes(t.as_py()) for t in texts]]
-
-    return map_texts(docs, F.col("text"), {"doc_id": F.col("doc_id")}, "tokens binary", run)
-
-
 def write_training_order(docs: DataFrame, made: str, folder: str,
                          tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Shards below ``folder`` with all documents in the vocabulary of ``made``,
@@ -216,7 +212,13 @@ def write_training_order(docs: DataFrame, made: str, folder: str,
     own = codec(made)
     width = own.dtype.itemsize
     end, length = len(own.tokens).to_bytes(width, "little"), tokens * width
-    return write_shards(*pack_sequences(encoded(docs, made), F.col("tokens"), end, length), folder, length)
+
+    def encode(texts: pa.Array) -> Iterator[bytes]:
+        ids = bulk_encoder(made)
+        return (ids(t.as_py()) for t in texts)
+
+    packed = pack_sequences(docs, F.col("text").cast("string"), end, length, encode=encode)
+    return write_shards(*packed, folder, length)
 
 
 def document_training_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import regex
 import tiktoken
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from eventlens.llm import byte_bpe as bb
@@ -51,6 +52,14 @@ def test_ascii_texts_are_split_alike():
         assert re.findall(bb.ASCII_SPLIT, text) == regex.findall(bb.SPLIT, text)
 
 
+def test_bulk_encoder_gives_the_same_ids(tokenizer):
+    rng, codec, encode = random.Random(9), bb.codec(tokenizer), bb.bulk_encoder(tokenizer)
+    texts = ["".join(rng.choices("ab Z9é東'st   \n\n\t\r\x0b\x1c\x1f\x85\xa0\u2003\u3000\u200b\0_.-!\U0001F600", k=40))
+             for _ in range(3000)]
+    for text in [*TEXTS, " " * 100_000 + "x", *texts]:
+        assert encode(text) == codec.encode_bytes(text)
+
+
 def test_full_cache_is_forgotten(tokenizer, monkeypatch):
     texts = [f"piece{i} other{i * 7}" for i in range(200)]
     want = [bb.Codec(tokenizer).encode(t) for t in texts]
@@ -116,3 +125,18 @@ def test_shards_hold_vocabulary_ids(stored, odd_docs, tokenizer, tmp_path):
     found = np.split(ids, np.flatnonzero(ids == len(codec.tokens)) + 1)
     assert Counter(tuple(f[:-1].tolist()) for f in found if len(f) > 1) == Counter(
         tuple(codec.encode(t)) for _, t in docs if t)
+
+
+def test_each_task_needs_one_python_worker(stored, odd_docs, tokenizer, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def seen(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *args, **options)
+
+    docs = stored(odd_docs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", seen)
+    to.write_training_order(docs, tokenizer, str(tmp_path), tokens=32)
+    assert plans and all(plan.count("MapInArrow") == 1 for plan in plans)
+    # Slots are computed before the shuffle, so in a stage of their own.
+    assert all(plan.count("ArrowEvalPython") <= 1 for plan in plans)
