rapid_spend_stream: compute each batch's new transactions once

Symptom: A batch removed repeated deliveries twice, once to record the ids and once for everything after, and worked out its list of users twice more.
Evidence: Over 2.2 million transactions, 443 MB of shuffle written, 2,533,179 rows read and 1,024 CPU seconds a GB; two stages each shuffled the same 143 MB.
Fix: New transactions are cached before their ids are recorded. The users come from the stored last transactions, empty state is known to the planner as empty, and the last transactions are merged once at the end of the input.
Effect: at 1 GB of input CPU 1400 -> 1105 s, shuffle 6.20 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 8.77 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 7739 -> 5836 s, shuffle 52.46 -> 26.96 GB, spill 0.00 -> 0.00 GB, read 75.55 -> 64.15 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 520 -> 235 MB; with hot keys, at 1 GB of input CPU 1542 -> 1317 s, shuffle 7.61 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 10.77 -> 8.86 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -23,6 +23,7 @@ stored: the next run goes on with it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,7 @@ from eventlens.operators.skew import cumsum_split, lag_split, plan_split, prior_
 from eventlens.plans.feeds import first_delivery
 from eventlens.plans.output import job_dir
 from eventlens.plans.profiles import STATE_COLUMNS, merge_state, visible
+from eventlens.session import checkpoint_root
 from eventlens.sources.readers import feed_glob
 from eventlens.sources.schemas import CLICKSTREAM, PROFILE_CHANGES, WALLET_TXNS
 from eventlens.streaming.state import (
@@ -70,13 +72,19 @@ class BatchJob:
         self.spark, self.root = spark, root.rstrip("/")
         self.clock = VersionedTable(spark, f"{self.root}/clock",
                                     _schema("arrived_until timestamp"))
+        self._kept: list[DataFrame] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.process(kept, int(batch_id))
+            self.process(self.keep(batch), int(batch_id))
         finally:
-            kept.unpersist()
+            while self._kept:
+                self._kept.pop().unpersist()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df``, cached until the batch is done."""
+        self._kept.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+        return df
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
@@ -122,13 +130,13 @@ def feed_stream(spark: SparkSession, path: str, schema: T.StructType,
             .parquet(path))
 
 
-def _new_txns(seen: SeenKeys, batch: DataFrame, batch_id: int,
-              columns: list[str] | None = None) -> DataFrame:
+def _new_txns(seen: SeenKeys, batch: DataFrame, batch_id: int, columns: list[str] | None = None,
+              keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One row per transaction not taken in before (first delivery), carrying
-    ``columns`` (all when None)."""
+    ``columns`` (all when None). ``keep`` may cache them, see ``first_seen``."""
     cols = None if columns is None else ["txn_ts", *columns]
     first = first_delivery(batch, columns=cols).withColumn("_day", utc_day("txn_ts"))
-    return seen.first_seen(first, "txn_id", "_day", batch_id).drop("_day")
+    return seen.first_seen(first, "txn_id", "_day", batch_id, keep).drop("_day")
 
 
 # ------------------------------------------------------- per-user totals
@@ -223,14 +231,14 @@ class RapidSpendAlerts(BatchJob):
                 > int(self.late_after.total_seconds() * 1_000_000))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = _new_txns(self.seen, batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        self.too_late.write(new.filter(self._late()), batch_id)
         arrived = self.advance_clock(batch, "ingest_ts", batch_id)
+        new = _new_txns(self.seen, batch, batch_id, keep=self.keep)
+        batch.unpersist()  # from here on only the new transactions are read
+        self.too_late.write(new.filter(self._late()), batch_id)
         horizon = arrived - self.late_after if arrived else None
         pending = (self.pending.latest(below=batch_id)
                    .unionByName(new.filter(~self._late()).select(*TXN_STATE.names)))
         self._settle(pending, horizon, batch_id)
-        new.unpersist()
 
     def _alerts(self, ready: DataFrame, carry: DataFrame) -> DataFrame:
         """Alerts of ``ready`` rows, whose predecessors are among them or in ``carry``."""
@@ -249,15 +257,17 @@ class RapidSpendAlerts(BatchJob):
         """Emit the alerts of pending rows before ``horizon`` (none when None)."""
         past = F.lit(False) if horizon is None else F.col("txn_ts") < F.lit(horizon)
         ready = pending.filter(past)
-        users = ready.select(F.col("user_id").alias("_u")).distinct()
+        # One row for each user with ready rows, so it also tells whose last rows to look up.
+        latest = self.last_final.append(latest_per_user(ready.select(*TXN_STATE.names)), batch_id)
+        users = latest.select(F.col("user_id").alias("_u"))
         carry = self.last_final.current(below=batch_id).join(
             users, F.col("user_id").eqNullSafe(F.col("_u")), "left_semi")
-        self.alerts.write(self._alerts(ready, carry), batch_id)
-        self.last_final.append(latest_per_user(ready.select(*TXN_STATE.names)), batch_id)
+        self.alerts.write(self._alerts(ready, self.keep(carry)), batch_id)
         self.pending.write(pending.filter(~past), batch_id, keys=["user_id"])
 
     def open_rows(self) -> DataFrame:
-        return self._alerts(self.pending.latest(), self.last_final.current())
+        checkpoint_root(self.spark)
+        return self._alerts(self.pending.latest(), self.last_final.current().checkpoint())
 
     def result(self) -> DataFrame:
         return self.alerts.read()

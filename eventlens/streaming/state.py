@@ -9,12 +9,21 @@ once. A version counts only when its commit marker is present.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.sources.fs import committed_versions, exists, remove
 
+
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that the planner knows to be empty (from its limit), so joins
+    with it, and what they would read, fall away."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class VersionedTable:
     """A table rewritten once per batch as ``<root>/v=<batch_id>``.
 
@@ -31,7 +40,7 @@ class VersionedTable:
         versions = [v for v in committed_versions(self.spark, self.root)
                     if below is None or v < below]
         if not versions:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={versions[-1]}")
 
     def write(self, df: DataFrame, batch_id: int, keys: list[str] | None = None) -> DataFrame:
@@ -53,15 +62,16 @@ class BatchOutput:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.names).write.mode("overwrite").parquet(
-            f"{self.root}/batch={batch_id}")
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        path = f"{self.root}/batch={batch_id}"
+        df.select(*self.schema.names).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def read(self, below: int | None = None) -> DataFrame:
         batches = [b for b in committed_versions(self.spark, self.root, "batch=")
                    if below is None or b < below]
         if not batches:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(
             *[f"{self.root}/batch={b}" for b in batches])
 
@@ -82,17 +92,25 @@ class SeenKeys:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
 
-    def first_seen(self, batch: DataFrame, key: str, day: str, batch_id: int) -> DataFrame:
+    def first_seen(self, batch: DataFrame, key: str, day: str, batch_id: int,
+                   keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Rows of ``batch`` (one per key) whose key no earlier batch took in;
-        records them as taken by this batch."""
+        records them as taken by this batch.
+
+        Recording reads the rows once, and the caller reads them again. ``keep``
+        caches a frame, so that they are computed only once.
+        """
+        keep = keep or (lambda df: df)
         new = batch
         month = F.trunc(F.col(day), "month")
         if exists(self.spark, self.root):
+            batch = keep(batch)
             months = [r[0] for r in batch.select(month).distinct().collect()]  # event months
             seen = (self.spark.read.schema(self.SCHEMA).parquet(self.root)
                     .filter((F.col("batch") < batch_id) & F.col("_month").isin(months))
                     .select(F.col("_id").alias(key)))
             new = batch.join(seen, key, "left_anti")
+        new = keep(new)
         (new.select(F.col(key).alias("_id"), month.alias("_month"))
             .hint("rebalance", "_month")
             .write.mode("overwrite").partitionBy("_month")
@@ -135,7 +153,9 @@ class DeltaLog:
             *[f"{self.deltas.root}/batch={b}" for b in batches])
         return self.fold(base.unionByName(delta))
 
-    def append(self, delta: DataFrame, batch_id: int) -> None:
-        self.deltas.write(delta, batch_id)
+    def append(self, delta: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's delta; returns it as stored."""
+        stored = self.deltas.write(delta, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.base.write(self.current(below=batch_id + 1), batch_id)
+        return stored

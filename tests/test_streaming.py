@@ -5,10 +5,13 @@ sessions are emitted exactly once."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlens.jobs import REFERENCE_SQL
 from eventlens.sources.fs import committed_versions
@@ -25,6 +28,7 @@ from eventlens.streaming.jobs import (
     run_stream,
     txn_type_hourly_stream,
 )
+from eventlens.streaming.state import SeenKeys
 from eventlens.sources.readers import feed_glob
 from tests.helpers import duckdb_rows, multiset, rows
 
@@ -85,6 +89,36 @@ def test_rerun_of_a_batch_changes_nothing(spark, odd_dir, scratch):
     assert multiset(got) == multiset(duckdb_rows(odd_dir, REFERENCE_SQL["rapid_spend_stream"]))
 
 
+def test_new_rows_are_computed_once(spark, scratch):
+    """Ids that change with each computation: those recorded are those returned."""
+    seen = SeenKeys(spark, f"{scratch}/seen")
+    for batch_id in range(2):
+        fresh = spark.range(50).select((F.rand() * 2**60).cast("long").alias("id"),
+                                       F.lit(dt.date(2024, 1, 31)).alias("day"))
+        new = seen.first_seen(fresh, "id", "day", batch_id, keep=DataFrame.persist)
+        recorded = spark.read.parquet(f"{scratch}/seen/batch={batch_id}").select("_id")
+        assert multiset(rows(new.select("id"))) == multiset(rows(recorded))
+
+
+def test_rapid_spend_batch_caches_new_transactions_as_it_records_them(spark, odd_dir, scratch, monkeypatch):
+    job, new, cached = RapidSpendAlerts(spark, f"{scratch}/job"), [], []
+    first_seen, write = job.seen.first_seen, job.too_late.write
+
+    def seen(*args):
+        new.append(first_seen(*args))
+        return new[0]
+
+    def too_late(rows, batch_id):
+        cached.append(new[0].storageLevel.useMemory)
+        return write(rows, batch_id)
+
+    monkeypatch.setattr(job.seen, "first_seen", seen)
+    monkeypatch.setattr(job.too_late, "write", too_late)
+    job(spark.read.schema(WALLET_TXNS).parquet(f"{odd_dir}/wallet_txns.parquet"), 0)
+    assert cached == [True]
+    assert not new[0].storageLevel.useMemory  # released with the batch
+
+
 def test_too_late_rows_go_to_side_table(spark, odd_dir, scratch):
     job = RapidSpendAlerts(spark, f"{scratch}/job")
     stream = feed_stream(spark, feed_glob(odd_dir, "wallet_txns"), WALLET_TXNS)
