wallet_fifo_allocation: deal out ordinary holders' transactions once

Symptom: The job shuffled six times what it read. It removed repeated deliveries twice, and dealt all transactions out by holder again to match credits with spends.
Evidence: Over 2.2 million transactions (0.06 GB), 341 MB of shuffle written, 0.39 GB of disk and 511 CPU seconds a GB.
Fix: Busy holders are found in the raw feed, as in the other wallet jobs. Ordinary holders are matched in the task that laid out their money; only busy ones are dealt out anew. A task gets at most half the usual rows, because it sorts them twice.
Effect: at 1 GB of input CPU 799 -> 758 s, shuffle 3.48 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.74 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3141 -> 2625 s, shuffle 21.75 -> 10.99 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 4.41 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 813 -> 723 s, shuffle 3.42 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.72 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -8,10 +8,12 @@ running-sum window.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.skew import cumsum_split, plan_split, prior_max_split
+from eventlens.operators.skew import PART, HotSplit, cumsum_split, plan_split, prior_max_split
 from eventlens.session import checkpoint_root
 
 
@@ -57,7 +59,7 @@ def running_balance(daily: DataFrame, keys: str | list[str], day: str, amount: s
 
 
 def fifo_allocation(moves: DataFrame, key: str, ts: str, tie: str, amount: str,
-                    is_credit: str) -> DataFrame:
+                    is_credit: str, split: HotSplit | None = None) -> DataFrame:
     """Which credit paid for which debit when the oldest money is used first.
 
     Credits and debits of a key, each in order of ``ts`` and ``tie``, are laid end
@@ -66,26 +68,42 @@ def fifo_allocation(moves: DataFrame, key: str, ts: str, tie: str, amount: str,
     to have begun: a look back along the line finds every pair once, without
     joining intervals. Amounts must be positive. Returns ``key``, ``credit``,
     ``debit`` (their ``tie``) and ``paid``.
+
+    Ordinary keys stay in the tasks that laid out their line. Busy keys are split by
+    time for that, and dealt out anew by place on the line to look back.
     """
     credit = F.col(is_credit)
-    checkpoint_root(moves.sparkSession)
-    split = plan_split(moves, key, ts)
-    laid = split.assign(moves.select(key, ts, tie, amount, is_credit))
+    split = split or plan_split(moves, key, ts)
+    # A task sorts its rows by time and again by place, so it gets half as many.
+    laid = replace(split, rows=2 * split.rows).spread(
+        split.assign(moves.select(key, ts, tie, amount, is_credit)))
     for name, side in (("_credits", credit), ("_debits", ~credit)):
         laid = cumsum_split(laid, split, [ts, tie], F.when(side, F.col(amount)).otherwise(0), name)
     end = F.when(credit, F.col("_credits")).otherwise(F.col("_debits"))
-    # Busy keys are split by time, so a place on the line is written as one.
-    laid = laid.select(key, F.col(tie).alias("_id"), credit.alias("_credit"), end.alias("_end"),
-                       (end - F.col(amount)).alias("_start"),
-                       F.timestamp_micros(end - F.col(amount)).alias("_line")).checkpoint()
-    split = plan_split(laid, key, "_line")
-    framed = split.assign(laid)
-    place = F.struct("_start", "_end", "_id")
-    for name, side in (("_last_credit", F.col("_credit")), ("_last_debit", ~F.col("_credit"))):
-        framed = prior_max_split(framed, split, ["_line", "_credit"], F.when(side, place), name)
-    other = F.when(F.col("_credit"), F.col("_last_debit")).otherwise(F.col("_last_credit"))
-    return (framed.select(
+    laid = laid.select(key, PART, F.col(tie).alias("_id"), credit.alias("_credit"), end.alias("_end"),
+                       (end - F.col(amount)).alias("_start"))
+    beside = _last_begun(laid, HotSplit(key, "_line"))
+    if split.has_hot:
+        checkpoint_root(moves.sparkSession)
+        beside = beside.checkpoint()
+        # A split is by time, so a place on the line is written as one.
+        busy = beside.filter(split.is_hot()).select(
+            key, "_id", "_credit", "_end", "_start", F.timestamp_micros("_start").alias("_line"))
+        by_place = plan_split(busy, key, "_line")
+        beside = beside.filter(~split.is_hot()).unionByName(
+            _last_begun(by_place.assign(busy).drop("_line"), by_place))
+    other = F.col("_other")
+    return (beside.select(
         key, F.when(F.col("_credit"), F.col("_id")).otherwise(other["_id"]).alias("credit"),
         F.when(F.col("_credit"), other["_id"]).otherwise(F.col("_id")).alias("debit"),
-        (F.least("_end", other["_end"]) - F.col("_start")).alias("paid"), other.alias("_other"))
-        .filter(F.col("_other").isNotNull() & (F.col("paid") > 0)).drop("_other"))
+        (F.least("_end", other["_end"]) - F.col("_start")).alias("paid"), "_other")
+        .filter(other.isNotNull() & (F.col("paid") > 0)).drop("_other"))
+
+
+def _last_begun(laid: DataFrame, split: HotSplit) -> DataFrame:
+    """Adds ``_other``: of the other kind, the last to have begun on the line of money."""
+    place = F.struct("_start", "_end", "_id")
+    for name, side in (("_last_credit", F.col("_credit")), ("_last_debit", ~F.col("_credit"))):
+        laid = prior_max_split(laid, split, ["_start", "_credit"], F.when(side, place), name)
+    return laid.withColumn("_other", F.when(F.col("_credit"), F.col("_last_debit"))
+                           .otherwise(F.col("_last_credit"))).drop("_last_credit", "_last_debit")

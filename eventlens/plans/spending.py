@@ -25,7 +25,8 @@ def wallet_fifo_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     A spend that earlier credits don't cover is paid by later ones."""
     moves = _paid(spark, data_dir, CREDIT_KINDS + DEBIT_KINDS).withColumn(
         "is_credit", F.col("kind").isin(CREDIT_KINDS))
-    return fifo_allocation(moves, "user_id", "txn_ts", "txn_id", "amount", "is_credit").select(
+    split = feeds.split_for(spark, data_dir, "wallet_txns", "user_id", "txn_ts")
+    return fifo_allocation(moves, "user_id", "txn_ts", "txn_id", "amount", "is_credit", split).select(
         "user_id", F.col("credit").alias("credit_txn_id"), F.col("debit").alias("spend_txn_id"),
         F.col("paid").alias("paid_amount"))
 

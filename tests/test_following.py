@@ -71,6 +71,14 @@ def test_fifo_allocation_uses_the_oldest_money_first(spark, sliced):
     assert multiset(rows(got)) == multiset(want)
 
 
+def test_fifo_allocation_deals_out_ordinary_keys_once(spark):
+    moves = spark.range(200).selectExpr(
+        "concat('k', id % 7) AS k", "timestamp_seconds(id) AS t", "id", "1 + id % 5 AS v", "id % 3 = 0 AS credit")
+    plan = fifo_allocation(moves, "k", "t", "id", "v", "credit")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "ExistingRDD" not in plan
+
+
 def test_rolling_total_spans_slices(spark, sliced):
     rng = random.Random(3)
     events = [(i, rng.choice(["busy", "busy", "a"]), t, i) for i, t in enumerate(_times(rng, 150, 9000))]
